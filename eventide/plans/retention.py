@@ -23,6 +23,35 @@ from eventide.sources.tables import read_table
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
 
+# Reference SQL (DuckDB) for the seven-day return flags of every user.
+USER_RETENTION_FLAGS_SQL = """
+WITH firsts AS (SELECT user_id, min(event_time) AS first_event_time FROM point_events GROUP BY user_id)
+SELECT f.user_id, f.first_event_time,
+       count(*) FILTER (WHERE e.event_time > f.first_event_time
+                          AND e.event_time <= f.first_event_time + INTERVAL 7 DAY)::BIGINT AS events_within_7d,
+       count(*) FILTER (WHERE e.event_time > f.first_event_time
+                          AND e.event_time <= f.first_event_time + INTERVAL 7 DAY) > 0 AS has_return_in_7d
+FROM point_events e JOIN firsts f USING (user_id)
+GROUP BY f.user_id, f.first_event_time
+"""
+
+# Reference SQL (DuckDB) for the one-row seven-day retention summary.
+RETENTION_7D_SQL = """
+WITH firsts AS (SELECT user_id, min(event_time) AS first_event_time FROM point_events GROUP BY user_id),
+flags AS (
+  SELECT f.user_id,
+         bool_or(e.event_time > f.first_event_time AND e.event_time <= f.first_event_time + INTERVAL 7 DAY) AS r
+  FROM point_events e JOIN firsts f USING (user_id) GROUP BY f.user_id)
+SELECT count(*)::BIGINT AS total_users_day_0,
+       count(*) FILTER (WHERE r)::BIGINT AS returned_in_7_days,
+       round_even(100.0 * count(*) FILTER (WHERE r) / nullif(count(*), 0) * 100, 0) / 100 AS retention_7d_percent
+FROM flags
+"""
+
+# Reference SQL (DuckDB) for retention over rows alive after the 30-day expiry at 2026-01-01.
+RETENTION_7D_AFTER_EXPIRY_SQL = RETENTION_7D_SQL.replace(
+    "point_events", "(SELECT * FROM point_events WHERE event_time + INTERVAL 30 DAY > TIMESTAMPTZ '2026-01-01 00:00:00+00')")
+
 
 def user_retention_flags(events: DataFrame, key: str = "user_id", time_col: str = "event_time",
                          days: int = 7, hot_keys: int = DEFAULT_HOT_KEYS) -> DataFrame:
