@@ -52,8 +52,11 @@ class StateTable:
         Each batch replaces only its own partitions, so rerunning any batch is idempotent.
         """
         cols = [c.name for c in self.schema.fields]
-        tagged = states.select(*cols, F.col("batch_id").cast("long"))
-        overwrite_partitions(tagged, self.partials_path, ["batch_id", *self.partition_by])
+        parts = ["batch_id", *self.partition_by]
+        # States are already aggregated; one task per output partition keeps files few.
+        tagged = (states.select(*cols, F.col("batch_id").cast("long"))
+                  .repartition(*[F.col(p) for p in parts]))
+        overwrite_partitions(tagged, self.partials_path, parts)
 
     # -- reading -------------------------------------------------------------------------
     def _empty(self) -> DataFrame:
