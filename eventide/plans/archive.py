@@ -21,6 +21,7 @@ from eventide.functions.expressions import holds
 from eventide.functions.time import date_of, naive_instant, shift_days
 from eventide.operators.joins import exclude_known
 from eventide.session import new_work_dir
+from eventide.sources.documents import encode_documents
 from eventide.sources.schemas import ARCHIVE_REPORT, ARCHIVED_USERS
 from eventide.sources.tables import append_rows, read_table, write_json_report
 
@@ -157,11 +158,3 @@ def profile_events_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each profile event as a JSON document that decodes back to the same typed values."""
     events = read_table(spark, tables_dir, "profile_events")
     return events.select("user_id", encode_documents(events).alias("doc"))
-
-
-def encode_documents(df: DataFrame) -> "F.Column":
-    """JSON text of every column of ``df``; timestamps keep full microsecond precision."""
-    return F.to_json(F.struct(*df.columns), {
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    })

@@ -33,11 +33,11 @@ def norm(value):
         return None if math.isnan(value) else round(value, 6)
     if isinstance(value, Decimal):
         return round(float(value), 6)
-    if isinstance(value, (list, tuple)):
-        return tuple(norm(v) for v in value)
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dict):
         return tuple(sorted((k, norm(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
+    if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     return value
 
