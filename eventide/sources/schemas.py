@@ -14,6 +14,15 @@ from pyspark.sql.types import (
 )
 
 
+def as_nullable(dtype):
+    """The same type with every field and element nullable (as Parquet files store it)."""
+    if isinstance(dtype, StructType):
+        return StructType([StructField(f.name, as_nullable(f.dataType), True) for f in dtype.fields])
+    if isinstance(dtype, ArrayType):
+        return ArrayType(as_nullable(dtype.elementType), True)
+    return dtype
+
+
 def _struct(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 

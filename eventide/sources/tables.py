@@ -30,8 +30,10 @@ def scan_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder holds a readable Parquet table."""
+SCHEMA_MARKER = "_schema"
+
+
+def _readable(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
@@ -39,6 +41,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds a readable Parquet table (possibly still empty)."""
+    return _readable(spark, path) or _readable(spark, f"{path.rstrip('/')}/{SCHEMA_MARKER}")
+
+
 def create_table(spark: SparkSession, path: str, schema: StructType,
                  partition_by: list[str] | None = None, if_not_exists: bool = True) -> bool:
     """Create an empty typed table unless one exists; return whether it was created.
@@ -49,10 +56,13 @@ def create_table(spark: SparkSession, path: str, schema: StructType,
         if if_not_exists:
             return False
         raise FileExistsError(path)
-    writer = spark.createDataFrame([], schema).write.mode("errorifexists")
+    empty = spark.createDataFrame([], schema)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        # An empty partitioned write leaves no file; keep the schema in a folder that data
+        # listings skip (names starting with "_").
+        empty.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{SCHEMA_MARKER}")
+    else:
+        empty.write.mode("errorifexists").parquet(path)
     return True
 
 
