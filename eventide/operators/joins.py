@@ -1,9 +1,8 @@
 """Joins that stay sound when one key holds a large share of the rows.
 
 * ``attach_per_key`` joins a large keyed table with a one-row-per-key aggregate of it. The
-  ``hot_keys`` keys with the most rows (a bounded, fixed-size list) are joined by broadcast,
-  without a shuffle; the remaining keys are joined by shuffle. A key that holds a third of
-  the table therefore never lands in a single shuffle task.
+  ``hot_keys`` keys with the most rows (a bounded, fixed-size list) are salted over several
+  shuffle partitions, so a key that holds a third of the table never lands in one task.
 * ``join_small`` broadcasts a side only after checking that its row count is within a bound,
   and falls back to a shuffle join above it.
 """
@@ -14,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_KEYS = 1000
+DEFAULT_SALT_BUCKETS = 64
+SALT_SEED = 17
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
@@ -26,18 +27,22 @@ def top_keys(per_key: DataFrame, key: str, weight: str, limit: int = DEFAULT_HOT
 
 
 def attach_per_key(big: DataFrame, per_key: DataFrame, key: str, weight: str,
-                   hot_keys: int = DEFAULT_HOT_KEYS) -> DataFrame:
+                   hot_keys: int = DEFAULT_HOT_KEYS, salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Inner-join ``big`` with ``per_key`` (one row per key, with a row-count ``weight``).
 
-    Hot keys go through a broadcast hash join; the rest through a shuffle join whose largest
-    key is no bigger than the smallest hot key. Each key is in exactly one branch.
+    One shuffle join on (key, salt). Rows of the ``hot_keys`` heaviest keys (found with a
+    bounded top-k and flagged by a broadcast join, no shuffle) get a salt in
+    ``[0, salt_buckets)``; their ``per_key`` row is replicated once per salt. Other keys use
+    salt 0. A key holding a third of ``big`` is thus spread over ``salt_buckets`` tasks,
+    and every row still meets exactly one ``per_key`` row, whatever salt it drew.
     """
-    hot = top_keys(per_key, key, weight, hot_keys)
-    hot_ids = F.broadcast(hot.select(key))
-    hot_part = big.join(F.broadcast(hot), key, "inner")
-    cold_part = (big.join(hot_ids, key, "left_anti")
-                 .join(per_key.join(hot_ids, key, "left_anti"), key, "inner"))
-    return hot_part.unionByName(cold_part)
+    hot = top_keys(per_key, key, weight, hot_keys).select(key, F.lit(True).alias("_hot"))
+    salt = F.when(F.col("_hot"), F.floor(F.rand(SALT_SEED) * salt_buckets).cast("int")).otherwise(F.lit(0))
+    salted_big = big.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_keys = (per_key.join(F.broadcast(hot), key, "left")
+                   .withColumn("_salt", F.explode(copies)).drop("_hot"))
+    return salted_big.join(salted_keys, [key, "_salt"], "inner").drop("_salt")
 
 
 def join_small(df: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str = "left",

@@ -143,9 +143,10 @@ def state_alive(as_of_day: date, days: int = STATE_TTL_DAYS) -> Column:
     return F.date_add(F.col("event_date"), days) > F.lit(as_of_day)
 
 
-def ingest_day_batch(events: DataFrame, time_col: str = "ingest_time") -> DataFrame:
-    """Tag each row with its batch: the UTC day number of its arrival."""
-    return events.withColumn("batch_id", F.unix_date(utc_day(time_col)).cast("long"))
+def ingest_day_batch(events: DataFrame, time_col: str = "ingest_time", batch_days: int = 1) -> DataFrame:
+    """Tag each row with its batch: arrival days in UTC, ``batch_days`` days per batch."""
+    day_number = F.unix_date(utc_day(time_col))
+    return events.withColumn("batch_id", F.floor(day_number / batch_days).cast("long"))
 
 
 class EventStore:
@@ -194,10 +195,11 @@ class EventStore:
 
 
 def run_event_job(spark: SparkSession, events: DataFrame, root: str,
-                  as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The whole event job at ``as_of``: ingest by arrival day, compact, expire, report."""
+                  as_of: str | datetime = DEFAULT_AS_OF, batch_days: int = 7) -> DataFrame:
+    """The whole event job at ``as_of``: ingest in arrival batches of ``batch_days`` days,
+    compact and expire states, expire raw rows, and report from the states."""
     store = EventStore(spark, root)
-    store.ingest(ingest_day_batch(events))
+    store.ingest(ingest_day_batch(events, batch_days=batch_days))
     store.compact_states(as_of)
     store.expire_raw(as_of)
     return store.report(as_of)

@@ -66,9 +66,19 @@ def create_table(spark: SparkSession, path: str, schema: StructType,
     return True
 
 
+def rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Rows grouped by output partition before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution size the write tasks: small partitions
+    are coalesced into one file, and a partition that holds a large share of the rows is
+    split over several tasks instead of landing in one.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows to a table (``INSERT`` / ``insert_many``)."""
-    writer = df.write.mode("append")
+    writer = rebalanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -87,7 +97,7 @@ def reload_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions ``df`` has rows for; a rerun of the same rows is idempotent."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

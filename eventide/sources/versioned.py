@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventide.sources.tables import table_exists
+from eventide.sources.tables import rebalanced, table_exists
 
 
 class VersionedTable:
@@ -40,7 +40,10 @@ class VersionedTable:
         """Create an empty first version unless the table exists; return whether created."""
         if self.exists():
             return False
-        self.write(self.spark.createDataFrame([], self.schema))
+        empty = self.spark.createDataFrame([], self.schema)
+        empty.write.mode("overwrite").parquet(self.path(0))
+        (self.spark.createDataFrame([(0,)], "version INT")
+         .write.mode("append").parquet(self.manifest_path))
         return True
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -77,7 +80,7 @@ class VersionedTable:
         self.create()
         cols = [c.name for c in self.schema.fields]
         path = self.path(self.current_version())
-        writer = df.select(*cols).write
+        writer = rebalanced(df.select(*cols), self.partition_by).write
         if replace_partitions:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         else:
