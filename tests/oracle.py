@@ -60,3 +60,8 @@ def assert_same_rows(df, tables_dir: str, sql: str, ordered: bool = False) -> No
     assert not diff_got and not diff_want, (
         f"{len(got)} rows vs {len(want)}; extra {list(diff_got.items())[:5]}; "
         f"missing {list(diff_want.items())[:5]}")
+
+
+def multiset(df) -> Counter:
+    """The rows of a DataFrame as a multiset of normalised tuples."""
+    return Counter(spark_rows(df))
