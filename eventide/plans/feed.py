@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventide.operators.ids import assign_ids
 from eventide.session import new_work_dir
 from eventide.sources.documents import (
-    is_json_object, json_type_of, key_presence, load_json_documents, typed_fields,
+    is_json_object_text, json_type_of, key_presence, load_json_documents, typed_fields,
 )
 from eventide.sources.schemas import CATALOGUE_FIELDS
 from eventide.sources.tables import read_table, reload_table
@@ -55,7 +55,7 @@ def reload_catalogue(spark: SparkSession, feed: DataFrame, catalogue_path: str,
 def feed_defaults(feed: DataFrame, default_available: bool = True) -> DataFrame:
     """Availability with its default for an omitted key; an explicit null (or a non-boolean)
     stays null. Also whether the key was absent and the document's name."""
-    objects = feed.where(is_json_object(F.try_parse_json("doc")))
+    objects = feed.where(is_json_object_text(F.col("doc")))
     absent = ~key_presence(F.col("doc"), "available")
     available = F.when(absent, F.lit(default_available)).when(
         json_type_of(F.col("doc"), "available") == "BOOLEAN",
@@ -67,7 +67,7 @@ def feed_defaults(feed: DataFrame, default_available: bool = True) -> DataFrame:
 
 def number_documents(feed: DataFrame, start: int = 1) -> DataFrame:
     """Gap-free increasing ids for parsed documents, in feed-file then line order."""
-    objects = feed.where(is_json_object(F.try_parse_json("doc"))).select("line_id", "feed_file")
+    objects = feed.where(is_json_object_text(F.col("doc"))).select("line_id", "feed_file")
     return assign_ids(objects, ["feed_file", "line_id"], "product_no", start)
 
 

@@ -21,9 +21,21 @@ def _json_type(v: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
 
 
-def is_json_object(v: Column) -> Column:
-    """Whether a parsed variant holds an object (false for invalid text, arrays, scalars)."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+def is_json_object(v: Column, text: Column | None = None) -> Column:
+    """Whether a parsed variant holds an object (false for invalid text, arrays, scalars).
+
+    With the source ``text``, the text must also end with the object's closing brace, so a
+    valid object followed by stray characters is not taken as one document.
+    """
+    holds_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    if text is None:
+        return holds_object
+    return holds_object & F.coalesce(text.rlike(r"\}[ \t\r\n]*\z"), F.lit(False))
+
+
+def is_json_object_text(text: Column) -> Column:
+    """Whether JSON text is exactly one object (surrounding white space allowed)."""
+    return is_json_object(F.try_parse_json(text), text)
 
 
 def typed_fields(doc: Column, schema: StructType = CATALOGUE_FIELDS) -> list[Column]:
@@ -49,7 +61,7 @@ def load_json_documents(feed: DataFrame, doc_col: str = "doc", keep: list[str] |
     fields; the quarantine keeps ``keep`` columns and the original text as ``text``.
     """
     keep = keep or []
-    checked = feed.withColumn("_is_object", is_json_object(F.try_parse_json(F.col(doc_col))))
+    checked = feed.withColumn("_is_object", is_json_object_text(F.col(doc_col)))
     documents = (checked.where(F.col("_is_object"))
                  .select(*keep, *typed_fields(F.col(doc_col), schema)))
     quarantine = (checked.where(~F.col("_is_object"))
