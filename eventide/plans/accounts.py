@@ -54,6 +54,15 @@ FROM user_updates GROUP BY change_id HAVING count(*) > 1
 """
 
 
+# Reference SQL (DuckDB) for audit rows per acting role and field.
+AUDIT_ACTIVITY_BY_ACTOR_SQL = f"""
+WITH feed AS (SELECT DISTINCT ON (change_id) * FROM user_updates ORDER BY change_id)
+SELECT changed_by, field_changed, count(*)::BIGINT AS changes, count(DISTINCT user_id)::BIGINT AS accounts,
+       min(changed_at) AS first_change, max(changed_at) AS last_change
+FROM ({_AUDIT_UNION}) GROUP BY 1, 2
+"""
+
+
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """One row per ``change_id``; redelivered copies are identical, so any copy serves."""
     return changes.dropDuplicates(["change_id"])
@@ -127,3 +136,12 @@ def change_feed_key_violations(spark: SparkSession, tables_dir: str) -> DataFram
             .agg(F.count(F.lit(1)).alias("occurrences"),
                  F.min(row).eqNullSafe(F.max(row)).alias("identical"))
             .where(F.col("occurrences") > 1))
+
+
+def audit_activity_by_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who changes what: audit rows per acting database role and field, with the number of
+    accounts touched and the first and last change time."""
+    audited = audit_changes(distinct_changes(read_table(spark, tables_dir, "user_updates")))
+    return (audited.groupBy("changed_by", "field_changed")
+            .agg(F.count(F.lit(1)).alias("changes"), F.count_distinct("user_id").alias("accounts"),
+                 F.min("changed_at").alias("first_change"), F.max("changed_at").alias("last_change")))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from eventide.functions.time import month_bucket, utc_day, utc_instant, utc_month
-from eventide.operators.mutations import earliest_live_month, expire_rows
+from eventide.functions.time import alive_after, month_bucket, utc_day, utc_instant, utc_month
+from eventide.operators.mutations import earliest_live_month
 from eventide.operators.states import DistinctCount, RowCount, rollup_finalize, rollup_states
 from eventide.session import new_work_dir
 from eventide.sources.schemas import AD_DAILY_STATES, AD_EVENTS_MONTHLY
@@ -96,16 +96,16 @@ def store_ad_events(spark: SparkSession, clicks: DataFrame, root: str,
                     as_of: str | datetime = DEFAULT_AS_OF, days: int = AD_TTL_DAYS) -> DataFrame:
     """Append clicks to the month-partitioned click table, then apply its expiry.
 
-    The table is created if absent. Expiry writes a new snapshot that holds only live
-    months, so months that expiry empties disappear.
+    The table is created if absent. Expiry writes a new version: expired months disappear
+    unread, live months are carried unread, and the month holding the cutoff is rewritten.
     """
     table = VersionedTable(spark, root, AD_EVENTS_MONTHLY, partition_by=["event_month"])
     table.create()
     table.append(clicks.withColumn("event_month", utc_month("event_time")))
     moment = datetime.fromisoformat(str(as_of))
-    kept = expire_rows(table.read(), "event_time", days, utc_instant(as_of),
-                       month_col="event_month", as_of_month=earliest_live_month(moment, days))
-    table.write(kept, sort_by=["event_time", "user_id"])
+    alive = alive_after(F.col("event_time"), days, utc_instant(as_of))
+    table.expire_months(alive, "event_month", earliest_live_month(moment, days),
+                        sort_by=["event_time", "user_id"])
     return table.read()
 
 

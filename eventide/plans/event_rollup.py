@@ -21,7 +21,7 @@ from eventide.functions.time import (
     alive_after, date_of, utc_day, utc_instant, utc_month,
 )
 from eventide.operators.conform import Check, conform_types, not_null, split_conformed, uint32
-from eventide.operators.mutations import earliest_live_month, expire_rows
+from eventide.operators.mutations import earliest_live_month
 from eventide.operators.states import (
     DistinctCount, RowCount, Total, rollup_finalize, rollup_states,
 )
@@ -180,14 +180,15 @@ class EventStore:
         return self.states.compact(keep=state_alive(date_of(as_of), days))
 
     def expire_raw(self, as_of: str | datetime, days: int = RAW_TTL_DAYS) -> int:
-        """Rewrite the raw table without rows past their lifetime, as a new snapshot.
+        """Drop raw rows past their lifetime, as a new version of the raw table.
 
-        Months that hold no live row are pruned at the scan and so vanish from the snapshot.
+        Wholly expired months are dropped and wholly live months carried without being read;
+        only the month holding the cutoff is rewritten.
         """
         moment = datetime.fromisoformat(str(as_of))
-        kept = expire_rows(self.raw.read(), "event_time", days, utc_instant(as_of),
-                           month_col="event_month", as_of_month=earliest_live_month(moment, days))
-        return self.raw.write(kept, sort_by=["event_time", "user_id"])
+        alive = alive_after(F.col("event_time"), days, utc_instant(as_of))
+        return self.raw.expire_months(alive, "event_month", earliest_live_month(moment, days),
+                                      sort_by=["event_time", "user_id"])
 
     def report(self, as_of: str | datetime, days: int = STATE_TTL_DAYS) -> DataFrame:
         """Daily figures read from the states, limited to days alive at ``as_of``."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.expressions import percent_of
-from eventide.functions.time import utc_instant, within_days_after
+from eventide.functions.time import utc_day, utc_instant, within_days_after
 from eventide.operators.joins import DEFAULT_HOT_KEYS, attach_first_event
 from eventide.operators.mutations import expire_rows
 from eventide.sources.tables import read_table
@@ -53,6 +53,20 @@ RETENTION_7D_AFTER_EXPIRY_SQL = RETENTION_7D_SQL.replace(
     "point_events", "(SELECT * FROM point_events WHERE event_time + INTERVAL 30 DAY > TIMESTAMPTZ '2026-01-01 00:00:00+00')")
 
 
+# Reference SQL (DuckDB) for seven-day retention per daily cohort of first events.
+RETENTION_BY_COHORT_DAY_SQL = """
+WITH firsts AS (SELECT user_id, min(event_time) AS first_event_time FROM point_events GROUP BY user_id),
+flags AS (
+  SELECT f.user_id, f.first_event_time,
+         bool_or(e.event_time > f.first_event_time AND e.event_time <= f.first_event_time + INTERVAL 7 DAY) AS r
+  FROM point_events e JOIN firsts f USING (user_id) GROUP BY f.user_id, f.first_event_time)
+SELECT (first_event_time AT TIME ZONE 'UTC')::DATE AS cohort_day, count(*)::BIGINT AS users,
+       count(*) FILTER (WHERE r)::BIGINT AS returned_in_7_days,
+       round_even(100.0 * count(*) FILTER (WHERE r) / count(*) * 100, 0) / 100 AS retention_7d_percent
+FROM flags GROUP BY 1
+"""
+
+
 def user_retention_flags(events: DataFrame, key: str = "user_id", time_col: str = "event_time",
                          days: int = 7, hot_keys: int = DEFAULT_HOT_KEYS) -> DataFrame:
     """Per user: first event time, events in the ``days`` after it, and a returned flag."""
@@ -91,3 +105,18 @@ def retention_7d_after_expiry(spark: SparkSession, tables_dir: str,
     events = read_table(spark, tables_dir, "point_events")
     kept = expire_rows(events, "event_time", days, utc_instant(as_of))
     return retention(kept)
+
+
+def retention_by_cohort(events: DataFrame, key: str = "user_id", time_col: str = "event_time",
+                        days: int = 7, hot_keys: int = DEFAULT_HOT_KEYS) -> DataFrame:
+    """Seven-day retention per cohort: users grouped by the UTC day of their first event."""
+    flags = user_retention_flags(events, key, time_col, days, hot_keys)
+    return (flags.groupBy(utc_day("first_event_time").alias("cohort_day"))
+            .agg(F.count(F.lit(1)).alias("users"),
+                 F.count_if("has_return_in_7d").alias("returned_in_7_days"))
+            .withColumn("retention_7d_percent", percent_of("returned_in_7_days", "users")))
+
+
+def retention_by_cohort_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day retention of each daily cohort of new users in the point-event feed."""
+    return retention_by_cohort(read_table(spark, tables_dir, "point_events"))

@@ -17,6 +17,7 @@ CASES = [
     (retention.retention_7d, retention.RETENTION_7D_SQL),
     (retention.retention_7d_after_expiry, retention.RETENTION_7D_AFTER_EXPIRY_SQL),
     (retention.user_retention_flags_report, retention.USER_RETENTION_FLAGS_SQL),
+    (retention.retention_by_cohort_day, retention.RETENTION_BY_COHORT_DAY_SQL),
     (event_rollup.daily_event_rollup, event_rollup.DAILY_EVENT_ROLLUP_SQL),
     (event_rollup.event_rollup_job, event_rollup.EVENT_ROLLUP_JOB_SQL),
     (event_rollup.rollup_compaction, event_rollup.DAILY_EVENT_ROLLUP_SQL),
@@ -42,6 +43,7 @@ CASES = [
     (accounts.audit_user_updates, accounts.AUDIT_USER_UPDATES_SQL),
     (accounts.changed_updates, accounts.CHANGED_UPDATES_SQL),
     (accounts.change_feed_key_violations, accounts.CHANGE_FEED_KEY_VIOLATIONS_SQL),
+    (accounts.audit_activity_by_actor, accounts.AUDIT_ACTIVITY_BY_ACTOR_SQL),
     (tables.table_roundtrip, tables.TABLE_ROUNDTRIP_SQL),
     (catalog.top_rated_wines, catalog.TOP_RATED_WINES_SQL),
     (catalog.product_name_price, catalog.PRODUCT_NAME_PRICE_SQL),
