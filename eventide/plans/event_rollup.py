@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -162,18 +163,36 @@ class EventStore:
         self.states = StateTable(spark, f"{self.root}/states", EVENT_KEYS, EVENT_MEASURES,
                                  DAILY_EVENT_STATES)
 
-    def ingest(self, batches: DataFrame) -> None:
-        """Validate and store raw rows of one or more batches (a ``batch_id`` column).
-
-        Rejected rows go to the quarantine with their reason; valid rows are appended to the
-        month-partitioned raw table and folded into per-batch partial states. Each batch
-        replaces only its own partitions, so rerunning a batch changes nothing.
-        """
-        valid, rejected = split_conformed(conform_point_events(batches))
+    def _store_conformed(self, conformed: DataFrame) -> DataFrame:
+        valid, rejected = split_conformed(conformed)
         self.quarantine.append(rejected, replace_partitions=True)
         self.raw.append(valid.withColumn("event_month", utc_month("event_time")),
                         replace_partitions=True)
-        self.states.write_batches(daily_event_states(valid, ["batch_id"]))
+        return valid
+
+    def store_raw(self, batches: DataFrame) -> None:
+        """Validate rows of one or more batches (a ``batch_id`` column) and store them.
+
+        Rejected rows go to the quarantine with their reason; valid rows go to the
+        month-partitioned raw table. Each batch replaces only its own partitions, so
+        rerunning a batch changes nothing. The checked rows are persisted while the tables
+        are written, so the input is scanned once.
+        """
+        conformed = conform_point_events(batches).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._store_conformed(conformed)
+        finally:
+            conformed.unpersist()
+
+    def ingest(self, batches: DataFrame) -> None:
+        """``store_raw``, and fold the valid rows into per-batch partial states, from the
+        same single scan of the input."""
+        conformed = conform_point_events(batches).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            valid = self._store_conformed(conformed)
+            self.states.write_batches(daily_event_states(valid, ["batch_id"]))
+        finally:
+            conformed.unpersist()
 
     def compact_states(self, as_of: str | datetime, days: int = STATE_TTL_DAYS) -> int:
         """Fold all partial states into one row per key, dropping days past their lifetime."""

@@ -22,6 +22,7 @@ escaping in folder names).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from urllib.parse import unquote
 
@@ -32,6 +33,8 @@ from pyspark.sql.types import StructType
 from eventide.sources.tables import rebalanced, table_exists
 
 
+_VERSION_FOLDER = re.compile(r"/version=(\d+)/")
+
 # Folder name Spark writes for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -50,8 +53,10 @@ class VersionedTable:
         """Newest committed version, -1 when the table has none."""
         if not table_exists(self.spark, self.manifest_path):
             return -1
-        row = self.spark.read.parquet(self.manifest_path).agg(F.max("version")).first()
-        return -1 if row[0] is None else int(row[0])
+        # the version folders are read from the file listing; no data is scanned
+        versions = [int(m.group(1)) for f in self.spark.read.parquet(self.manifest_path).inputFiles()
+                    if (m := _VERSION_FOLDER.search(f))]
+        return max(versions, default=-1)
 
     def path(self, version: int) -> str:
         return f"{self.root}/snapshot={version}"

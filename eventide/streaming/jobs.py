@@ -23,9 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from eventide.functions.time import utc_month
 from eventide.operators.audit import audit_changes
-from eventide.operators.conform import split_conformed
 from eventide.plans import ads, event_rollup, orders, sessions
 from eventide.sources.schemas import (
     as_nullable, AD_EVENTS, ORDER_VERSIONS, POINT_EVENTS, USER_UPDATES, WEB_SESSIONS,
@@ -156,10 +154,7 @@ def start_event_ingest_stream(spark: SparkSession, landing: str, root: str, chec
     store = event_rollup.EventStore(spark, root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        valid, rejected = split_conformed(
-            event_rollup.conform_point_events(batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))))
-        store.quarantine.append(rejected, replace_partitions=True)
-        store.raw.append(valid.withColumn("event_month", utc_month("event_time")), replace_partitions=True)
+        store.store_raw(batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
 
     stream = read_landing(spark, landing, POINT_EVENTS, max_files_per_trigger)
     return _start(stream, checkpoint, write, available_now, "event_ingest")
