@@ -74,14 +74,17 @@ class DistinctCount(Measure):
 
 @dataclass(frozen=True)
 class Total(Measure):
+    """Sum of ``value`` (0 when every value is null) as ``dtype``: a long for counts and
+    points, a decimal for money, so partial sums merge exactly in any order."""
     name: str
     value: Column | str
+    dtype: str = "long"
 
     def state(self) -> Column:
-        return F.coalesce(F.sum(_col(self.value)), F.lit(0)).cast("long").alias(self.name)
+        return F.coalesce(F.sum(_col(self.value)), F.lit(0)).cast(self.dtype).alias(self.name)
 
     def merge(self) -> Column:
-        return F.coalesce(F.sum(F.col(self.name)), F.lit(0)).cast("long").alias(self.name)
+        return F.coalesce(F.sum(F.col(self.name)), F.lit(0)).cast(self.dtype).alias(self.name)
 
     def final(self) -> Column:
         return F.col(self.name)

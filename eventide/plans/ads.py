@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from eventide.functions.time import alive_after, month_bucket, utc_day, utc_instant, utc_month
 from eventide.operators.mutations import earliest_live_month
-from eventide.operators.states import DistinctCount, RowCount, rollup_finalize, rollup_states
+from eventide.operators.states import DistinctCount, RowCount, Total, rollup_finalize, rollup_states
 from eventide.session import new_work_dir
 from eventide.sources.schemas import AD_DAILY_STATES, AD_EVENTS_MONTHLY
 from eventide.sources.snapshots import StateTable
@@ -27,6 +27,9 @@ AD_TTL_DAYS = 30
 
 AD_KEYS = ["event_day", "ad_id"]
 AD_MEASURES = [RowCount("clicks"), DistinctCount("unique_users", "user_id")]
+PLATFORM_KEYS = ["event_day", "platform"]
+PLATFORM_MEASURES = [RowCount("clicks"), DistinctCount("unique_users", "user_id"),
+                     Total("revenue", "price", "decimal(38,4)")]
 AD_STATE_SCHEMA = StructType([*AD_DAILY_STATES.fields, StructField("event_month", IntegerType(), True)])
 
 # Reference SQL (DuckDB) for daily clicks and distinct users per ad.
@@ -50,6 +53,33 @@ FROM ad_events WHERE event_time + INTERVAL 30 DAY > TIMESTAMPTZ '2026-01-01 00:0
 """
 
 
+# Reference SQL (DuckDB) for daily clicks, distinct users and revenue per normalised platform.
+AD_PLATFORM_DAILY_STATS_SQL = """
+SELECT (event_time AT TIME ZONE 'UTC')::DATE AS event_day, lower(trim(platform)) AS platform,
+       count(*)::BIGINT AS clicks, count(DISTINCT user_id)::BIGINT AS unique_users,
+       coalesce(sum(price::DECIMAL(18,4)), 0)::DECIMAL(38,4) AS revenue
+FROM ad_events GROUP BY 1, 2
+"""
+
+
+def normalised_platform(platform: Column | str = "platform") -> Column:
+    """Platform name trimmed of spaces and lower-cased (``" Android "`` is ``android``);
+    a missing platform stays null and is reported as its own group."""
+    c = F.col(platform) if isinstance(platform, str) else platform
+    return F.lower(F.trim(c))
+
+
+def ad_platform_states(clicks: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """Partial states per (event_day, platform): clicks, a user sketch and revenue.
+
+    Prices are summed as ``decimal(18,4)``, so partial sums merge exactly in any order.
+    """
+    days = (clicks.withColumn("event_day", utc_day("event_time"))
+            .withColumn("platform", normalised_platform())
+            .withColumn("price", F.col("price").cast("decimal(18,4)")))
+    return rollup_states(days, [*(extra_keys or []), *PLATFORM_KEYS], PLATFORM_MEASURES)
+
+
 def ad_daily_states(clicks: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """Partial states per (event_day, ad_id), with the month of the day for partitioning."""
     days = clicks.withColumn("event_day", utc_day("event_time"))
@@ -75,6 +105,14 @@ def ad_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ad_report(table.read_states())
 
 
+def ad_platform_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks, distinct users and revenue per UTC day and normalised platform, merged from
+    partial states of the click feed."""
+    states = ad_platform_states(read_table(spark, tables_dir, "ad_events"))
+    return (rollup_finalize(states, PLATFORM_KEYS, PLATFORM_MEASURES)
+            .select("event_day", "platform", "clicks", "unique_users", "revenue"))
+
+
 def ad_monthly_unique_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly clicks and distinct users per ad, merged from daily states."""
     states = ad_daily_states(read_table(spark, tables_dir, "ad_events"))

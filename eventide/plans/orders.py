@@ -44,6 +44,20 @@ SELECT status, count(*)::BIGINT AS orders, sum(amount)::DECIMAL(20,2) AS total_a
 FROM ({LATEST_ORDER_VERSIONS_SQL}) GROUP BY status
 """
 
+# Reference SQL (DuckDB) for each order's versions and its distinct statuses in order of
+# first appearance.
+ORDER_STATUS_HISTORY_SQL = """
+WITH firsts AS (
+  SELECT lower(order_id) AS order_key, status, count(*) AS versions,
+         min(order_date) AS first_at, max(order_date) AS last_at
+  FROM order_versions GROUP BY 1, 2)
+SELECT order_key AS order_id, sum(versions)::BIGINT AS versions,
+       min(first_at) AS first_order_date, max(last_at) AS last_order_date,
+       coalesce(list(status ORDER BY first_at NULLS LAST, status) FILTER (WHERE status IS NOT NULL),
+                []::VARCHAR[]) AS statuses
+FROM firsts GROUP BY 1
+"""
+
 # Reference SQL (DuckDB) for the UUID, unsigned, decimal and status checks.
 CONFORM_ORDER_VERSIONS_SQL = """
 SELECT CASE WHEN reject_reason IS NULL THEN lower(order_id) ELSE order_id END AS order_id,
@@ -90,6 +104,29 @@ def latest_order_versions(versions: DataFrame) -> DataFrame:
                        *[F.col(f"latest.row.{c}").alias(c) for c in ORDER_COLUMNS[1:]])
 
 
+def order_status_history_of(versions: DataFrame) -> DataFrame:
+    """Per order key: version count, first and last order date, and its distinct statuses
+    ordered by when each first appeared (unknown times last, then by text); null statuses
+    are counted as versions but listed nowhere.
+
+    Versions are first reduced to one row per (order, status) with partial aggregation, so
+    the per-order list holds only distinct statuses even for an order with very many
+    versions.
+    """
+    per_status = (versions.groupBy(order_key().alias("order_key"), "status")
+                  .agg(F.count(F.lit(1)).alias("versions"),
+                       F.min("order_date").alias("first_at"), F.max("order_date").alias("last_at")))
+    ranked = F.when(F.col("status").isNotNull(),
+                    F.struct(F.col("first_at").isNull().alias("unknown_time"), "first_at", "status"))
+    return (per_status.groupBy("order_key")
+            .agg(F.sum("versions").alias("versions"),
+                 F.min("first_at").alias("first_order_date"),
+                 F.max("last_at").alias("last_order_date"),
+                 F.sort_array(F.collect_list(ranked)).alias("_ranked"))
+            .select(F.col("order_key").alias("order_id"), "versions", "first_order_date",
+                    "last_order_date", F.col("_ranked.status").alias("statuses")))
+
+
 def order_version_checks() -> list[Check]:
     """Declared UUID, unsigned 64-bit, decimal and three-state columns, in check order."""
     return [
@@ -123,6 +160,12 @@ def latest_order_versions_report(spark: SparkSession, tables_dir: str) -> DataFr
     return table.read()
 
 
+def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's lifecycle: versions, first and last order date, distinct statuses in
+    order of first appearance."""
+    return order_status_history_of(read_table(spark, tables_dir, "order_versions"))
+
+
 def order_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and amounts by current status, counting each order's newest version only."""
     return order_status_summary_of(read_table(spark, tables_dir, "order_versions"))

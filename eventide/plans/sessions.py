@@ -14,7 +14,9 @@ from eventide.functions.time import utc_month
 from eventide.operators.conform import (
     Check, conform_types, not_null, split_conformed, uint32, uint64, uuid_text,
 )
-from eventide.operators.states import Maximum, Mean, rollup_finalize, rollup_states
+from eventide.operators.states import (
+    DistinctCount, Maximum, Mean, RowCount, Total, rollup_finalize, rollup_states,
+)
 from eventide.session import new_work_dir
 from eventide.sources.schemas import SESSION_STATES, WEB_SESSIONS
 from eventide.sources.snapshots import StateTable
@@ -24,6 +26,8 @@ from eventide.sources.versioned import VersionedTable
 SESSION_KEYS = ["user_id"]
 SESSION_MEASURES = [Mean("avg_duration", "duration_sec"), Maximum("max_duration", "duration_sec")]
 SESSION_COLUMNS = [f.name for f in WEB_SESSIONS.fields]
+PAGE_MEASURES = [RowCount("sessions"), Total("pages_visited", "_page_count"),
+                 DistinctCount("distinct_first_pages", "_first_page")]
 QUARANTINE_SCHEMA = StructType([*WEB_SESSIONS.fields, StructField("reject_reason", StringType(), True)])
 
 # Reference SQL (DuckDB) for per-user average and maximum session duration.
@@ -32,6 +36,13 @@ SELECT user_id, avg(duration_sec)::DOUBLE AS avg_duration, max(duration_sec) AS
 FROM web_sessions GROUP BY user_id
 """
 
+# Reference SQL (DuckDB) for per-user sessions, pages visited and distinct first pages.
+SESSION_PAGE_STATS_SQL = """
+SELECT user_id, count(*)::BIGINT AS sessions, coalesce(sum(len(pages)), 0)::BIGINT AS pages_visited,
+       count(DISTINCT pages[1])::BIGINT AS distinct_first_pages
+FROM web_sessions GROUP BY user_id
+"""
+
 # Reference SQL (DuckDB) for the UUID and unsigned checks of raw sessions.
 CONFORM_WEB_SESSIONS_SQL = """
 SELECT CASE WHEN reject_reason IS NULL THEN lower(session_id) ELSE session_id END AS session_id,
@@ -76,6 +87,16 @@ def session_report(states: DataFrame) -> DataFrame:
             .select("user_id", "avg_duration", "max_duration"))
 
 
+def session_page_states(sessions: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """Partial page states per user: session count, pages visited (a session without a page
+    list counts none) and a sketch of the first pages."""
+    pages = sessions.select(
+        *(extra_keys or []), *SESSION_KEYS,
+        F.coalesce(F.size("pages"), F.lit(0)).alias("_page_count"),
+        F.try_element_at("pages", F.lit(1)).alias("_first_page"))
+    return rollup_states(pages, [*(extra_keys or []), *SESSION_KEYS], PAGE_MEASURES)
+
+
 def session_state_table(spark: SparkSession, root: str) -> StateTable:
     return StateTable(spark, root, SESSION_KEYS, SESSION_MEASURES, SESSION_STATES)
 
@@ -85,6 +106,18 @@ def session_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session_report(session_states(read_table(spark, tables_dir, "web_sessions")))
 
 
+def session_page_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: sessions, total pages visited and distinct first pages, from mergeable
+    states (each session record counts once, as in the duration statistics)."""
+    return session_page_stats_of(read_table(spark, tables_dir, "web_sessions"))
+
+
+def session_page_stats_of(sessions: DataFrame) -> DataFrame:
+    """Final page statistics per user from the session records."""
+    return (rollup_finalize(session_page_states(sessions), SESSION_KEYS, PAGE_MEASURES)
+            .select("user_id", "sessions", "pages_visited", "distinct_first_pages"))
+
+
 def session_stats_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duration states written one batch per start month, compacted, then reported."""
     sessions = read_table(spark, tables_dir, "web_sessions")

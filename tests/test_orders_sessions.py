@@ -68,3 +68,39 @@ def test_session_states_merge_over_any_split(spark, tiny, scratch_dir):
     table.compact()
     assert multiset(sessions.session_report(table.read_states())) == \
         multiset(sessions.session_duration_stats(spark, tiny))
+
+
+def test_status_history_lists_each_status_once_in_first_seen_order(spark):
+    hot = [(UID, Decimal(1), datetime(2025, 8, 1, 10, m % 60), Decimal("5.00"), "paid")
+           for m in range(300)]                                   # one order with many versions
+    rows = hot + [
+        (UID.upper(), Decimal(1), datetime(2025, 7, 31), Decimal("5.00"), "created"),
+        (UID, Decimal(1), datetime(2025, 8, 3), Decimal("5.00"), "canceled"),
+        (UID, Decimal(1), None, Decimal("5.00"), "refunded"),     # time unknown: listed last
+        (UID, Decimal(1), datetime(2025, 8, 4), Decimal("5.00"), None),   # counted, not listed
+        ("o-2", Decimal(1), T, None, "paid"), ("o-2", Decimal(1), T, None, "created"),   # tie: by text
+        ("o-3", Decimal(1), None, None, None),
+    ]
+    versions = spark.createDataFrame(rows, ORDER_VERSIONS)
+    got = {r["order_id"]: (r["versions"], r["first_order_date"], r["last_order_date"], r["statuses"])
+           for r in orders.order_status_history_of(versions).collect()}
+    assert got == {
+        UID: (304, datetime(2025, 7, 31), datetime(2025, 8, 4),
+              ["created", "paid", "canceled", "refunded"]),
+        "o-2": (2, T, T, ["created", "paid"]),
+        "o-3": (1, None, None, []),
+    }
+
+
+def test_page_stats_count_records_pages_and_first_pages(spark):
+    rows = [
+        ("s1", Decimal(7), T, 10, ["/home", "/beer/1"]),
+        ("s2", Decimal(7), T, 20, ["/home"]),
+        ("s3", Decimal(7), T, 30, ["/login", "/home", "/orders"]),
+        ("s4", Decimal(7), T, 40, []),                               # no page: none visited
+        ("s5", Decimal(7), T, 50, None),
+        ("s6", None, T, 5, ["/x"]),
+    ]
+    stats = {r["user_id"]: (r["sessions"], r["pages_visited"], r["distinct_first_pages"])
+             for r in sessions.session_page_stats_of(spark.createDataFrame(rows, WEB_SESSIONS)).collect()}
+    assert stats == {Decimal(7): (5, 6, 2), None: (1, 1, 1)}

@@ -29,14 +29,17 @@ CASES = [
     (ads.ad_events_monthly_store, ads.AD_EVENTS_MONTHLY_STORE_SQL),
     (ads.ad_daily_stats, ads.AD_DAILY_STATS_SQL),
     (ads.ad_monthly_unique_users, ads.AD_MONTHLY_UNIQUE_USERS_SQL),
+    (ads.ad_platform_daily_stats, ads.AD_PLATFORM_DAILY_STATS_SQL),
     (ads.ad_stats_compaction, ads.AD_DAILY_STATS_SQL),
     (sessions.conform_web_sessions_report, sessions.CONFORM_WEB_SESSIONS_SQL),
     (sessions.session_duration_stats, sessions.SESSION_DURATION_STATS_SQL),
+    (sessions.session_page_stats, sessions.SESSION_PAGE_STATS_SQL),
     (sessions.session_stats_compaction, sessions.SESSION_DURATION_STATS_SQL),
     (sessions.cluster_web_sessions, sessions.CLUSTER_WEB_SESSIONS_SQL),
     (orders.conform_order_versions_report, orders.CONFORM_ORDER_VERSIONS_SQL),
     (orders.latest_order_versions_report, orders.LATEST_ORDER_VERSIONS_SQL),
     (orders.order_status_summary, orders.ORDER_STATUS_SUMMARY_SQL),
+    (orders.order_status_history, orders.ORDER_STATUS_HISTORY_SQL),
     (archive.archive_dormant_users, archive.ARCHIVE_DORMANT_USERS_SQL),
     (archive.archive_report, archive.ARCHIVE_REPORT_SQL),
     (archive.ledger_key_violations, archive.LEDGER_KEY_VIOLATIONS_SQL),
