@@ -83,9 +83,12 @@ def within_days_after(t: Column | str, start: Column | str, days: int) -> Column
 def alive_after(t: Column | str, days: int, as_of: Column) -> Column:
     """Lifetime test of a row with ``days`` to live: ``t + days > as_of``.
 
-    A row whose lifetime ends exactly at ``as_of`` is expired.
+    A row whose lifetime ends exactly at ``as_of`` is expired. Written as
+    ``t > as_of - days`` (the same test, since day intervals are exact), so that with a
+    constant ``as_of`` the bound folds to a literal and is pushed to the Parquet scan.
     """
-    return shift_days(t, days) > as_of
+    t = F.col(t) if isinstance(t, str) else t
+    return t > shift_days(as_of, -days)
 
 
 def day_label(d: Column | str) -> Column:

@@ -11,7 +11,7 @@ expiring raw rows never retracts states.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -140,8 +140,9 @@ def daily_report(states: DataFrame) -> DataFrame:
 
 
 def state_alive(as_of_day: date, days: int = STATE_TTL_DAYS) -> Column:
-    """State rows still inside their lifetime: ``event_date + days > as_of``."""
-    return F.date_add(F.col("event_date"), days) > F.lit(as_of_day)
+    """State rows still inside their lifetime: ``event_date + days > as_of``, written as a
+    comparison with a constant date so that it is pushed to the scan of the state table."""
+    return F.col("event_date") > F.lit(as_of_day - timedelta(days=days))
 
 
 def ingest_day_batch(events: DataFrame, time_col: str = "ingest_time", batch_days: int = 1) -> DataFrame:
