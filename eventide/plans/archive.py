@@ -5,9 +5,11 @@ A user is archived at ``as_of`` when some event of theirs shows a registration m
 the ledger does not list them yet (under any date). Both cutoffs are strict: a registration
 exactly at its cutoff is too recent and an event exactly at its cutoff is not activity.
 
-The ledger is append-only and partitioned by run date; each user gets one ledger row,
-however many events they have. The report is built from the stored ledger, so a same-day
-rerun adds nobody and rewrites the same report.
+The ledger is append-only and partitioned by archive date, then by the run that wrote the
+rows; each user gets one ledger row, however many events they have. The report is built
+from the stored ledger and reads only its own date's partitions, so a same-day rerun adds
+nobody and rewrites the same report, and the cost of a report does not grow with the
+ledger's history.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from eventide.functions.expressions import holds
 from eventide.functions.time import date_of, naive_instant, shift_days
@@ -26,6 +29,10 @@ from eventide.sources.schemas import ARCHIVE_REPORT, ARCHIVED_USERS
 from eventide.sources.tables import append_rows, read_table, write_json_report
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
+# The ledger's partition columns: the archive date, then the run that added the rows.
+LEDGER_PARTITIONS = ["archived_on", "run_date"]
+LEDGER_SCHEMA = StructType([*ARCHIVED_USERS.fields, StructField("run_date", StringType(), True)])
+EARLIER_RUNS = "earlier"
 MIN_AGE_DAYS = 30
 IDLE_DAYS = 14
 
@@ -76,7 +83,15 @@ def dormant_users(events: DataFrame, ledger: DataFrame, as_of: str | datetime =
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    return spark.read.schema(ARCHIVED_USERS).parquet(ledger_path).select("user_id", "archived_on")
+    """Ledger rows with their ``run_date``; filters on ``archived_on`` or ``run_date`` prune
+    partitions."""
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+
+
+def start_ledger(earlier: DataFrame, ledger_path: str) -> None:
+    """Start a ledger from rows of earlier runs (``user_id``, ``archived_on``)."""
+    append_rows(earlier.select("user_id", "archived_on", F.lit(EARLIER_RUNS).alias("run_date")),
+                ledger_path, partition_by=LEDGER_PARTITIONS)
 
 
 def archive_report_of(ledger: DataFrame, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -104,7 +119,7 @@ def run_archive(spark: SparkSession, events: DataFrame, ledger_path: str, report
     """
     new_rows = dormant_users(events, read_ledger(spark, ledger_path), as_of, min_age_days, idle_days)
     append_rows(new_rows.withColumn("run_date", F.col("archived_on").cast("string")), ledger_path,
-                partition_by=["run_date"])
+                partition_by=LEDGER_PARTITIONS)
     report = archive_report_of(read_ledger(spark, ledger_path), as_of)
     target = f"{report_dir.rstrip('/')}/{date_of(as_of).isoformat()}"
     write_json_report(report, target)
@@ -113,8 +128,7 @@ def run_archive(spark: SparkSession, events: DataFrame, ledger_path: str, report
 
 def seed_ledger(spark: SparkSession, tables_dir: str, ledger_path: str) -> None:
     """Start a ledger from the archived-users table of earlier runs."""
-    earlier = read_table(spark, tables_dir, "archived_users")
-    append_rows(earlier.withColumn("run_date", F.lit("earlier")), ledger_path, partition_by=["run_date"])
+    start_ledger(read_table(spark, tables_dir, "archived_users"), ledger_path)
 
 
 # -- queries over the raw tables -------------------------------------------------------------
@@ -128,8 +142,8 @@ def archive_dormant_users(spark: SparkSession, tables_dir: str,
     run_archive(spark, read_table(spark, tables_dir, "profile_events"), ledger_path,
                 f"{root}/reports", as_of)
     run_key = date_of(as_of).isoformat()
-    return (spark.read.parquet(ledger_path).where(F.col("run_date") == run_key)
-            .select("user_id", F.col("archived_on").cast("date").alias("archived_on")))
+    return (read_ledger(spark, ledger_path).where(F.col("run_date") == run_key)
+            .select("user_id", "archived_on"))
 
 
 def archive_report(spark: SparkSession, tables_dir: str,

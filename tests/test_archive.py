@@ -22,8 +22,7 @@ def events(spark, rows):
 
 def run(spark, scratch_dir, rows, ledger_rows=()):
     ledger = f"{scratch_dir}/ledger"
-    spark.createDataFrame(list(ledger_rows), ARCHIVED_USERS).withColumn("run_date", F.lit("earlier")) \
-        .write.partitionBy("run_date").parquet(ledger)
+    archive.start_ledger(spark.createDataFrame(list(ledger_rows), ARCHIVED_USERS), ledger)
     report = archive.run_archive(spark, events(spark, rows), ledger, f"{scratch_dir}/reports", AS_OF)
     return report.first(), ledger
 
