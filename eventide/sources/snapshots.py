@@ -18,6 +18,8 @@ Layout under ``root``::
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +27,8 @@ from pyspark.sql.types import StructType
 from eventide.operators.states import Measure, rollup_compact
 from eventide.sources.tables import overwrite_partitions, table_exists
 
+_BATCH_FOLDER = re.compile(r"/batch_id=(-?\d+)/")
+
 
 class StateTable:
     """A table of mergeable states keyed by ``keys`` and maintained batch by batch."""
@@ -92,8 +96,10 @@ class StateTable:
         """Highest batch id written so far, -1 if none."""
         if not table_exists(self.spark, self.partials_path):
             return -1
-        row = self.spark.read.parquet(self.partials_path).agg(F.max("batch_id")).first()
-        return -1 if row[0] is None else int(row[0])
+        # batch ids are read from the partition folders in the file listing; no data is read
+        ids = [int(m.group(1)) for f in self.spark.read.parquet(self.partials_path).inputFiles()
+               if (m := _BATCH_FOLDER.search(f))]
+        return max(ids, default=-1)
 
     # -- upkeep --------------------------------------------------------------------------
     def compact(self, keep: Column | None = None) -> int:
