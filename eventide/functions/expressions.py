@@ -1,4 +1,4 @@
-"""Scalar expressions shared by the jobs: percentages, null-safe comparisons, run stamps."""
+"""Scalar expressions shared by the jobs: percentages, null-safe comparisons, run stamps, row hashes."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, VariantType
 
 
 def percent_of(part: Column | str, total: Column | str, scale: int = 2) -> Column:
@@ -44,3 +45,10 @@ def stamp_run(df: DataFrame, as_of: Column | datetime | None = None,
         when = F.lit(as_of)
     who = F.current_user() if actor is None else (actor if isinstance(actor, Column) else F.lit(actor))
     return df.withColumn(time_col, when).withColumn(actor_col, who)
+
+
+def row_hash(df: DataFrame) -> Column:
+    """A 64-bit hash of each whole row (map and variant columns, which do not hash, are left
+    out). Unlike ``rand()``, it gives the same value when a task is recomputed."""
+    cols = [F.col(f.name) for f in df.schema.fields if not isinstance(f.dataType, (MapType, VariantType))]
+    return F.xxhash64(F.lit(0), *cols)

@@ -11,18 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, VariantType
+
+from eventide.functions.expressions import row_hash
 
 DEFAULT_HOT_KEYS = 1000
 DEFAULT_SALT_BUCKETS = 64
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def _hashable(dtype: DataType) -> bool:
-    """Types ``xxhash64`` accepts (it rejects maps and variants)."""
-    return not isinstance(dtype, (MapType, VariantType))
-
-
 def top_keys(per_key: DataFrame, key: str, weight: str, limit: int = DEFAULT_HOT_KEYS) -> DataFrame:
     """The ``limit`` keys with the largest ``weight``, ties broken by key (deterministic).
 
@@ -45,8 +41,7 @@ def attach_per_key(big: DataFrame, per_key: DataFrame, key: str, weight: str,
     hot = top_keys(per_key, key, weight, hot_keys).select(key, F.lit(True).alias("_hot"))
     # The salt is a hash of the row itself, so a task recomputed after a lost executor
     # sends every row to the same salt as before, whatever order its input arrives in.
-    row_hash = F.xxhash64(F.lit(0), *[F.col(f.name) for f in big.schema.fields if _hashable(f.dataType)])
-    salt = F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salt_buckets)).cast("int")).otherwise(F.lit(0))
+    salt = F.when(F.col("_hot"), F.pmod(row_hash(big), F.lit(salt_buckets)).cast("int")).otherwise(F.lit(0))
     salted_big = big.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("_hot")
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
     salted_keys = (per_key.join(F.broadcast(hot), key, "left")

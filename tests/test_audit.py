@@ -98,3 +98,20 @@ def test_assign_ids_is_gap_free_in_order(spark):
     numbered = assign_ids(df, ["g", "k"], "n", start=10, num_ranges=7).collect()
     ordered = sorted(numbered, key=lambda r: (r["g"], r["k"]))
     assert [r["n"] for r in ordered] == list(range(10, 10 + 5000))
+
+
+def test_assign_ids_splits_a_hot_key_over_ranges(spark):
+    # half of the rows share one key; ties are numbered in a fixed order, spread over ranges
+    df = spark.range(0, 4000).select(F.when(F.col("id") % 2 == 0, F.lit(5)).otherwise(F.col("id")).alias("k"),
+                                     F.col("id").alias("v"))
+    numbered = assign_ids(df, ["k"], "n", num_ranges=8)
+    rows = numbered.collect()
+    assert sorted(r["n"] for r in rows) == list(range(1, 4001))
+    by_n = sorted(rows, key=lambda r: r["n"])
+    assert [r["k"] for r in by_n] == sorted(r["k"] for r in rows)
+    again = {r["v"]: r["n"] for r in assign_ids(df, ["k"], "n", num_ranges=8).collect()}
+    assert again == {r["v"]: r["n"] for r in rows}
+    # the 2,001 rows of key 5 (the even ids and id 5) are not held by one range partition
+    hot = numbered.where(F.col("k") == 5)
+    assert hot.count() == 2001
+    assert hot.select(F.spark_partition_id()).distinct().count() > 1
