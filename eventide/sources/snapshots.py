@@ -3,15 +3,18 @@
 Layout under ``root``::
 
     partials/batch_id=N[/<partition>=V]/...   states of one input batch (rewritten on rerun)
-    compacted/snapshot=S/...                   all folded states, one row per key
+    compacted/                                 a versioned table of folded states, one row per
+                                               key, whose versions share untouched partitions
     manifest/                                  one row per snapshot: (snapshot, folded_upto)
 
 * Writing batch ``N`` replaces exactly the partitions of ``batch_id=N``; a rerun or a
   replayed micro-batch with the same id cannot double count.
-* Compaction folds every partial up to the highest batch present into a new snapshot folder,
-  then appends a manifest row (the commit point). Readers take the newest snapshot in the
-  manifest plus the partials above its ``folded_upto``, so a folded partial is never counted
-  twice and a snapshot being written is never read.
+* Compaction folds every partial up to the highest batch present into a new version of the
+  compacted table, then appends a manifest row (the commit point). On a partitioned table,
+  only the partitions the unfolded batches touched are rewritten; the others are carried by
+  reference. Readers take the snapshot in the newest manifest row plus the partials above
+  its ``folded_upto``, so a folded partial is never counted twice and a snapshot being
+  written is never read.
 * Old snapshots and folded partials stay in place; removing them is a retention decision
   left to the table owner.
 """
@@ -19,6 +22,7 @@ Layout under ``root``::
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +30,11 @@ from pyspark.sql.types import StructType
 
 from eventide.operators.states import Measure, rollup_compact
 from eventide.sources.tables import overwrite_partitions, table_exists
+from eventide.sources.versioned import VersionedTable
 
 _BATCH_FOLDER = re.compile(r"/batch_id=(-?\d+)/")
+# a partial's file path: its batch id, then its partition folders (if any)
+_PARTIAL_FILE = re.compile(r"/batch_id=(-?\d+)/(?:(.*)/)?[^/]+$")
 
 
 class StateTable:
@@ -42,7 +49,7 @@ class StateTable:
         self.schema = schema
         self.partition_by = list(partition_by or [])
         self.partials_path = f"{self.root}/partials"
-        self.compacted_path = f"{self.root}/compacted"
+        self.compacted = VersionedTable(spark, f"{self.root}/compacted", schema, self.partition_by)
         self.manifest_path = f"{self.root}/manifest"
 
     # -- writing -------------------------------------------------------------------------
@@ -73,11 +80,9 @@ class StateTable:
         return (int(row["snapshot"]), int(row["folded_upto"])) if row else (-1, -1)
 
     def _snapshot(self, snapshot: int) -> DataFrame:
-        path = f"{self.compacted_path}/snapshot={snapshot}"
-        if snapshot < 0 or not table_exists(self.spark, path):
+        if snapshot < 0:
             return self._empty()
-        cols = [c.name for c in self.schema.fields]
-        return self.spark.read.schema(self.schema).parquet(path).select(*cols)
+        return self.compacted.read(snapshot)
 
     def _partials(self, above: int, upto: int | None = None) -> DataFrame:
         if not table_exists(self.spark, self.partials_path):
@@ -102,25 +107,43 @@ class StateTable:
         return max(ids, default=-1)
 
     # -- upkeep --------------------------------------------------------------------------
+    def _touched_partitions(self, above: int, upto: int) -> set[str]:
+        """Partition folders (``event_month=202507``) holding partials of batches in
+        ``(above, upto]``, read from the file listing."""
+        if not table_exists(self.spark, self.partials_path):
+            return set()
+        touched = set()
+        for f in self.spark.read.parquet(self.partials_path).inputFiles():
+            m = _PARTIAL_FILE.search(f)
+            if m and above < int(m.group(1)) <= upto:
+                touched.add(unquote(m.group(2) or ""))
+        return touched
+
     def compact(self, keep: Column | None = None) -> int:
         """Fold the newest snapshot and all unfolded partials into a new snapshot.
 
-        ``keep`` optionally filters state rows (expiry). Returns the new snapshot number.
+        ``keep`` optionally filters state rows (expiry); with it, every partition is
+        rewritten. Without it, a partitioned table rewrites only the partitions that the
+        unfolded batches touched. Returns the new snapshot number.
         """
         snapshot, folded = self.latest_snapshot()
         upto = max(self.highest_batch(), folded)
+        base = self.compacted.locations(snapshot) if snapshot >= 0 else []
+        if keep is None and self.partition_by:
+            touched = self._touched_partitions(folded, upto)
+            refold = [loc for loc in base if VersionedTable.leaf_key(loc) in touched]
+        else:
+            touched, refold = None, base
         merged = rollup_compact(
-            self._snapshot(snapshot).unionByName(self._partials(folded, upto)),
+            self.compacted.read_leaves(refold).unionByName(self._partials(folded, upto)),
             self.keys, self.measures)
         if keep is not None:
             merged = merged.where(keep)
-        new_snapshot = snapshot + 1
-        cols = [c.name for c in self.schema.fields]
-        writer = merged.select(*cols).repartition(*[F.col(k) for k in self.keys]) \
-            .sortWithinPartitions(*self.keys).write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.compacted_path}/snapshot={new_snapshot}")
+        sort_keys = [k for k in self.keys if k not in self.partition_by]
+        carried = (lambda loc: VersionedTable.leaf_key(loc) not in touched) if touched is not None \
+            else (lambda loc: False)
+        new_snapshot = self.compacted.rewrite(merged, carried, sort_by=sort_keys,
+                                              base=max(snapshot, -1))
         (self.spark.createDataFrame([(new_snapshot, upto)], "snapshot INT, folded_upto LONG")
          .write.mode("append").parquet(self.manifest_path))
         return new_snapshot

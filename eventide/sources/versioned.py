@@ -152,12 +152,13 @@ class VersionedTable:
         version = self.current_version() + 1
         return self._commit(version, self._write_own(df, version, sort_by))
 
-    def rewrite(self, df: DataFrame, keep: Callable[[str], bool], sort_by: list[str] | None = None) -> int:
-        """Next version: the previous version's leaves for which ``keep(location)`` holds,
-        plus the rows of ``df`` (which must not overlap the kept leaves)."""
-        previous = self.current_version()
-        carried = [loc for loc in self.locations(previous) if keep(loc)]
-        version = previous + 1
+    def rewrite(self, df: DataFrame, keep: Callable[[str], bool], sort_by: list[str] | None = None,
+                base: int | None = None) -> int:
+        """Next version: the leaves of version ``base`` (default: the current one) for which
+        ``keep(location)`` holds, plus the rows of ``df`` (which must not overlap them)."""
+        version = self.current_version() + 1
+        base = version - 1 if base is None else base
+        carried = [loc for loc in self.locations(base) if keep(loc)]
         return self._commit(version, carried + self._write_own(df, version, sort_by))
 
     def append(self, df: DataFrame, replace_partitions: bool = False) -> int:
