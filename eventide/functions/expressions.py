@@ -47,8 +47,10 @@ def stamp_run(df: DataFrame, as_of: Column | datetime | None = None,
     return df.withColumn(time_col, when).withColumn(actor_col, who)
 
 
-def row_hash(df: DataFrame) -> Column:
-    """A 64-bit hash of each whole row (map and variant columns, which do not hash, are left
-    out). Unlike ``rand()``, it gives the same value when a task is recomputed."""
-    cols = [F.col(f.name) for f in df.schema.fields if not isinstance(f.dataType, (MapType, VariantType))]
+def row_hash(df: DataFrame, columns: list[str] | None = None) -> Column:
+    """A 64-bit hash of ``columns`` (default: the whole row; map and variant columns, which
+    do not hash, are left out). Unlike ``rand()``, it gives the same value when a task is
+    recomputed. Naming only the columns a plan needs keeps the others pruned from its scan."""
+    fields = [f for f in df.schema.fields if columns is None or f.name in columns]
+    cols = [F.col(f.name) for f in fields if not isinstance(f.dataType, (MapType, VariantType))]
     return F.xxhash64(F.lit(0), *cols)

@@ -28,7 +28,8 @@ def top_keys(per_key: DataFrame, key: str, weight: str, limit: int = DEFAULT_HOT
 
 
 def attach_per_key(big: DataFrame, per_key: DataFrame, key: str, weight: str,
-                   hot_keys: int = DEFAULT_HOT_KEYS, salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                   hot_keys: int = DEFAULT_HOT_KEYS, salt_buckets: int = DEFAULT_SALT_BUCKETS,
+                   spread_by: list[str] | None = None) -> DataFrame:
     """Inner-join ``big`` with ``per_key`` (one row per key, with a row-count ``weight``).
 
     One shuffle join on (key, salt). Rows of the ``hot_keys`` heaviest keys (found with a
@@ -37,11 +38,12 @@ def attach_per_key(big: DataFrame, per_key: DataFrame, key: str, weight: str,
     per salt. Other keys use
     salt 0. A key holding a third of ``big`` is thus spread over ``salt_buckets`` tasks,
     and every row still meets exactly one ``per_key`` row, whatever salt it drew.
+    ``spread_by`` names the columns hashed for the salt (default: all of ``big``'s columns).
     """
     hot = top_keys(per_key, key, weight, hot_keys).select(key, F.lit(True).alias("_hot"))
     # The salt is a hash of the row itself, so a task recomputed after a lost executor
     # sends every row to the same salt as before, whatever order its input arrives in.
-    salt = F.when(F.col("_hot"), F.pmod(row_hash(big), F.lit(salt_buckets)).cast("int")).otherwise(F.lit(0))
+    salt = F.when(F.col("_hot"), F.pmod(row_hash(big, spread_by), F.lit(salt_buckets)).cast("int")).otherwise(F.lit(0))
     salted_big = big.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("_hot")
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
     salted_keys = (per_key.join(F.broadcast(hot), key, "left")
@@ -63,7 +65,7 @@ def attach_first_event(events: DataFrame, key: str = "user_id", time_col: str =
     """Each event with its key's earliest ``time_col`` (inner equi-join ``USING (key)``)."""
     firsts = events.groupBy(key).agg(F.min(time_col).alias(first_col),
                                      F.count(F.lit(1)).alias("_rows"))
-    return attach_per_key(events, firsts, key, "_rows", hot_keys).drop("_rows")
+    return attach_per_key(events, firsts, key, "_rows", hot_keys, spread_by=[time_col]).drop("_rows")
 
 
 def exclude_known(df: DataFrame, ledger: DataFrame, key: str) -> DataFrame:
