@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from eventide.functions.expressions import percent_of
-from eventide.plans.retention import retention, user_retention_flags
+from eventide.plans.retention import retention, retention_7d, user_retention_flags
 from fixtures import T0, point_events, seed_events
 
 
@@ -61,3 +61,11 @@ def test_hot_user_is_salted_without_changing_results(spark):
         within = sum(1 for uu, _, _, ts in rows if uu == u and first < ts <= first + timedelta(days=7))
         expected[u] = (first, within)
     assert salted == expected
+
+
+def test_retention_scans_only_the_key_and_time_columns(spark, tiny, capsys):
+    # the hot-key salt hashes the event time only, so the scan stays pruned to two columns
+    retention_7d(spark, tiny).explain()
+    plan = capsys.readouterr().out
+    schemas = {line.split("ReadSchema: ", 1)[1] for line in plan.splitlines() if "ReadSchema: " in line}
+    assert schemas and schemas <= {"struct<user_id:bigint,event_time:timestamp>", "struct<user_id:bigint>"}
