@@ -42,7 +42,7 @@ def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shingle_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents connected by a Jaccard similarity of 0.85 on four-word shingles."""
-    return shingle_join.similar_documents(_table(spark, tables_dir, "documents"), words=4, percent=85).drop("text_key")
+    return shingle_join.similar_documents(_table(spark, tables_dir, "documents"), words=4, percent=85).drop("text_key", "is_first")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -160,13 +160,13 @@ def _verified(groups: pa.Table, words: int, percent: int) -> Iterator[pa.RecordB
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs``: doc_id, text_key, n_shingles and component_id.
+    """One row per row of ``docs``: doc_id, text_key, n_shingles, component_id and is_first.
 
     Two documents link when ``percent`` of the union of their shingle sets is in both. A text with
     fewer than ``words`` words is one shingle; a null or empty one has none and links with nothing.
     ``component_id`` is the least doc_id that links reach; null ids count only if there is no other.
-    ``text_key`` tells rows with one doc_id but different texts apart. Sets are told apart by 64-bit
-    hashes.
+    ``text_key`` tells rows with one doc_id but different texts apart, and ``is_first`` marks the row
+    of each component (and its exact repeats) that has this id. Sets are told apart by 64-bit hashes.
     """
     spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "shingle-join")
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), "text")
@@ -175,8 +175,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("counts", T.BinaryType()),
     ]).drop("text").write.parquet(f"{path}/rows")
     rows = spark.read.parquet(f"{path}/rows")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     (rows.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"),
+        F.min(first).alias("first"), F.first("n_shingles").alias("n_shingles"),
         F.first("keys").alias("keys"), F.first("counts").alias("counts")).write.parquet(f"{path}/sets"))
     sets = spark.read.parquet(f"{path}/sets")
 
@@ -188,15 +189,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     groups = connected_components(close)
 
     members = groups.select(F.col("node").alias("set_id"), "component").join(
-        sets.select("set_id", "text_key", "n_shingles"), "set_id")
+        sets.select("set_id", "first.text_key", "n_shingles"), "set_id")
     members = deal_pairs(members, "component", "n_shingles", "set_id", 4_000_000).select("cell", "set_id", "text_key")
     compared = texts.select("text_key", "text").join(members.hint("shuffle_hash"), "text_key").drop("text_key")
     linked = map_groups(compared, "cell", lambda t: _verified(t, words, percent), "a long, b long")
     found = connected_components(linked)
 
-    named = sets.select("set_id", "doc_id").join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
-    named = named.select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
-    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(least, "component").select("set_id", "component_id")
-    return (rows.join(named, "set_id", "left")
-            .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    named = sets.select("set_id", "first").join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
+    named = named.select("set_id", "first", F.coalesce("component", "set_id").alias("component"))
+    least = named.groupBy("component").agg(F.min("first").alias("least"))
+    named = named.join(least, "component").select("set_id", "least")
+    return (rows.join(named, "set_id", "left").select(
+        "doc_id", "text_key", "n_shingles", F.when(F.col("least").isNull(), F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("component_id"),
+        F.coalesce(F.col("text_key") == F.col("least.text_key"), F.lit(True)).alias("is_first")))

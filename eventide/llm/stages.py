@@ -22,10 +22,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
     Documents without words are in no group and stay; of equal rows one stays.
     """
-    found = shingle_join.similar_documents(docs)
-    # ties of one doc_id go to the lesser text key
-    firsts = (found.where("doc_id <=> component_id").groupBy("component_id", (F.col("n_shingles") == 0).alias("empty"))
-              .agg(F.min("text_key").alias("text_key")).select("text_key"))
+    firsts = shingle_join.similar_documents(docs).where("is_first").select("text_key")
     return (docs.withColumn("__key", F.xxhash64("doc_id", "text")).join(firsts, F.col("__key") == F.col("text_key"), "left_semi")
             .dropDuplicates(["__key"]).select(docs.columns))
 
