@@ -6,6 +6,7 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from ``TEST_DATA_
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import pytest
@@ -13,6 +14,11 @@ import pytest
 from eventide.session import build_session
 
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers import the library from here
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
+
+
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
