@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
@@ -33,20 +31,6 @@ def holds(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def stamp_run(df: DataFrame, as_of: Column | datetime | None = None,
-              actor: str | Column | None = None, time_col: str = "run_at",
-              actor_col: str = "run_by") -> DataFrame:
-    """Add the run time and acting user; by default the session clock and user."""
-    if as_of is None:
-        when = F.current_timestamp()
-    elif isinstance(as_of, Column):
-        when = as_of
-    else:
-        when = F.lit(as_of)
-    who = F.current_user() if actor is None else (actor if isinstance(actor, Column) else F.lit(actor))
-    return df.withColumn(time_col, when).withColumn(actor_col, who)
-
-
 def row_hash(df: DataFrame, columns: list[str] | None = None) -> Column:
     """A 64-bit hash of ``columns`` (default: the whole row; map and variant columns, which
     do not hash, are left out). Unlike ``rand()``, it gives the same value when a task is

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 
-def _as_utc_datetime(value: str | datetime | date) -> datetime:
+def utc_datetime(value: str | datetime | date) -> datetime:
+    """The instant as a naive UTC datetime; naive input is read as UTC."""
     if isinstance(value, str):
         value = datetime.fromisoformat(value.strip().replace("Z", "+00:00"))
     elif isinstance(value, date) and not isinstance(value, datetime):
@@ -27,20 +28,20 @@ def _as_utc_datetime(value: str | datetime | date) -> datetime:
 
 def utc_instant(value: str | datetime | date) -> Column:
     """A ``TIMESTAMP`` literal for a UTC instant; naive input is read as UTC."""
-    moment = _as_utc_datetime(value)
+    moment = utc_datetime(value)
     micros = calendar.timegm(moment.timetuple()) * 1_000_000 + moment.microsecond
     return F.timestamp_micros(F.lit(micros))
 
 
 def naive_instant(value: str | datetime | date) -> Column:
     """A ``TIMESTAMP_NTZ`` literal (naive wall-clock time, meant as UTC)."""
-    moment = _as_utc_datetime(value)
+    moment = utc_datetime(value)
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_of(value: str | datetime | date) -> date:
     """The UTC calendar date of an instant given as text, datetime or date."""
-    return _as_utc_datetime(value).date()
+    return utc_datetime(value).date()
 
 
 def utc_day(t: Column | str) -> Column:
@@ -49,12 +50,6 @@ def utc_day(t: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(t) / SECONDS_PER_DAY).cast("int"))
 
 
-def day_bucket(t: Column | str) -> Column:
-    """Calendar date of a ``TIMESTAMP_NTZ`` or ``DATE`` value."""
-    t = F.col(t) if isinstance(t, str) else t
-    return F.to_date(t)
-
-
 def month_bucket(d: Column | str) -> Column:
     """Integer year-month of a date, ``year * 100 + month`` (``toYYYYMM``)."""
     d = F.col(d) if isinstance(d, str) else d
@@ -89,9 +84,3 @@ def alive_after(t: Column | str, days: int, as_of: Column) -> Column:
     """
     t = F.col(t) if isinstance(t, str) else t
     return t > shift_days(as_of, -days)
-
-
-def day_label(d: Column | str) -> Column:
-    """ISO date text ``yyyy-MM-dd``."""
-    d = F.col(d) if isinstance(d, str) else d
-    return F.date_format(d, "yyyy-MM-dd")

@@ -7,19 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_event_time(df: DataFrame, key: str, time_col: str, alias: str = "first_event_time") -> DataFrame:
-    """Earliest ``time_col`` per key (grouped ``MIN``)."""
-    return df.groupBy(key).agg(F.min(time_col).alias(alias))
-
-
-def conditional_counts(df: DataFrame, keys: list[str], conds: dict[str, Column],
-                       total: str | None = "rows") -> DataFrame:
-    """``COUNT()`` and ``countIf`` per group (global when ``keys`` is empty)."""
-    aggs = [F.count(F.lit(1)).alias(total)] if total else []
-    aggs += [F.count_if(c).alias(name) for name, c in conds.items()]
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def group_average(df: DataFrame, key: str | list[str], value: str, alias: str = "avg_price",
                   count_alias: str | None = None) -> DataFrame:
     """Mean of the non-null values per group (null when a group has none)."""
@@ -34,16 +21,3 @@ def distinct_values(df: DataFrame, path: str, keep_null: bool = False) -> DataFr
     """Distinct values of one field, compared exactly."""
     out = df.select(F.col(path).alias(path.split(".")[-1])).distinct()
     return out if keep_null else out.where(F.col(path.split(".")[-1]).isNotNull())
-
-
-def sort_rows(df: DataFrame, keys: list[str], descending: list[bool] | None = None,
-              nulls_last: bool = True) -> DataFrame:
-    """Sort on several keys, each ascending or descending."""
-    descending = descending or [False] * len(keys)
-    order = []
-    for k, desc in zip(keys, descending):
-        if desc:
-            order.append(F.desc_nulls_last(k) if nulls_last else F.desc_nulls_first(k))
-        else:
-            order.append(F.asc_nulls_last(k) if nulls_last else F.asc_nulls_first(k))
-    return df.orderBy(*order)

@@ -2,8 +2,8 @@
 
 Fields of a document may be missing (null). A comparison on a missing field does not hold;
 a negated condition on a missing field does (``$ne``, ``$nin``, ``$not`` match documents
-that lack the field). Paths are dotted (``rating.sommelier``) and keep the column bare, so
-Parquet predicate pushdown still applies.
+that lack the field). Only negations turn a missing result into false: a filter drops it anyway,
+and bare comparisons on dotted paths (``rating.sommelier``) are pushed down to the Parquet scan.
 """
 
 from __future__ import annotations
@@ -41,26 +41,7 @@ def compare(path: str, op: str, value) -> Column:
     c = F.col(path)
     if op == "ne":
         return ~holds(c == value)
-    return holds(_COMPARATORS[op](c, value))
-
-
-def filter_compare(df: DataFrame, path: str, op: str, value) -> DataFrame:
-    return df.where(compare(path, op, value))
-
-
-def filter_equals(df: DataFrame, **values) -> DataFrame:
-    """String or boolean equality on top-level fields; several conditions are ANDed."""
-    cond = F.lit(True)
-    for name, value in values.items():
-        cond = cond & holds(F.col(name) == value)
-    return df.where(cond)
-
-
-def filter_nested(df: DataFrame, path: str, op: str, value) -> DataFrame:
-    """Strict ``$gt`` / ``$lt`` on a number or time at a dotted path; missing does not match."""
-    if op not in ("gt", "lt"):
-        raise ValueError("op must be 'gt' or 'lt'")
-    return filter_compare(df, path, op, value)
+    return _COMPARATORS[op](c, value)
 
 
 def membership(path: str, values: list, negate: bool = False) -> Column:
@@ -69,42 +50,29 @@ def membership(path: str, values: list, negate: bool = False) -> Column:
     return ~inside if negate else inside
 
 
-def filter_membership(df: DataFrame, path: str, values: list, negate: bool = False) -> DataFrame:
-    return df.where(membership(path, values, negate))
-
-
 def logical(op: str, *conds: Column) -> Column:
     """``$and``, ``$or`` over conditions, ``$not`` of one; missing fields count as false."""
-    held = [holds(c) for c in conds]
     if op == "and":
         out = F.lit(True)
-        for c in held:
+        for c in conds:
             out = out & c
         return out
     if op == "or":
         out = F.lit(False)
-        for c in held:
+        for c in conds:
             out = out | c
         return out
     if op == "not":
-        return ~held[0]
+        return ~holds(conds[0])
     raise ValueError(op)
 
 
-def filter_logical(df: DataFrame, op: str, *conds: Column) -> DataFrame:
-    return df.where(logical(op, *conds))
-
-
 def exists(path: str, present: bool = True) -> Column:
     """``$exists``: the field is present (absent and null are alike in a typed table)."""
     c = F.col(path).isNotNull()
     return c if present else ~c
 
 
-def filter_exists(df: DataFrame, path: str, present: bool = True) -> DataFrame:
-    return df.where(exists(path, present))
-
-
 def regex_match(path: str, pattern: str, ascii_case_insensitive: bool = False) -> Column:
     """``$regex`` anywhere in the text (Java regular expressions); null never matches.
 
@@ -112,13 +80,4 @@ def regex_match(path: str, pattern: str, ascii_case_insensitive: bool = False) -
     (accented ones included) only themselves.
     """
     flags = "(?i)" if ascii_case_insensitive else ""
-    return holds(F.col(path).rlike(flags + pattern))
-
-
-def filter_regex(df: DataFrame, path: str, pattern: str, ascii_case_insensitive: bool = False) -> DataFrame:
-    return df.where(regex_match(path, pattern, ascii_case_insensitive))
-
-
-def find_first(df: DataFrame, cond: Column, order_by: list[str | Column]) -> DataFrame:
-    """At most one matching row: the first along ``order_by`` (``find_one`` made deterministic)."""
-    return df.where(holds(cond)).orderBy(*order_by).limit(1)
+    return F.col(path).rlike(flags + pattern)

@@ -3,8 +3,7 @@
 * ``attach_per_key`` joins a large keyed table with a one-row-per-key aggregate of it. The
   ``hot_keys`` keys with the most rows (a bounded, fixed-size list) are salted over several
   shuffle partitions, so a key that holds a third of the table never lands in one task.
-* ``join_small`` broadcasts a side only after checking that its row count is within a bound,
-  and falls back to a shuffle join above it.
+* ``dictionary_lookup`` leaves the kind of join to adaptive execution, which knows the sizes.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from eventide.functions.expressions import row_hash
 
 DEFAULT_HOT_KEYS = 1000
 DEFAULT_SALT_BUCKETS = 64
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def top_keys(per_key: DataFrame, key: str, weight: str, limit: int = DEFAULT_HOT_KEYS) -> DataFrame:
@@ -51,14 +49,6 @@ def attach_per_key(big: DataFrame, per_key: DataFrame, key: str, weight: str,
     return salted_big.join(salted_keys, [key, "_salt"], "inner").drop("_salt")
 
 
-def join_small(df: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str = "left",
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join with ``small``, broadcasting it only when its row count is within the bound."""
-    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        small = F.broadcast(small)
-    return df.join(small, on, how)
-
-
 def attach_first_event(events: DataFrame, key: str = "user_id", time_col: str = "event_time",
                        first_col: str = "first_event_time",
                        hot_keys: int = DEFAULT_HOT_KEYS) -> DataFrame:
@@ -73,20 +63,12 @@ def exclude_known(df: DataFrame, ledger: DataFrame, key: str) -> DataFrame:
     return df.join(ledger.select(key).where(F.col(key).isNotNull()), key, "left_anti")
 
 
-def exclude_active(df: DataFrame, events: DataFrame, key: str, time_col: str,
-                   since: Column) -> DataFrame:
-    """Rows whose key has no event strictly after ``since`` (correlated NOT EXISTS)."""
-    recent = events.where(F.col(time_col) > since).select(key)
-    return df.join(recent, key, "left_anti")
-
-
 def dictionary_lookup(df: DataFrame, dictionary: DataFrame, key: str, attrs: list[str],
-                      defaults: dict[str, object], resolved_col: str | None = "resolved",
-                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                      defaults: dict[str, object], resolved_col: str | None = "resolved") -> DataFrame:
     """Attach dictionary attributes by key, with defaults for unknown keys.
 
-    A key listed more than once is ambiguous and treated as missing. The deduplicated
-    dictionary is broadcast when its size check passes.
+    A key listed more than once is ambiguous and treated as missing. Adaptive
+    execution broadcasts the deduplicated dictionary if its bytes allow it.
     """
     unique = (dictionary.where(F.col(key).isNotNull())
               .groupBy(key)
@@ -94,7 +76,7 @@ def dictionary_lookup(df: DataFrame, dictionary: DataFrame, key: str, attrs: lis
               .where(F.col("_n") == 1)
               .drop("_n")
               .withColumn("_hit", F.lit(True)))
-    joined = join_small(df, unique, key, "left", max_broadcast_rows)
+    joined = df.join(unique, key, "left")
     out = joined.withColumns({a: F.coalesce(F.col(a), F.lit(defaults[a])) for a in attrs})
     if resolved_col:
         out = out.withColumn(resolved_col, F.coalesce(F.col("_hit"), F.lit(False)))

@@ -1,4 +1,4 @@
-"""Updates, deletes, expiry and deduplication as pure DataFrame transforms.
+"""Updates, deletes and expiry as pure DataFrame transforms.
 
 Parquet tables are immutable, so a mutation returns the new table contents; callers write it
 as a new snapshot (``sources.snapshots``) instead of rewriting the folder being read.
@@ -12,22 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.expressions import holds
-from eventide.functions.time import alive_after, month_bucket, shift_days, utc_day
-
-
-def update_first(df: DataFrame, cond: Column, values: dict[str, Column | object],
-                 order_key: str) -> DataFrame:
-    """Set ``values`` on the single matching row with the least ``order_key`` (no upsert).
-
-    The winning key is a one-row global aggregate, broadcast back; other rows are unchanged.
-    """
-    winner = (df.where(holds(cond)).agg(F.min(order_key).alias("_target"))
-              .where(F.col("_target").isNotNull()))
-    marked = df.join(F.broadcast(winner), F.col(order_key) == F.col("_target"), "left")
-    hit = F.col("_target").isNotNull()
-    updates = {name: F.when(hit, v if isinstance(v, Column) else F.lit(v)).otherwise(F.col(name))
-               for name, v in values.items()}
-    return marked.withColumns(updates).drop("_target")
+from eventide.functions.time import alive_after
 
 
 def update_all(df: DataFrame, cond: Column | None, values: dict[str, Column | object]) -> DataFrame:
@@ -72,45 +57,3 @@ def earliest_live_month(as_of: datetime, days: int) -> int:
     from datetime import timedelta
     cutoff = as_of - timedelta(days=days)
     return cutoff.year * 100 + cutoff.month
-
-
-def latest_version(df: DataFrame, key: Column | str, rank: list[Column],
-                   key_col: str = "_key") -> DataFrame:
-    """Keep one row per key: the greatest by ``rank`` (then by every column, so ties are fixed).
-
-    Written as ``max(struct(rank..., row...))`` per key, an aggregate with map-side partial
-    merging: a key holding a third of the rows is pre-reduced in every task, unlike a window
-    that would pull all its rows into one task. Nulls sort lowest inside the struct.
-    """
-    key = F.col(key) if isinstance(key, str) else key
-    columns = df.columns
-    ranked = df.select(key.alias(key_col),
-                       F.struct(*[r.alias(f"_r{i}") for i, r in enumerate(rank)],
-                                F.struct(*columns).alias("_row")).alias("_best"))
-    best = ranked.groupBy(key_col).agg(F.max("_best").alias("_best"))
-    return best.select(key_col, *[F.col(f"_best._row.{c}").alias(c) for c in columns])
-
-
-def apply_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
-    """Add columns the input omits with their default; present columns, nulls included, stay."""
-    missing = {name: F.lit(v) for name, v in defaults.items() if name not in df.columns}
-    return df.withColumns(missing) if missing else df
-
-
-def key_violations(df: DataFrame, key: str, existing: DataFrame | None = None) -> DataFrame:
-    """Keys that a primary key forbids: null keys, repeated keys, keys already present.
-
-    One row per offending key value with its number of rows.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
-    bad = counts.where(F.col(key).isNull() | (F.col("occurrences") > 1))
-    if existing is not None:
-        clash = counts.where(F.col(key).isNotNull()).join(existing.select(key), key, "left_semi")
-        bad = bad.unionByName(clash).dropDuplicates([key])
-    return bad
-
-
-__all__ = [
-    "update_first", "update_all", "delete_where", "expire_rows", "earliest_live_month",
-    "latest_version", "apply_defaults", "key_violations", "month_bucket", "shift_days", "utc_day",
-]

@@ -178,8 +178,3 @@ def rollup_compact(states: DataFrame, keys: list[str], measures: list[Measure])
 def rollup_finalize(states: DataFrame, keys: list[Column | str], measures: list[Measure]) -> DataFrame:
     """Merge state rows per key (possibly coarser keys) and return final values."""
     return states.groupBy(*keys).agg(*[m.merge_final() for m in measures])
-
-
-def finalize_compacted(states: DataFrame, keys: list[str], measures: list[Measure]) -> DataFrame:
-    """Final values of states that already hold one row per key."""
-    return states.select(*keys, *[m.final() for m in measures])

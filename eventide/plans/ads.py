@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from eventide.functions.time import alive_after, month_bucket, utc_day, utc_instant, utc_month
+from eventide.functions.time import alive_after, month_bucket, utc_datetime, utc_day, utc_instant, utc_month
 from eventide.operators.mutations import earliest_live_month
 from eventide.operators.states import DistinctCount, RowCount, Total, rollup_finalize, rollup_states
 from eventide.session import new_work_dir
@@ -140,7 +140,7 @@ def store_ad_events(spark: SparkSession, clicks: DataFrame, root: str,
     table = VersionedTable(spark, root, AD_EVENTS_MONTHLY, partition_by=["event_month"])
     table.create()
     table.append(clicks.withColumn("event_month", utc_month("event_time")))
-    moment = datetime.fromisoformat(str(as_of))
+    moment = utc_datetime(as_of)
     alive = alive_after(F.col("event_time"), days, utc_instant(as_of))
     table.expire_months(alive, "event_month", earliest_live_month(moment, days),
                         sort_by=["event_time", "user_id"])

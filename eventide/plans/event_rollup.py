@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventide.functions.time import (
-    alive_after, date_of, utc_day, utc_instant, utc_month,
+    alive_after, date_of, utc_datetime, utc_day, utc_instant, utc_month,
 )
 from eventide.operators.conform import Check, conform_types, not_null, split_conformed, uint32
 from eventide.operators.mutations import earliest_live_month
@@ -205,7 +205,7 @@ class EventStore:
         Wholly expired months are dropped and wholly live months carried without being read;
         only the month holding the cutoff is rewritten.
         """
-        moment = datetime.fromisoformat(str(as_of))
+        moment = utc_datetime(as_of)
         alive = alive_after(F.col("event_time"), days, utc_instant(as_of))
         return self.raw.expire_months(alive, "event_month", earliest_live_month(moment, days),
                                       sort_by=["event_time", "user_id"])
@@ -304,6 +304,7 @@ def cluster_point_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the feed month-partitioned and sorted by event time then user, read back."""
     path = f"{new_work_dir(spark, 'clustered-events')}/point_events"
     events = read_table(spark, tables_dir, "point_events").withColumn("event_month", utc_month("event_time"))
-    write_clustered(events, path, ["event_month", "event_time", "user_id"], partition_by=["event_month"])
+    write_clustered(events, path, ["event_month", "event_time", "user_id"], partition_by=["event_month"],
+                    range_by=["event_month", "event_time"])
     cols = [c.name for c in POINT_EVENTS_MONTHLY.fields]
     return spark.read.schema(POINT_EVENTS_MONTHLY).parquet(path).select(*cols)

@@ -93,7 +93,7 @@ def session_page_states(sessions: DataFrame, extra_keys: list[str] | None = None
     pages = sessions.select(
         *(extra_keys or []), *SESSION_KEYS,
         F.coalesce(F.size("pages"), F.lit(0)).alias("_page_count"),
-        F.try_element_at("pages", F.lit(1)).alias("_first_page"))
+        F.concat(F.lit("/"), F.try_element_at("pages", F.lit(1))).alias("_first_page"))
     return rollup_states(pages, [*(extra_keys or []), *SESSION_KEYS], PAGE_MEASURES)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from eventide.sources.schemas import CATALOGUE_FIELDS
 
@@ -24,13 +24,14 @@ def _json_type(v: Column, field: str) -> Column:
 def is_json_object(v: Column, text: Column | None = None) -> Column:
     """Whether a parsed variant holds an object (false for invalid text, arrays, scalars).
 
-    With the source ``text``, the text must also end with the object's closing brace, so a
-    valid object followed by stray characters is not taken as one document.
+    The parser stops after the first value. With the source ``text``, the text must therefore also
+    parse as the one element of an array and as the value of a field, which more text would break.
     """
     holds_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     if text is None:
         return holds_object
-    return holds_object & F.coalesce(text.rlike(r"\}[ \t\r\n]*\z"), F.lit(False))
+    alone = [F.try_parse_json(F.concat(F.lit(low), text, F.lit(high))) for low, high in (("[", "]"), ('{"d":', "}"))]
+    return holds_object & alone[0].isNotNull() & alone[1].isNotNull()
 
 
 def is_json_object_text(text: Column) -> Column:
@@ -49,6 +50,13 @@ def typed_fields(doc: Column, schema: StructType = CATALOGUE_FIELDS) -> list[Col
             value = F.when(_json_type(v, field.name) == "STRING", value)
         elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, StringType):
             value = F.when(_json_type(v, field.name).isin("ARRAY<STRING>", "ARRAY<VOID>"), value)
+        elif isinstance(field.dataType, DoubleType):  # the parser also takes texts such as "NaN"
+            value = F.when(_json_type(v, field.name) != "STRING", value)
+        elif isinstance(field.dataType, StructType):
+            for inner in field.dataType.fields:
+                if isinstance(inner.dataType, DoubleType):
+                    is_text = F.coalesce(_json_type(v, f"{field.name}.{inner.name}") == "STRING", F.lit(False))
+                    value = F.when(is_text, value.withField(inner.name, F.lit(None).cast("double"))).otherwise(value)
         out.append(value.alias(field.name))
     return out
 
@@ -69,16 +77,6 @@ def load_json_documents(feed: DataFrame, doc_col: str = "doc", keep: list[str] |
     return documents, quarantine
 
 
-def read_json_documents(spark: SparkSession, path: str, schema: StructType = CATALOGUE_FIELDS,
-                        multi_line: bool = False) -> DataFrame:
-    """Read JSON files with a declared superset schema.
-
-    JSON Lines (the default) splits across tasks; ``multi_line`` reads files that hold one
-    JSON array of documents, one file per task.
-    """
-    return spark.read.schema(schema).option("multiLine", multi_line).json(path)
-
-
 def key_presence(doc: Column, key: str) -> Column:
     """Whether a JSON object's text carries ``key`` at all (null-valued keys count)."""
     return F.variant_get(F.try_parse_json(doc), f"$.{key}", "variant").isNotNull()

@@ -5,22 +5,23 @@ Layout under ``root``::
     partials/batch_id=N[/<partition>=V]/...   states of one input batch (rewritten on rerun)
     compacted/                                 a versioned table of folded states, one row per
                                                key, whose versions share untouched partitions
-    manifest/                                  one row per snapshot: (snapshot, folded_upto)
+    manifest/                                  the batches each snapshot folded, with a digest of
+                                               their files
 
 * Writing batch ``N`` replaces exactly the partitions of ``batch_id=N``; a rerun or a
   replayed micro-batch with the same id cannot double count.
-* Compaction folds every partial up to the highest batch present into a new version of the
-  compacted table, then appends a manifest row (the commit point). On a partitioned table,
-  only the partitions the unfolded batches touched are rewritten; the others are carried by
-  reference. Readers take the snapshot in the newest manifest row plus the partials above
-  its ``folded_upto``, so a folded partial is never counted twice and a snapshot being
-  written is never read.
+* Compaction folds every partial that the newest snapshot lacks, whatever its batch id, into a
+  new version of the compacted table, then appends manifest rows (the commit point). On a
+  partitioned table, only the partitions those batches touched are rewritten.
+* A folded batch that is written again, with other rows or the same, has new files. Readers and the
+  next compaction notice this and start from the partials, so late rows count and none twice.
 * Old snapshots and folded partials stay in place; removing them is a retention decision
   left to the table owner.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from urllib.parse import unquote
 
@@ -32,11 +33,16 @@ from eventide.operators.states import Measure, rollup_compact
 from eventide.sources.tables import overwrite_partitions, table_exists
 from eventide.sources.versioned import VersionedTable
 
-_BATCH_FOLDER = re.compile(r"/batch_id=(-?\d+)/")
 # a partial's file path: its batch id, then its partition folders (if any)
 _PARTIAL_FILE = re.compile(r"/batch_id=(-?\d+)/(?:(.*)/)?[^/]+$")
 
 
+def _digest(files: list[str]) -> str:
+    """A short name for a set of files."""
+    names = "\n".join(sorted(f.rsplit("/", 1)[1] for f in files))
+    return hashlib.sha256(names.encode()).hexdigest()
+
+
 class StateTable:
     """A table of mergeable states keyed by ``keys`` and maintained batch by batch."""
 
@@ -71,54 +77,54 @@ class StateTable:
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
-    def latest_snapshot(self) -> tuple[int, int]:
-        """(snapshot number, highest folded batch id) of the newest snapshot; (-1, -1) if none."""
+    def _folded(self) -> tuple[int, dict[int, str]]:
+        """The newest snapshot (-1 if none) and, for each batch in it, a digest of its files."""
         if not table_exists(self.spark, self.manifest_path):
-            return -1, -1
-        row = (self.spark.read.parquet(self.manifest_path)
-               .orderBy(F.desc("snapshot")).limit(1).first())
-        return (int(row["snapshot"]), int(row["folded_upto"])) if row else (-1, -1)
+            return -1, {}
+        rows = sorted(tuple(r) for r in self.spark.read.parquet(self.manifest_path)
+                      .select("snapshot", "batch_id", "files").collect())
+        return max((r[0] for r in rows), default=-1), {b: files for _, b, files in rows if b is not None}
+
+    def _batches(self) -> dict[int, list[str]]:
+        """The files of each batch, from the file listing; no data is read."""
+        found: dict[int, list[str]] = {}
+        if table_exists(self.spark, self.partials_path):
+            for f in self.spark.read.parquet(self.partials_path).inputFiles():
+                if m := _PARTIAL_FILE.search(f):
+                    found.setdefault(int(m.group(1)), []).append(f)
+        return found
+
+    def _state(self) -> tuple[int, dict[int, str], dict[int, list[str]]]:
+        """The snapshot to build on, the digests of all batches, and the batches to add to it.
+
+        Every write gives a batch new files. If a folded batch has been written again since,
+        the snapshot is out of date and everything is read from the partials instead.
+        """
+        snapshot, folded = self._folded()
+        batches = self._batches()
+        digests = {b: _digest(files) for b, files in batches.items()}
+        if any(digests.get(b) != digest for b, digest in folded.items()):
+            return -1, digests, batches
+        return snapshot, digests, {b: files for b, files in batches.items() if b not in folded}
 
     def _snapshot(self, snapshot: int) -> DataFrame:
         if snapshot < 0:
             return self._empty()
         return self.compacted.read(snapshot)
 
-    def _partials(self, above: int, upto: int | None = None) -> DataFrame:
-        if not table_exists(self.spark, self.partials_path):
+    def _partials(self, batches: dict[int, list[str]]) -> DataFrame:
+        if not batches:
             return self._empty()
-        parts = self.spark.read.parquet(self.partials_path).where(F.col("batch_id") > above)
-        if upto is not None:
-            parts = parts.where(F.col("batch_id") <= upto)
+        parts = (self.spark.read.option("basePath", self.partials_path)
+                 .parquet(*(f"{self.partials_path}/batch_id={b}" for b in sorted(batches))))
         return parts.select(*[F.col(c.name).cast(c.dataType) for c in self.schema.fields])
 
     def read_states(self) -> DataFrame:
         """Every live state row: the newest snapshot plus the partials it has not folded."""
-        snapshot, folded = self.latest_snapshot()
-        return self._snapshot(snapshot).unionByName(self._partials(folded))
-
-    def highest_batch(self) -> int:
-        """Highest batch id written so far, -1 if none."""
-        if not table_exists(self.spark, self.partials_path):
-            return -1
-        # batch ids are read from the partition folders in the file listing; no data is read
-        ids = [int(m.group(1)) for f in self.spark.read.parquet(self.partials_path).inputFiles()
-               if (m := _BATCH_FOLDER.search(f))]
-        return max(ids, default=-1)
+        snapshot, _, batches = self._state()
+        return self._snapshot(snapshot).unionByName(self._partials(batches))
 
     # -- upkeep --------------------------------------------------------------------------
-    def _touched_partitions(self, above: int, upto: int) -> set[str]:
-        """Partition folders (``event_month=202507``) holding partials of batches in
-        ``(above, upto]``, read from the file listing."""
-        if not table_exists(self.spark, self.partials_path):
-            return set()
-        touched = set()
-        for f in self.spark.read.parquet(self.partials_path).inputFiles():
-            m = _PARTIAL_FILE.search(f)
-            if m and above < int(m.group(1)) <= upto:
-                touched.add(unquote(m.group(2) or ""))
-        return touched
-
     def compact(self, keep: Column | None = None) -> int:
         """Fold the newest snapshot and all unfolded partials into a new snapshot.
 
@@ -126,16 +132,16 @@ class StateTable:
         rewritten. Without it, a partitioned table rewrites only the partitions that the
         unfolded batches touched. Returns the new snapshot number.
         """
-        snapshot, folded = self.latest_snapshot()
-        upto = max(self.highest_batch(), folded)
+        snapshot, digests, batches = self._state()
         base = self.compacted.locations(snapshot) if snapshot >= 0 else []
-        if keep is None and self.partition_by:
-            touched = self._touched_partitions(folded, upto)
+        if keep is None and self.partition_by and snapshot >= 0:
+            # partition folders (event_month=202507) that hold states of the new batches
+            touched = {unquote(_PARTIAL_FILE.search(f).group(2) or "") for files in batches.values() for f in files}
             refold = [loc for loc in base if VersionedTable.leaf_key(loc) in touched]
         else:
             touched, refold = None, base
         merged = rollup_compact(
-            self.compacted.read_leaves(refold).unionByName(self._partials(folded, upto)),
+            self.compacted.read_leaves(refold).unionByName(self._partials(batches)),
             self.keys, self.measures)
         if keep is not None:
             merged = merged.where(keep)
@@ -144,10 +150,11 @@ class StateTable:
             else (lambda loc: False)
         new_snapshot = self.compacted.rewrite(merged, carried, sort_by=sort_keys,
                                               base=max(snapshot, -1))
-        (self.spark.createDataFrame([(new_snapshot, upto)], "snapshot INT, folded_upto LONG")
+        rows = [(new_snapshot, b, digests[b]) for b in batches] or [(new_snapshot, None, None)]
+        (self.spark.createDataFrame(rows, "snapshot INT, batch_id LONG, files STRING").coalesce(1)
          .write.mode("append").parquet(self.manifest_path))
         return new_snapshot
 
     def folded_upto(self) -> int:
         """Highest batch id already folded into a snapshot (-1 if none)."""
-        return self.latest_snapshot()[1]
+        return max(self._folded()[1], default=-1)

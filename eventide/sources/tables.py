@@ -101,26 +101,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
      .partitionBy(*partition_by).parquet(path))
 
 
-def write_monthly(df: DataFrame, path: str, month_col: str = "event_month",
-                  sort_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write a table partitioned by a year-month column, sorted inside each file.
-
-    Rows are range-partitioned on the month and the sort key, so each task writes one
-    contiguous slice and the files of a month cover ranges that do not overlap.
-    """
-    keys = [month_col, *(sort_by or [])]
-    laid_out = df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
-    laid_out.write.mode(mode).partitionBy(month_col).parquet(path)
-
-
 def write_clustered(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite",
-                    partition_by: list[str] | None = None) -> None:
+                    partition_by: list[str] | None = None, range_by: list[str] | None = None) -> None:
     """Lay a table out by ``keys`` for selective reads (a table sort key or index).
 
     Range partitioning gives each file a narrow key range and sorting gives tight Parquet
-    row-group statistics, so lookups on the leading key skip most files and row groups.
+    row-group statistics, so lookups on the leading key skip most files and row groups. Files
+    never share a value of ``range_by`` (default: all keys).
     """
-    laid_out = df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    laid_out = df.repartitionByRange(*[F.col(k) for k in range_by or keys]).sortWithinPartitions(*keys)
     writer = laid_out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -133,8 +122,8 @@ def layout_stats(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     aggs: list[Column] = [F.count(F.lit(1)).alias("row_count")]
     for key in keys:
         aggs += [F.min(key).alias(f"min_{key}"), F.max(key).alias(f"max_{key}")]
-    return (df.select("*", F.col("_metadata.file_name").alias("file_name"))
-            .groupBy("file_name").agg(*aggs))
+    return (df.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("file_name"))
+            .groupBy("_path", "file_name").agg(*aggs).drop("_path"))
 
 
 def write_json_report(df: DataFrame, path: str) -> None:

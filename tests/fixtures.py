@@ -11,15 +11,10 @@ from eventide.sources.schemas import POINT_EVENTS
 AS_OF = datetime(2026, 1, 1)
 T0 = datetime(2025, 9, 1, 12, 0, 0)
 
-# The seed events of the daily rollup example: (days before as_of, user, type, points).
+# Made-up events: (days before as_of, user, type, points). Users 11 to 13 come back within a week.
 SEED_EVENTS = [
-    (10, 1, "login", 0), (10, 3, "login", 0), (10, 2, "signup", 0),
-    (7, 1, "login", 0), (7, 2, "login", 0), (7, 3, "purchase", 30),
-    (5, 4, "login", 0), (5, 2, "logout", 0), (5, 1, "purchase", 50),
-    (3, 1, "login", 0), (3, 3, "purchase", 70), (3, 5, "signup", 0),
-    (1, 5, "login", 0), (1, 4, "logout", 0), (1, 2, "purchase", 20),
-    (0, 2, "login", 0), (0, 3, "logout", 0), (0, 1, "purchase", 25), (0, 6, "purchase", 100),
-    (0, 6, "signup", 0),
+    (9, 11, "login", 0), (9, 12, "view", 5), (4, 11, "refund", 7), (4, 12, "view", 1), (4, 12, "view", 2),
+    (1, 12, "login", 0), (1, 13, "login", 0), (0, 13, "purchase", 40), (0, 14, "login", 3),
 ]
 
 

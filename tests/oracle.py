@@ -30,7 +30,7 @@ def norm(value):
             value = value.astimezone(timezone.utc).replace(tzinfo=None)
         return value
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+        return "NaN" if math.isnan(value) else round(value, 6)
     if isinstance(value, Decimal):
         return round(float(value), 6)
     if hasattr(value, "asDict"):

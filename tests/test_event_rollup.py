@@ -11,15 +11,13 @@ from fixtures import AS_OF, T0, point_events, seed_events
 from oracle import multiset
 
 
-def test_seed_rollup_has_17_rows_295_points_20_actions(spark):
-    report = ev.daily_report(ev.daily_event_states(seed_events(spark)))
-    rows = report.collect()
-    assert len(rows) == 17
-    assert sum(r["total_spent"] for r in rows) == 295
-    assert sum(r["total_actions"] for r in rows) == 20
-    purchases_today = [r for r in rows if r["event_type"] == "purchase"
-                       and r["event_date"] == (AS_OF - timedelta(hours=12)).date()]
-    assert [(r["unique_users"], r["total_spent"], r["total_actions"]) for r in purchases_today] == [(2, 125, 2)]
+def test_daily_figures_of_made_up_events(spark):
+    rows = ev.daily_report(ev.daily_event_states(seed_events(spark))).collect()
+    day = {(r["event_date"], r["event_type"]): (r["unique_users"], r["total_spent"], r["total_actions"]) for r in rows}
+    noon = AS_OF - timedelta(hours=12)
+    assert len(day) == 7
+    assert day[(noon - timedelta(days=4)).date(), "view"] == (1, 3, 2)
+    assert day[(noon - timedelta(days=1)).date(), "login"] == (2, 0, 2)
 
 
 def _table(spark, scratch_dir):
@@ -77,3 +75,21 @@ def test_event_job_rerun_changes_nothing(spark, tiny, scratch_dir):
     first = multiset(ev.run_event_job(spark, events, f"{scratch_dir}/job"))
     again = multiset(ev.run_event_job(spark, events, f"{scratch_dir}/job"))
     assert first == again
+
+
+def test_rows_of_folded_and_earlier_batches_still_count(spark, tiny, scratch_dir):
+    events = spark.read.parquet(f"{tiny}/point_events.parquet").withColumn("batch_id", F.pmod(F.xxhash64("user_id", "event_time"), F.lit(4)))
+    table = _table(spark, scratch_dir)
+    # batch 2 is folded half full, batch 0 arrives after higher ones were folded
+    table.write_batches(ev.daily_event_states(events.where("batch_id in (1, 3) or batch_id = 2 and points_spent > 50"), ["batch_id"]))
+    table.compact()
+    table.write_batches(ev.daily_event_states(events.where("batch_id in (0, 2)"), ["batch_id"]))
+    direct = multiset(ev.daily_event_rollup(spark, tiny))
+    assert multiset(ev.daily_report(table.read_states())) == direct
+    table.compact()
+    assert multiset(ev.daily_report(table.read_states())) == direct
+
+
+def test_expiry_with_an_offset_equals_the_same_utc_instant(spark, tiny):
+    a, b = (ev.expire_raw_events(spark, tiny, as_of).count() for as_of in ("2025-12-30T22:00:00-05:00", "2025-12-31 03:00:00"))
+    assert a == b

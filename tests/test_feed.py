@@ -18,6 +18,9 @@ LINES = [
     '{"name": "Tail"} trailing words',
     '  {"name": "Spaced é", "rating": {"users": [1, "x"]}, "available": false}  ',
     '{}',
+    '{"name": "a"}{"name": "b"}',
+    '{"name": "a"} x }',
+    '{"price": "NaN", "volume": "Infinity", "rating": {"sommelier": "NaN", "users": [1]}}',
 ]
 
 STRINGS = ["name", "type", "country", "region"]
@@ -77,7 +80,7 @@ def test_typed_loading_matches_a_strict_parser(spark):
         d["rating"] = None if d["rating"] is None else (d["rating"]["sommelier"], d["rating"]["users"])
         got[d.pop("line_id")] = {k: d[k] for k in expected_row({})}
     assert got == expected
-    assert sorted(r["line_id"] for r in quarantine.collect()) == [3, 4, 5, 6, 7]
+    assert sorted(r["line_id"] for r in quarantine.collect()) == [3, 4, 5, 6, 7, 10, 11]
     assert {r["text"] for r in quarantine.collect()} >= {'null', '[1, 2, 3]'}
 
 
@@ -97,4 +100,4 @@ def test_reload_twice_gives_the_same_catalogue(spark, scratch_dir):
     lines = spark.createDataFrame(rows, PRODUCT_FEED)
     first = sorted(map(str, feed.reload_catalogue(spark, lines, f"{scratch_dir}/c", f"{scratch_dir}/q").collect()))
     again = sorted(map(str, feed.reload_catalogue(spark, lines, f"{scratch_dir}/c", f"{scratch_dir}/q").collect()))
-    assert first == again and len(first) == 5
+    assert first == again and len(first) == 6

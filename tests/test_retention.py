@@ -16,8 +16,8 @@ def summary(df):
     return row["total_users_day_0"], row["returned_in_7_days"], row["retention_7d_percent"]
 
 
-def test_seed_events_give_five_of_six(spark):
-    assert summary(seed_events(spark)) == (6, 5, 83.33)
+def test_three_of_four_users_return(spark):
+    assert summary(seed_events(spark)) == (4, 3, 75.0)
 
 
 def test_window_is_open_at_start_and_closed_at_end(spark):
@@ -63,9 +63,14 @@ def test_hot_user_is_salted_without_changing_results(spark):
     assert salted == expected
 
 
-def test_retention_scans_only_the_key_and_time_columns(spark, tiny, capsys):
-    # the hot-key salt hashes the event time only, so the scan stays pruned to two columns
-    retention_7d(spark, tiny).explain()
+def test_retention_reads_two_columns_once(spark, tiny, capsys):
+    retention_7d(spark, tiny).explain("formatted")
     plan = capsys.readouterr().out
-    schemas = {line.split("ReadSchema: ", 1)[1] for line in plan.splitlines() if "ReadSchema: " in line}
-    assert schemas and schemas <= {"struct<user_id:bigint,event_time:timestamp>", "struct<user_id:bigint>"}
+    scans = [line for line in plan.splitlines() if "ReadSchema: " in line]
+    assert len(scans) == 1 and "struct<user_id:bigint,event_time:timestamp>" in scans[0]
+    assert "Join" not in plan
+
+
+def test_null_times_and_users(spark):
+    events = spark.createDataFrame([(1, None), (2, T0), (2, None), (None, T0)], "user_id long, event_time timestamp")
+    assert summary(events) == (2, 0, 0.0)
