@@ -52,7 +52,7 @@ def read_records(data: bytes, length: int) -> np.ndarray:
 
 
 def token_sequences(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
-    """Sequences of ``length`` ids: doc_ids (documents with a part in it), n_tokens, ids (16-bit).
+    """Sequences of ``length`` ids: doc_ids (documents with a part in it), n_tokens, ids (16-bit, zstd).
 
     Each document ends with a 0. The last sequence of each partition is filled up with 0; n_tokens
     leaves that out. Null and empty texts are their final 0 alone.
@@ -70,7 +70,7 @@ def token_sequences(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
             last = np.searchsorted(ends, np.minimum(np.arange(1, count + 1) * length, ends[-1]), "left")
             return pa.RecordBatch.from_arrays([
                 pa.array([names[a:b + 1] for a, b in zip(first, last)], pa.list_(id_type)), pa.array(tokens, pa.int64()),
-                pa.array([row.tobytes() for row in stream.reshape(count, length)], pa.binary())],
+                pa.array([pa.compress(row.tobytes(), "zstd", asbytes=True) for row in stream.reshape(count, length)], pa.binary())],
                 ["doc_ids", "n_tokens", "ids"])
 
         id_type = pa.int64()
@@ -109,10 +109,18 @@ def write_training_order(docs: DataFrame, vocabulary: str, path: str, key: int =
     sizes = rows.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
     before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
     total = rows.count()
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [pa.decompress(x.as_buffer(), 2 * length, "zstd", asbytes=True) for x in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
+
     slot = F.pandas_udf(lambda number: pd.Series(permute(number.to_numpy(), total, key)), "long")
-    placed = (rows.withColumn("part", part).join(before, "part")
+    # one row a partition, so small enough to send to every task
+    placed = (rows.withColumn("part", part).join(F.broadcast(before), "part")
               .withColumn("slot", slot(F.col("before") + F.col("row").bitwiseAND((1 << 33) - 1)))
               .withColumn("shard", F.floor(F.col("slot") / shard_size).cast("int")))
-    (placed.repartitionById(max(1, -(-total // shard_size)), "shard").sortWithinPartitions("slot")
+    (placed.select("slot", "shard", "ids").repartitionById(max(1, -(-total // shard_size)), "shard")
+     .sortWithinPartitions("slot").select("ids").mapInArrow(expand, "ids binary")
      .select(F.col("ids").cast("string").alias("value")).write.text(path, lineSep="\n"))
     return placed.select("slot", "shard", (F.col("slot") % shard_size).alias("position"), "doc_ids", "n_tokens")
