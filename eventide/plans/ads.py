@@ -132,18 +132,17 @@ def ad_stats_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_ad_events(spark: SparkSession, clicks: DataFrame, root: str,
                     as_of: str | datetime = DEFAULT_AS_OF, days: int = AD_TTL_DAYS) -> DataFrame:
-    """Append clicks to the month-partitioned click table, then apply its expiry.
+    """Append live clicks to the month-partitioned click table, then apply its expiry.
 
-    The table is created if absent. Expiry writes a new version: expired months disappear
+    The table is created if absent. Clicks past their lifetime are not read from the input. Expiry writes a new version: expired months disappear
     unread, live months are carried unread, and the month holding the cutoff is rewritten.
     """
     table = VersionedTable(spark, root, AD_EVENTS_MONTHLY, partition_by=["event_month"])
     table.create()
-    table.append(clicks.withColumn("event_month", utc_month("event_time")))
-    moment = utc_datetime(as_of)
+    moment, order = utc_datetime(as_of), ["event_time", "user_id"]
     alive = alive_after(F.col("event_time"), days, utc_instant(as_of))
-    table.expire_months(alive, "event_month", earliest_live_month(moment, days),
-                        sort_by=["event_time", "user_id"])
+    table.append(clicks.where(alive).withColumn("event_month", utc_month("event_time")), sort_by=order)
+    table.expire_months(alive, "event_month", earliest_live_month(moment, days), sort_by=order)
     return table.read()
 
 

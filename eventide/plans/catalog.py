@@ -240,12 +240,13 @@ def add_stock_field(spark: SparkSession, tables_dir: str, stock: int = STOCK) ->
     return snapshot.select("product_id", "stock")
 
 
-def delete_unavailable(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delete_unavailable(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Delete unavailable products; the kept rows are written as a new snapshot.
 
-    The number of deleted rows is written beside it, under ``deleted_count``.
+    The snapshot is ``<root>/products`` and the number of deleted rows ``<root>/deleted_count``;
+    without a ``root`` they go to a new folder.
     """
-    root = new_work_dir(spark, "delete-unavailable")
+    root = root or new_work_dir(spark, "delete-unavailable")
     kept, deleted = delete_unavailable_of(_products(spark, tables_dir))
     deleted.write.mode("errorifexists").parquet(f"{root}/deleted_count")
     return write_catalogue(kept, f"{root}/products").select("product_id", "name", "available")

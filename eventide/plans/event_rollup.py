@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -176,24 +175,15 @@ class EventStore:
 
         Rejected rows go to the quarantine with their reason; valid rows go to the
         month-partitioned raw table. Each batch replaces only its own partitions, so
-        rerunning a batch changes nothing. The checked rows are persisted while the tables
-        are written, so the input is scanned once.
+        rerunning a batch changes nothing. Each table scans the input for itself: the checks are
+        cheap, and keeping a whole feed on the executors' disks isn't.
         """
-        conformed = conform_point_events(batches).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._store_conformed(conformed)
-        finally:
-            conformed.unpersist()
+        self._store_conformed(conform_point_events(batches))
 
     def ingest(self, batches: DataFrame) -> None:
-        """``store_raw``, and fold the valid rows into per-batch partial states, from the
-        same single scan of the input."""
-        conformed = conform_point_events(batches).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            valid = self._store_conformed(conformed)
-            self.states.write_batches(daily_event_states(valid, ["batch_id"]))
-        finally:
-            conformed.unpersist()
+        """``store_raw``, and fold the valid rows into per-batch partial states."""
+        valid = self._store_conformed(conform_point_events(batches))
+        self.states.write_batches(daily_event_states(valid, ["batch_id"]))
 
     def compact_states(self, as_of: str | datetime, days: int = STATE_TTL_DAYS) -> int:
         """Fold all partial states into one row per key, dropping days past their lifetime."""
@@ -280,12 +270,15 @@ def event_unique_users_range(spark: SparkSession, tables_dir: str,
 
 def expire_raw_events(spark: SparkSession, tables_dir: str,
                       as_of: str | datetime = DEFAULT_AS_OF, days: int = RAW_TTL_DAYS) -> DataFrame:
-    """The raw table after its 30-day expiry at ``as_of``, rewritten as a new snapshot."""
+    """The raw table as of ``as_of``: a snapshot of the rows within their 30-day lifetime.
+
+    The bound on ``event_time`` reaches the scan, so expired rows are neither read nor written.
+    """
     store = EventStore(spark, new_work_dir(spark, "expire-raw"))
     events = read_table(spark, tables_dir, "point_events")
-    store.raw.write(events.withColumn("event_month", utc_month("event_time"))
-                    .withColumn("batch_id", F.lit(0).cast("long")))
-    store.expire_raw(as_of, days)
+    alive = alive_after(F.col("event_time"), days, utc_instant(as_of))
+    store.raw.write(events.where(alive).withColumn("event_month", utc_month("event_time"))
+                    .withColumn("batch_id", F.lit(0).cast("long")), sort_by=["event_time", "user_id"])
     return store.raw.read().select(*[c.name for c in POINT_EVENTS.fields])
 
 

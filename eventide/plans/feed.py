@@ -73,10 +73,11 @@ def number_documents(feed: DataFrame, start: int = 1) -> DataFrame:
 
 # -- queries over the raw tables -------------------------------------------------------------
 
-def load_product_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed catalogue documents of the feed; unparseable lines are quarantined."""
+def load_product_feed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Typed catalogue documents of the feed; unparseable lines go to ``<root>/quarantine``, or to
+    a new folder without a ``root``."""
     documents, quarantine = load_feed(read_table(spark, tables_dir, "product_feed"))
-    quarantine.write.mode("errorifexists").parquet(f"{new_work_dir(spark, 'feed')}/quarantine")
+    quarantine.write.mode("errorifexists").parquet(f"{root or new_work_dir(spark, 'feed')}/quarantine")
     return documents
 
 

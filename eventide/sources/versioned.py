@@ -161,7 +161,7 @@ class VersionedTable:
         carried = [loc for loc in self.locations(base) if keep(loc)]
         return self._commit(version, carried + self._write_own(df, version, sort_by))
 
-    def append(self, df: DataFrame, replace_partitions: bool = False) -> int:
+    def append(self, df: DataFrame, replace_partitions: bool = False, sort_by: list[str] | None = None) -> int:
         """Add rows as a new version that carries the previous one.
 
         With ``replace_partitions`` the leaves ``df`` writes replace the previous version's
@@ -171,7 +171,7 @@ class VersionedTable:
         self.create()
         previous = self.current_version()
         version = previous + 1
-        written = self._write_own(df, version)
+        written = self._write_own(df, version, sort_by)
         replaced = {self.leaf_key(loc) for loc in written} if replace_partitions else set()
         carried = [loc for loc in self.locations(previous) if self.leaf_key(loc) not in replaced]
         return self._commit(version, carried + written)

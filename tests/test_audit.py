@@ -79,6 +79,18 @@ def test_replay_equals_a_sequential_loop(spark, small):
     assert got == sequential_replay([tuple(r) for r in accts.collect()], changes)
 
 
+def test_replay_leaves_out_updates_of_unknown_accounts(spark):
+    accts = spark.createDataFrame([account(1), account(2)], USER_ACCOUNTS)
+    changes = feed(spark, [
+        (1, account(9), account(9, name="Nobody")),     # no such account yet
+        (2, account(1), account(9)),                    # account 1 becomes 9
+        (3, account(9), account(9, role="admin")),
+        (4, account(8), account(8, role="admin")),      # never an account
+    ])
+    got = sorted(tuple(r) for r in replay_changes(accts, changes).collect())
+    assert got == [account(2), account(9, role="admin")]
+
+
 def test_snapshot_diff_matches_a_pairwise_comparison(spark, small):
     before = {r["id"]: r for r in spark.read.parquet(f"{small}/user_accounts.parquet").collect()}
     after = {r["id"]: r for r in accounts.audit_replay_state(spark, small).collect()}
