@@ -23,6 +23,8 @@ from eventide.llm.tokens import encoder, read_ranks
 from eventide.session import new_work_dir
 
 ROUNDS = 6
+#: Sequences are stored and moved compressed; this level takes little time beside tokenising.
+LEVEL = 9
 
 
 def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -52,7 +54,7 @@ def read_records(data: bytes, length: int) -> np.ndarray:
 
 
 def token_sequences(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
-    """Sequences of ``length`` ids: doc_ids (documents with a part in it), n_tokens, ids (16-bit, zstd).
+    """Sequences of ``length`` ids: doc_ids (documents with a part in it), n_tokens, ids (16-bit).
 
     Each document ends with a 0. The last sequence of each partition is filled up with 0; n_tokens
     leaves that out. Null and empty texts are their final 0 alone.
@@ -70,7 +72,7 @@ def token_sequences(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
             last = np.searchsorted(ends, np.minimum(np.arange(1, count + 1) * length, ends[-1]), "left")
             return pa.RecordBatch.from_arrays([
                 pa.array([names[a:b + 1] for a, b in zip(first, last)], pa.list_(id_type)), pa.array(tokens, pa.int64()),
-                pa.array([pa.compress(row.tobytes(), "zstd", asbytes=True) for row in stream.reshape(count, length)], pa.binary())],
+                pa.array([row.tobytes() for row in stream.reshape(count, length)], pa.binary())],
                 ["doc_ids", "n_tokens", "ids"])
 
         id_type = pa.int64()
@@ -93,6 +95,11 @@ def token_sequences(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(join, f"doc_ids array<{kind}>, n_tokens long, ids binary")
 
 
+def _compress(ids: pd.Series) -> pd.Series:
+    codec = pa.Codec("zstd", compression_level=LEVEL)
+    return ids.map(lambda x: codec.compress(x, asbytes=True))
+
+
 def write_training_order(docs: DataFrame, vocabulary: str, path: str, key: int = 0, length: int = 2048,
                          shard_size: int = 4096) -> DataFrame:
     """Write the shards below ``path`` and return slot, shard, position (in it), doc_ids and n_tokens.
@@ -102,7 +109,8 @@ def write_training_order(docs: DataFrame, vocabulary: str, path: str, key: int =
     gives no record.
     """
     spark, store = docs.sparkSession, new_work_dir(docs.sparkSession, "training-order")
-    token_sequences(docs, vocabulary, length).withColumn("row", F.monotonically_increasing_id()).write.parquet(store)
+    (token_sequences(docs, vocabulary, length).withColumn("row", F.monotonically_increasing_id())
+     .write.option("parquet.compression.codec.zstd.level", LEVEL).parquet(store, compression="zstd"))
     rows = spark.read.parquet(store)
     # a row id holds its partition above bit 33 and the place in it below
     part = F.shiftright("row", 33)
@@ -120,7 +128,7 @@ def write_training_order(docs: DataFrame, vocabulary: str, path: str, key: int =
     placed = (rows.withColumn("part", part).join(F.broadcast(before), "part")
               .withColumn("slot", slot(F.col("before") + F.col("row").bitwiseAND((1 << 33) - 1)))
               .withColumn("shard", F.floor(F.col("slot") / shard_size).cast("int")))
-    (placed.select("slot", "shard", "ids").repartitionById(max(1, -(-total // shard_size)), "shard")
+    (placed.select("slot", "shard", F.pandas_udf(_compress, "binary")("ids").alias("ids")).repartitionById(max(1, -(-total // shard_size)), "shard")
      .sortWithinPartitions("slot").select("ids").mapInArrow(expand, "ids binary")
      .select(F.col("ids").cast("string").alias("value")).write.text(path, lineSep="\n"))
     return placed.select("slot", "shard", (F.col("slot") % shard_size).alias("position"), "doc_ids", "n_tokens")
