@@ -1,39 +1,16 @@
-"""Token ids of whole texts with a public byte-level BPE vocabulary.
-
-Words between single spaces or line ends are tokenised independently of each other by this
-vocabulary, so each word's ids are remembered. Texts with other white space, or with a special
-token, are encoded in one piece.
-"""
+"""Token ids of whole texts with a public byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
 import base64
 from functools import lru_cache
 
-import numpy as np
 import tiktoken
 
-_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How the vocabulary splits a text before merging: contractions, then letters, digits or other signs
+#: with at most one space before them, then white space. Possessive repeats save backtracking.
+_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 _SPECIAL = "<|endoftext|>"
-_REMEMBERED = 400_000
-
-
-class _Words(dict):
-    """Words to their ids as little-endian unsigned 32-bit numbers."""
-
-    def __init__(self, encoding: tiktoken.Encoding, before: str):
-        super().__init__()
-        self.encoding, self.before = encoding, before
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace() or _SPECIAL in word:
-            raise ValueError(word)
-        ids = np.array(self.encoding.encode_ordinary(self.before + word), "<u4").tobytes()
-        if len(word) < 50:
-            if len(self) >= _REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
 
 
 class Encoder:
@@ -41,21 +18,10 @@ class Encoder:
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=table,
                                           special_tokens={_SPECIAL: len(table)})
-        self.bare, self.spaced = _Words(self.encoding, ""), _Words(self.encoding, " ")
-        self.newline = np.array(self.encoding.encode_ordinary("\n"), "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers; null and empty texts have none."""
-        if not text:
-            return b""
-        try:
-            lines = []
-            for line in text.split("\n"):
-                first, *rest = line.split(" ")
-                lines.append(self.bare[first] + b"".join(map(self.spaced.__getitem__, rest)))
-            return self.newline.join(lines)
-        except ValueError:
-            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() if text else b""
 
 
 @lru_cache(maxsize=1)
