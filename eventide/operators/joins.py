@@ -63,6 +63,13 @@ def exclude_known(df: DataFrame, ledger: DataFrame, key: str) -> DataFrame:
     return df.join(ledger.select(key).where(F.col(key).isNotNull()), key, "left_anti")
 
 
+def unambiguous(dictionary: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """The entries of a dictionary whose (non-null) key is listed exactly once."""
+    return (dictionary.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.count(F.lit(1)).alias("_n"), *[F.first(a).alias(a) for a in attrs])
+            .where(F.col("_n") == 1).drop("_n"))
+
+
 def dictionary_lookup(df: DataFrame, dictionary: DataFrame, key: str, attrs: list[str],
                       defaults: dict[str, object], resolved_col: str | None = "resolved") -> DataFrame:
     """Attach dictionary attributes by key, with defaults for unknown keys.
@@ -70,12 +77,7 @@ def dictionary_lookup(df: DataFrame, dictionary: DataFrame, key: str, attrs: lis
     A key listed more than once is ambiguous and treated as missing. Adaptive
     execution broadcasts the deduplicated dictionary if its bytes allow it.
     """
-    unique = (dictionary.where(F.col(key).isNotNull())
-              .groupBy(key)
-              .agg(F.count(F.lit(1)).alias("_n"), *[F.first(a).alias(a) for a in attrs])
-              .where(F.col("_n") == 1)
-              .drop("_n")
-              .withColumn("_hit", F.lit(True)))
+    unique = unambiguous(dictionary, key, attrs).withColumn("_hit", F.lit(True))
     joined = df.join(unique, key, "left")
     out = joined.withColumns({a: F.coalesce(F.col(a), F.lit(defaults[a])) for a in attrs})
     if resolved_col:

@@ -6,17 +6,21 @@ images. Redelivered copies of a change (same ``change_id``) are audited once.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.audit import (
     ROW_FIELDS, TRACKED_FIELDS, audit_changes, changed_rows, diff_snapshots, fields_changed,
-    replay_changes,
+    moved_keys, replay_changes,
 )
+from eventide.functions.time import naive_instant
 from eventide.operators.ids import assign_ids
 from eventide.session import new_work_dir
 from eventide.sources.schemas import USER_ACCOUNTS, USERS_AUDIT
 from eventide.sources.tables import append_rows, read_table, table_exists
+from eventide.sources.versioned import VersionedTable
 
 AUDIT_COLUMNS = ["id", "user_id", "changed_at", "changed_by", "field_changed", "old_value", "new_value"]
 
@@ -98,8 +102,51 @@ def replayed_accounts(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     return replay_changes(accounts, distinct_changes(changes))
 
 
+def accounts_as_held(accounts: DataFrame, changes: DataFrame, instant: str | datetime) -> DataFrame:
+    """Each account's row after its last change committed at or before ``instant``, under the id it
+    has after all changes."""
+    changes = distinct_changes(changes)
+    early = F.col("committed_at") <= naive_instant(instant)
+    held = replay_changes(accounts, changes.where(early))
+    later = moved_keys(changes.where(~early))
+    return held.join(later, F.col("id") == F.col("old_key"), "left").select(
+        F.coalesce("new_key", "id").alias("id"), *held.columns[1:])
+
+
+def restore_fields(spark: SparkSession, current: DataFrame, held: DataFrame, root: str,
+                   run_time: str | datetime | None = None, actor: str | None = None) -> DataFrame:
+    """Give accounts back the name, email and role they have in ``held``, and audit each change.
+
+    The restored table is the next version of ``<root>/user_accounts``; the audit rows are appended
+    to ``<root>/users_audit``, numbered on from its highest id, and returned. They carry ``run_time``
+    (UTC, default: now) and ``actor`` (default: the session's user).
+    """
+    old = held.select("id", F.struct(*TRACKED_FIELDS).alias("old"))
+    images = current.select("id", F.struct(*ROW_FIELDS).alias("before_image")).join(old, "id").select(
+        F.lit(None).cast("long").alias("change_id"), "before_image",
+        F.struct(*[F.col(f"old.{c}" if c in TRACKED_FIELDS else f"before_image.{c}").alias(c) for c in ROW_FIELDS]).alias("after_image"))
+    VersionedTable(spark, f"{root}/user_accounts", USER_ACCOUNTS).write(images.select("after_image.*"))
+    path, start = f"{root}/users_audit", 1
+    if table_exists(spark, path):
+        start += spark.read.schema(USERS_AUDIT).parquet(path).agg(F.max("id")).first()[0] or 0
+    rows = audit_changes(images, actor=F.lit(actor) if actor else F.current_user(),
+                         changed_at=naive_instant(run_time or datetime.now(timezone.utc)))
+    numbered = assign_ids(rows, ["user_id", "field_pos"], "id", start).select(*USERS_AUDIT.names)
+    append_rows(numbered, path)
+    return spark.read.schema(USERS_AUDIT).parquet(path).where(F.col("id") >= start)
+
+
 # -- queries over the raw tables -------------------------------------------------------------
 
+def restore_accounts(spark: SparkSession, tables_dir: str, instant: str | datetime = "2025-12-15 00:00:00",
+                     run_time: str | datetime | None = "2026-01-01 00:00:00", actor: str | None = "ops_dba",
+                     root: str | None = None) -> DataFrame:
+    """Undo what changed in accounts after ``instant``; return one audit row per restored field."""
+    accounts, changes = (read_table(spark, tables_dir, name) for name in ("user_accounts", "user_updates"))
+    return restore_fields(spark, replayed_accounts(accounts, changes), accounts_as_held(accounts, changes, instant),
+                          root or new_work_dir(spark, "restore"), run_time, actor).select(*AUDIT_COLUMNS)
+
+
 def audit_user_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit the whole change feed into a fresh audit table and return the table."""
     path = f"{new_work_dir(spark, 'audit')}/users_audit"

@@ -14,9 +14,9 @@ from eventide.operators.aggregates import distinct_values, group_average
 from eventide.operators.filters import (
     compare, exists, logical, membership, project_exclude, project_include, regex_match,
 )
-from eventide.operators.joins import dictionary_lookup
+from eventide.operators.joins import dictionary_lookup, unambiguous
 from eventide.operators.mutations import delete_where, update_all
-from eventide.session import new_work_dir
+from eventide.session import new_work_dir, shared_dir
 from eventide.sources.tables import read_table, write_clustered
 
 NEW_PRICE = 2.99
@@ -98,6 +98,17 @@ FROM (SELECT p.*, coalesce(c.category_name, '') AS category_name, c.category_id
       FROM products p LEFT JOIN {_UNIQUE_CATEGORIES_SQL} c ON p.category_id = c.category_id
      ) GROUP BY 1
 """
+CATEGORY_BRANCH_TOTALS_SQL = f"""
+WITH RECURSIVE c AS (SELECT * FROM {_UNIQUE_CATEGORIES_SQL}),
+branch(top, category_id) AS (
+  SELECT category_id, category_id FROM c
+  UNION SELECT b.top, c.category_id FROM branch b JOIN c ON c.parent_id = b.category_id AND c.parent_id <> 0)
+SELECT b.top AS category_id, any_value(c.category_name) AS category_name,
+       (count(DISTINCT b.category_id) - 1)::BIGINT AS subcategories,
+       count(p.product_id) FILTER (WHERE p.category_id = b.top)::BIGINT AS own_products,
+       count(p.product_id)::BIGINT AS branch_products, avg(p.price) AS branch_avg_price
+FROM branch b JOIN c ON c.category_id = b.top LEFT JOIN products p ON p.category_id = b.category_id GROUP BY b.top
+"""
 CATALOG_WALKTHROUGH_SQL = f"""
 SELECT product_id, name, type,
        CASE WHEN product_id = (SELECT min(product_id) FROM products WHERE name = {_DEFAULT_NAME_SQL})
@@ -186,6 +197,39 @@ def categorise(products: DataFrame, categories: DataFrame) -> DataFrame:
                              CATEGORY_DEFAULTS, "resolved")
 
 
+def category_branches(categories: DataFrame) -> DataFrame:
+    """Pairs of a category and each member of its branch, itself included: branch, category_id.
+
+    Each round joins the pairs with themselves, which doubles the depth they cover, so a tree of any
+    depth (and a circle of parents) takes a logarithmic number of rounds.
+    """
+    known = categories.select(F.col("category_id").alias("branch"))
+    pairs = known.select("branch", F.col("branch").alias("category_id")).union(
+        categories.where("parent_id != 0").select(F.col("parent_id").alias("branch"), "category_id").join(known, "branch"))
+    pairs, before = pairs.distinct().checkpoint(), -1
+    while (size := pairs.count()) != before:
+        below = pairs.select(F.col("branch").alias("category_id"), F.col("category_id").alias("member"))
+        pairs, before = (pairs.join(below, "category_id").select("branch", F.col("member").alias("category_id"))
+                         .distinct().checkpoint()), size
+    return pairs
+
+
+def branch_totals(products: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Per category: its subcategories at any depth, its own products, and the number and average
+    price of the products in its branch. Products are first reduced to one row per category."""
+    shared_dir(products.sparkSession)  # checkpoint() needs the shared folder configured
+    categories = unambiguous(dictionary, "category_id", ["category_name", "parent_id"]).checkpoint()
+    own = products.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("total"), F.count("price").alias("priced"))
+    totals = category_branches(categories).join(own, "category_id", "left").groupBy("branch").agg(
+        (F.count(F.lit(1)) - 1).alias("subcategories"),
+        F.coalesce(F.sum(F.when(F.col("branch") == F.col("category_id"), F.col("n"))), F.lit(0)).alias("own_products"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("branch_products"),
+        F.try_divide(F.sum("total"), F.sum("priced")).alias("branch_avg_price"))
+    return categories.join(totals.withColumnRenamed("branch", "category_id"), "category_id").select(
+        "category_id", "category_name", "subcategories", "own_products", "branch_products", "branch_avg_price")
+
+
 # -- queries over the raw tables -------------------------------------------------------------
 
 def _products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,6 +351,11 @@ def category_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where((F.col("occurrences") > 1) | F.col("category_id").isNull()))
 
 
+def category_branch_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products and average price of every category with all its subcategories."""
+    return branch_totals(_products(spark, tables_dir), read_table(spark, tables_dir, "goods_categories"))
+
+
 def catalog_price_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products and average price per resolved category; unresolved ones pooled under 0."""
     resolved = categorise(_products(spark, tables_dir), read_table(spark, tables_dir, "goods_categories"))

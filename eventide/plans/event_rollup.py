@@ -165,9 +165,9 @@ class EventStore:
 
     def _store_conformed(self, conformed: DataFrame) -> DataFrame:
         valid, rejected = split_conformed(conformed)
-        self.quarantine.append(rejected, replace_partitions=True)
-        self.raw.append(valid.withColumn("event_month", utc_month("event_time")),
-                        replace_partitions=True)
+        batches = [r[0] for r in conformed.select("batch_id").distinct().collect()]
+        self.quarantine.append(rejected, batches)
+        self.raw.append(valid.withColumn("event_month", utc_month("event_time")), batches)
         return valid
 
     def store_raw(self, batches: DataFrame) -> None:

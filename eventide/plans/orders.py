@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from eventide.operators.conform import (
     Check, conform_types, in_domain, not_null, split_conformed, uint64, uuid_text,
 )
+from eventide.functions.time import utc_day
 from eventide.operators.states import Latest
 from eventide.session import new_work_dir
 from eventide.sources.schemas import ORDER_VERSIONS
@@ -26,6 +27,9 @@ ORDER_COLUMNS = [f.name for f in ORDER_VERSIONS.fields]
 ORDER_STATUSES = ["created", "paid", "canceled"]
 QUARANTINE_SCHEMA = StructType([*ORDER_VERSIONS.fields, StructField("reject_reason", StringType(), True)])
 
+# One row per order: its current version and when it was first seen.
+CURRENT_ORDERS = StructType([*ORDER_VERSIONS.fields, StructField("first_order_date", TimestampType(), True)])
+
 _STATUS_CASE = "CASE status WHEN 'created' THEN 1 WHEN 'paid' THEN 2 WHEN 'canceled' THEN 3 ELSE 0 END"
 
 # Reference SQL (DuckDB) for the newest version of each order.
@@ -72,6 +76,20 @@ END AS reject_reason FROM order_versions)
 """
 
 
+# Reference SQL (DuckDB) for how the orders of each day stand, from valid versions only.
+ORDER_OUTCOME_JOB_SQL = f"""
+WITH valid AS (SELECT * FROM ({CONFORM_ORDER_VERSIONS_SQL}) WHERE reject_reason IS NULL),
+orders AS (SELECT order_id, min(order_date) AS first_at,
+                  arg_max({{'s': status, 'a': amount}}, (order_date, {_STATUS_CASE}, amount, user_id)) AS last
+           FROM valid GROUP BY order_id)
+SELECT (first_at AT TIME ZONE 'UTC')::DATE AS order_day, count(*)::BIGINT AS orders,
+       count(*) FILTER (WHERE last.s = 'created')::BIGINT AS created, count(*) FILTER (WHERE last.s = 'paid')::BIGINT AS paid,
+       count(*) FILTER (WHERE last.s = 'canceled')::BIGINT AS canceled,
+       coalesce(sum(last.a) FILTER (WHERE last.s = 'paid'), 0)::DECIMAL(20,2) AS paid_amount
+FROM orders GROUP BY 1
+"""
+
+
 def status_code(status: Column | str = "status") -> Column:
     """Code of an order state: created 1, paid 2, canceled 3, anything else (or null) 0."""
     s = F.col(status) if isinstance(status, str) else status
@@ -151,8 +169,55 @@ def order_status_summary_of(versions: DataFrame) -> DataFrame:
                  F.count("amount").alias("with_amount")))
 
 
+def merge_orders(stored: DataFrame, versions: DataFrame) -> DataFrame:
+    """Current orders (``CURRENT_ORDERS``) after merging valid versions into the stored ones.
+
+    Both sides reduce to a greatest version and a least date, so any order, split or repetition of
+    the batches gives the same table.
+    """
+    both = stored.unionByName(versions.withColumn("first_order_date", F.col("order_date")))
+    merged = both.groupBy(order_key().alias("order_key")).agg(
+        newest_version().state(), F.min("first_order_date").alias("first_order_date"))
+    return merged.select(F.col("order_key").alias("order_id"), *[F.col(f"latest.row.{c}").alias(c) for c in ORDER_COLUMNS[1:]],
+                         "first_order_date")
+
+
+def order_outcomes(current: DataFrame) -> DataFrame:
+    """Per UTC day of an order's first version: orders, how many have each status now, and the
+    amount of those that are paid."""
+    amount = F.sum(F.when(F.col("status") == "paid", F.col("amount")))
+    return current.groupBy(utc_day("first_order_date").alias("order_day")).agg(
+        F.count(F.lit(1)).alias("orders"), *[F.count_if(F.col("status") == s).alias(s) for s in ORDER_STATUSES],
+        F.coalesce(amount, F.lit(0)).cast("decimal(20,2)").alias("paid_amount"))
+
+
+def run_order_job(spark: SparkSession, batches: list[DataFrame], root: str) -> DataFrame:
+    """Merge batches of order versions into the order table below ``root``; report its outcomes.
+
+    Valid versions update ``<root>/orders``, which holds one row per order. Rejected ones join
+    ``<root>/quarantine`` with their reason, each distinct row once, so a rerun adds none.
+    """
+    table = VersionedTable(spark, f"{root}/orders", CURRENT_ORDERS)
+    quarantine = VersionedTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+    for batch in batches:
+        valid, rejected = split_conformed(conform_order_versions(batch))
+        quarantine.write(quarantine.read().union(rejected.select(*QUARANTINE_SCHEMA.names)).distinct())
+        table.write(merge_orders(table.read(), valid))
+    return order_outcomes(table.read())
+
+
 # -- queries over the raw tables -------------------------------------------------------------
 
+def order_outcome_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Run the order job on two batches, versions up to and after the middle of the feed's time."""
+    versions = read_table(spark, tables_dir, "order_versions")
+    seconds = F.unix_seconds("order_date")
+    middle = F.timestamp_seconds(F.lit(versions.agg(F.avg(seconds).cast("long")).first()[0] or 0))
+    early = F.col("order_date") <= middle
+    return run_order_job(spark, [versions.where(early), versions.where(F.coalesce(~early, F.lit(True)))],
+                         root or new_work_dir(spark, "order-outcomes"))
+
+
 def latest_order_versions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest version per order, written as a new snapshot of the order table and read back."""
     table = VersionedTable(spark, f"{new_work_dir(spark, 'latest-orders')}/orders", ORDER_VERSIONS)

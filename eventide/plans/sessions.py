@@ -43,6 +43,16 @@ SELECT user_id, count(*)::BIGINT AS sessions, coalesce(sum(len(pages)), 0)::BIGI
 FROM web_sessions GROUP BY user_id
 """
 
+# Reference SQL (DuckDB) for the moves between pages, with entries and exits.
+PAGE_TRANSITIONS_SQL = """
+WITH visits AS (SELECT DISTINCT ON (session_id) session_id, pages FROM web_sessions ORDER BY session_id),
+paths AS (SELECT session_id, list_transform(list_filter(pages, lambda p: p IS NOT NULL), lambda p: split_part(p, '?', 1)) AS p FROM visits),
+moves AS (SELECT session_id, p[i] AS from_page, p[i + 1] AS to_page
+          FROM (SELECT *, unnest(range(0, len(p) + 1)) AS i FROM paths WHERE len(p) > 0))
+SELECT from_page, to_page, count(*)::BIGINT AS moves, count(DISTINCT session_id)::BIGINT AS sessions
+FROM moves GROUP BY ALL
+"""
+
 # Reference SQL (DuckDB) for the UUID and unsigned checks of raw sessions.
 CONFORM_WEB_SESSIONS_SQL = """
 SELECT CASE WHEN reject_reason IS NULL THEN lower(session_id) ELSE session_id END AS session_id,
@@ -118,6 +128,29 @@ def session_page_stats_of(sessions: DataFrame) -> DataFrame:
             .select("user_id", "sessions", "pages_visited", "distinct_first_pages"))
 
 
+def page_transitions_of(sessions: DataFrame) -> DataFrame:
+    """Moves between pages within sessions: from_page, to_page, moves and sessions that make them.
+
+    A null from_page is an entry and a null to_page an exit. A page is an address up to its first
+    ``?``; null entries are skipped. Rows that share a session_id are copies and count once.
+    """
+    pages = F.transform(F.filter("pages", lambda p: p.isNotNull()), lambda p: F.substring_index(p, "?", 1))
+    outside = F.array(F.lit(None).cast("string"))
+    paths = (sessions.select("session_id", pages.alias("path")).dropDuplicates(["session_id"])
+             .where(F.size("path") > 0))
+    steps = F.arrays_zip(F.concat(outside, "path").alias("from_page"), F.concat("path", outside).alias("to_page"))
+    # the copies were dropped by session, so counting within a session needs no further shuffle
+    per_session = (paths.select("session_id", F.inline(steps)).groupBy("session_id", "from_page", "to_page")
+                   .agg(F.count(F.lit(1)).alias("times")))
+    return per_session.groupBy("from_page", "to_page").agg(
+        F.sum("times").alias("moves"), F.count(F.lit(1)).alias("sessions"))
+
+
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How visitors move from page to page within their sessions."""
+    return page_transitions_of(read_table(spark, tables_dir, "web_sessions"))
+
+
 def session_stats_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duration states written one batch per start month, compacted, then reported."""
     sessions = read_table(spark, tables_dir, "web_sessions")

@@ -133,6 +133,8 @@ class StateTable:
         unfolded batches touched. Returns the new snapshot number.
         """
         snapshot, digests, batches = self._state()
+        if keep is None and snapshot >= 0 and not batches:
+            return snapshot
         base = self.compacted.locations(snapshot) if snapshot >= 0 else []
         if keep is None and self.partition_by and snapshot >= 0:
             # partition folders (event_month=202507) that hold states of the new batches

@@ -84,17 +84,6 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def reload_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a table's contents with ``df`` so that a rerun yields the same table.
-
-    ``df`` must not be a lazy read of ``path`` itself.
-    """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions ``df`` has rows for; a rerun of the same rows is idempotent."""
     (rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

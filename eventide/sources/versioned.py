@@ -161,19 +161,19 @@ class VersionedTable:
         carried = [loc for loc in self.locations(base) if keep(loc)]
         return self._commit(version, carried + self._write_own(df, version, sort_by))
 
-    def append(self, df: DataFrame, replace_partitions: bool = False, sort_by: list[str] | None = None) -> int:
+    def append(self, df: DataFrame, batches: list[int] | None = None, sort_by: list[str] | None = None) -> int:
         """Add rows as a new version that carries the previous one.
 
-        With ``replace_partitions`` the leaves ``df`` writes replace the previous version's
-        leaves with the same partition values; when a batch id is a partition column, a
-        rerun of the same batch is idempotent.
+        ``batches`` are the ids that ``df`` holds all rows of. Everything stored under them in the
+        partition column ``batch_id`` is left out of the new version, also where ``df`` has no row
+        for a partition any more, so a rerun of a batch replaces it.
         """
         self.create()
         previous = self.current_version()
         version = previous + 1
         written = self._write_own(df, version, sort_by)
-        replaced = {self.leaf_key(loc) for loc in written} if replace_partitions else set()
-        carried = [loc for loc in self.locations(previous) if self.leaf_key(loc) not in replaced]
+        replaced = {str(b) for b in batches or []}
+        carried = [loc for loc in self.locations(previous) if self.leaf_value(loc, "batch_id") not in replaced]
         return self._commit(version, carried + written)
 
     def expire_months(self, alive: Column, month_col: str, earliest_live_month: int,

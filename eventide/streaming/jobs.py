@@ -51,10 +51,14 @@ def _start(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, in
 
 
 def start_state_stream(stream: DataFrame, table: StateTable, states_of: Callable[[DataFrame], DataFrame],
-                       checkpoint: str, available_now: bool = True, name: str = "states") -> StreamingQuery:
-    """Maintain ``table`` from a stream: each micro-batch's states are written under its id."""
+                       checkpoint: str, available_now: bool = True, name: str = "states",
+                       compact_every: int | None = None) -> StreamingQuery:
+    """Maintain ``table`` from a stream: each micro-batch's states are written under its id, and
+    folded into one row per key after every ``compact_every`` batches."""
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(states_of(batch), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact()
     return _start(stream, checkpoint, write, available_now, name)
 
 
@@ -121,23 +125,24 @@ def orders_state_of(versions: DataFrame) -> DataFrame:
 
 
 def start_latest_orders_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                               max_files_per_trigger: int | None = 1,
-                               available_now: bool = True) -> StreamingQuery:
+                               max_files_per_trigger: int | None = 1, available_now: bool = True,
+                               compact_every: int = 10) -> StreamingQuery:
     """Upsert streamed order versions into the newest-version table by order key.
 
     A version replaces the stored one only if it ranks higher, so a late, older version
-    never overwrites a newer one, and replaying a batch changes nothing.
+    never overwrites a newer one, and replaying a batch changes nothing. Rewriting the table for
+    every batch would cost its whole size each time, so batches are merged ``compact_every`` at once.
     """
     stream = read_landing(spark, landing, ORDER_VERSIONS, max_files_per_trigger)
     return start_state_stream(stream, order_state_table(spark, root), orders_state_of,
-                              checkpoint, available_now, "latest_orders")
+                              checkpoint, available_now, "latest_orders", compact_every)
 
 
 def latest_orders_report(spark: SparkSession, root: str) -> DataFrame:
-    """The target table: one row per order key with its newest version."""
+    """The target table, with the last batches merged into it: one row per order key."""
     table = order_state_table(spark, root)
-    merged = table.read_states().groupBy("order_key").agg(F.max("latest").alias("latest"))
-    return merged.select(F.col("order_key").alias("order_id"),
+    table.compact()
+    return table.read_states().select(F.col("order_key").alias("order_id"),
                          *[F.col(f"latest.row.{c}").alias(c) for c in orders.ORDER_COLUMNS[1:]])
 
 

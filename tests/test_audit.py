@@ -1,13 +1,14 @@
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from eventide.operators.audit import audit_changes, changed_rows, replay_changes
+from eventide.operators.audit import audit_changes, changed_rows, moved_keys, replay_changes
 from eventide.operators.ids import assign_ids
 from eventide.plans import accounts
 from eventide.sources.schemas import USER_ACCOUNTS, USER_UPDATES
+from eventide.sources.versioned import VersionedTable
 
 T = datetime(2025, 6, 1, 9, 30)
 
@@ -86,11 +87,66 @@ def test_replay_leaves_out_updates_of_unknown_accounts(spark):
         (2, account(1), account(9)),                    # account 1 becomes 9
         (3, account(9), account(9, role="admin")),
         (4, account(8), account(8, role="admin")),      # never an account
+        (5, account(8), account(7)),
+        (6, account(7), account(7, role="admin")),
     ])
     got = sorted(tuple(r) for r in replay_changes(accts, changes).collect())
     assert got == [account(2), account(9, role="admin")]
 
 
+def test_accounts_are_followed_through_reused_ids(spark):
+    accts = spark.createDataFrame([account(1), account(2, "Bo"), account(3, "Cy")], USER_ACCOUNTS)
+    moves = [(1, 10), (2, 1), (10, 11), (1, 2), (11, 12), (12, 13), (13, 1), (3, 30), (30, 3)]
+    names = {1: "Ann", 2: "Bo", 3: "Cy"}
+    changes = []
+    for n, (old, new) in enumerate(moves):
+        names[new] = names.pop(old)
+        changes.append((n, account(old, names[new]), account(new, names[new])))
+    assert {tuple(r) for r in moved_keys(feed(spark, changes)).collect()} == {(1, 1), (2, 2), (3, 3)}
+    got = {r["id"]: r["name"] for r in replay_changes(accts, feed(spark, changes)).collect()}
+    assert got == names == {1: "Ann", 2: "Bo", 3: "Cy"}
+
+
+def held_at(rows, changes, instant):
+    """The tracked fields each account had at ``instant``, by its last id, as a plain loop."""
+    held = {r[0]: r[1:4] for r in rows}
+    for _, at, before, after in sorted(changes):
+        if before[0] in held:
+            old = held.pop(before[0])
+            held[after[0]] = after[1:4] if at <= instant else old
+    return held
+
+
+def test_restore_gives_back_what_a_loop_finds_and_audits_it(spark, small, scratch_dir):
+    instant = datetime(2025, 12, 15)
+    updates = spark.read.schema(USER_UPDATES).parquet(f"{small}/user_updates.parquet")
+    accts = spark.read.schema(USER_ACCOUNTS).parquet(f"{small}/user_accounts.parquet")
+    changes = {(r["change_id"], r["committed_at"], tuple(r["before_image"]), tuple(r["after_image"]))
+               for r in updates.collect()}
+    held = held_at([tuple(r) for r in accts.collect()], changes, instant)
+    now = {r["id"]: tuple(r)[1:4] for r in accounts.audit_replay_state(spark, small).collect()}
+    expected = [(i, f, now[i][k], held[i][k]) for i in sorted(now) for k, f in enumerate(("name", "email", "role"))
+                if now[i][k] != held[i][k]]
+    got = accounts.restore_accounts(spark, small, root=scratch_dir).orderBy("id").collect()
+    assert [r["id"] for r in got] == list(range(1, len(expected) + 1))
+    assert [(r["user_id"], r["field_changed"], r["old_value"], r["new_value"]) for r in got] == expected
+    assert {(r["changed_at"], r["changed_by"]) for r in got} == {(datetime(2026, 1, 1), "ops_dba")}
+    # restoring the restored table changes nothing
+    restored = VersionedTable(spark, f"{scratch_dir}/user_accounts", USER_ACCOUNTS).read()
+    assert {r["id"]: tuple(r)[1:4] for r in restored.collect()} == held
+    again = accounts.restore_fields(spark, restored, accounts.accounts_as_held(accts, updates, instant), scratch_dir)
+    assert again.count() == 0
+
+
+def test_restore_stamps_the_present_run(spark, scratch_dir):
+    table = spark.createDataFrame([account(1)], USER_ACCOUNTS)
+    held = spark.createDataFrame([account(1, role=None)], USER_ACCOUNTS)
+    start = datetime.now(timezone.utc).replace(tzinfo=None)
+    row = accounts.restore_fields(spark, table, held, scratch_dir).first()
+    assert start <= row["changed_at"] <= datetime.now(timezone.utc).replace(tzinfo=None)
+    assert row["changed_by"] == spark.sql("SELECT current_user()").first()[0]
+
+
 def test_snapshot_diff_matches_a_pairwise_comparison(spark, small):
     before = {r["id"]: r for r in spark.read.parquet(f"{small}/user_accounts.parquet").collect()}
     after = {r["id"]: r for r in accounts.audit_replay_state(spark, small).collect()}

@@ -1,9 +1,12 @@
 from __future__ import annotations
 
 import json
+import os
 
 from eventide.plans import feed
-from eventide.sources.schemas import PRODUCT_FEED
+from eventide.sources.documents import load_json_arrays
+from eventide.sources.schemas import CATALOGUE_FIELDS, PRODUCT_FEED, PRODUCTS
+from oracle import multiset
 
 # Feed lines made up for the test, with odd shapes and broken documents.
 LINES = [
@@ -20,6 +23,7 @@ LINES = [
     '{}',
     '{"name": "a"}{"name": "b"}',
     '{"name": "a"} x }',
+    '{"name": "first", "price": 1, "name": "last"}',
     '{"price": "NaN", "volume": "Infinity", "rating": {"sommelier": "NaN", "users": [1]}}',
 ]
 
@@ -100,4 +104,51 @@ def test_reload_twice_gives_the_same_catalogue(spark, scratch_dir):
     lines = spark.createDataFrame(rows, PRODUCT_FEED)
     first = sorted(map(str, feed.reload_catalogue(spark, lines, f"{scratch_dir}/c", f"{scratch_dir}/q").collect()))
     again = sorted(map(str, feed.reload_catalogue(spark, lines, f"{scratch_dir}/c", f"{scratch_dir}/q").collect()))
-    assert first == again and len(first) == 6
+    assert first == again and len(first) == 7
+
+
+def as_objects(lines):
+    for text in lines:
+        try:
+            if isinstance(json.loads(text), dict):
+                yield text
+        except ValueError:
+            pass
+
+
+def test_array_files_load_like_lines(spark, scratch_dir):
+    objects = list(as_objects(LINES))
+    elements = [*objects, '"{\\"name\\": \\"quoted\\"}"', "null", "[{}]", objects[0]]
+    files = {"a": "[" + ",\n  ".join(elements) + "]\n", "b": "[]", "c": '{"name": "no array"}', "d": "[{}] [{}]", "e": "", "12": "[{}]"}
+    for name, text in files.items():
+        os.makedirs(f"{scratch_dir}/in/feed_file={name}")
+        with open(f"{scratch_dir}/in/feed_file={name}/part.json", "w") as file:
+            file.write(text)
+    for _ in range(2):  # a rerun replaces the contents
+        loaded = feed.load_catalogue_files(spark, f"{scratch_dir}/in", scratch_dir).cache()
+    assert sorted((r["feed_file"], r["position"]) for r in loaded.collect()) == \
+        [("12", 1)] + [("a", i + 1) for i in [*range(len(objects)), len(elements) - 1]]
+    lines = spark.createDataFrame([(i + 1, "a", t) for i, t in enumerate(objects)], PRODUCT_FEED)
+    same = loaded.where(f"feed_file = 'a' and position <= {len(objects)}")
+    assert multiset(same.select(*CATALOGUE_FIELDS.names)) == multiset(feed.load_feed(lines)[0].select(*CATALOGUE_FIELDS.names))
+    rejected = load_json_arrays(spark.createDataFrame(list(files.items()), "feed_file string, value string"), keep=["feed_file"])[1]
+    n = len(objects)
+    assert {(r["feed_file"], r["position"]) for r in rejected.collect()} == \
+        {("a", n + 1), ("a", n + 2), ("a", n + 3), ("c", None), ("d", None), ("e", None)}
+
+
+def test_merge_replaces_the_first_product_of_a_name(spark):
+    blank = {name: None for name in PRODUCTS.names}
+    stored = [blank | {"product_id": p, "name": n, "price": 1.0} for p, n in
+              [("a2", "Ale"), ("a1", "Ale"), ("b", "Brew"), ("c", None), ("d", "brew")]]
+    products = spark.createDataFrame(stored, PRODUCTS)
+    lines = [(1, "f2", '{"name": "Ale", "price": 3}'), (9, "f1", '{"name": "Ale", "price": 2}'),
+             (4, "f1", '{"name": "New", "age": 5}'), (5, "f1", '{"name": "New", "age": 6}'), (6, "f1", '{"price": 7}')]
+    documents = feed.load_feed(spark.createDataFrame(lines, PRODUCT_FEED))[0]
+    merged = feed.merge_documents(products, documents)
+    rows = {r["product_id"]: (r["line_id"], r["name"], r["price"], r["age"]) for r in merged.where("not is_new").collect()}
+    assert rows == {"a1": (1, "Ale", 3.0, None), "a2": (None, "Ale", 1.0, None), "b": (None, "Brew", 1.0, None),
+                    "c": (None, None, 1.0, None), "d": (None, "brew", 1.0, None)}
+    assert [(r["line_id"], r["name"], r["age"]) for r in merged.where("is_new").collect()] == [(5, "New", 6)]
+    again = feed.merge_documents(merged.select(*PRODUCTS.names), documents)
+    assert multiset(again.select(*PRODUCTS.names)) == multiset(merged.select(*PRODUCTS.names))

@@ -5,8 +5,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from eventide.plans import orders, sessions
-from eventide.sources.schemas import ORDER_VERSIONS, WEB_SESSIONS
+from eventide.plans import attribution, catalog, orders, sessions
+from eventide.sources.schemas import AD_EVENTS, GOODS_CATEGORIES, ORDER_VERSIONS, PRODUCTS, WEB_SESSIONS
 from oracle import multiset
 
 T = datetime(2025, 8, 1, 10, 0, 0)
@@ -104,3 +104,44 @@ def test_page_stats_count_records_pages_and_first_pages(spark):
     stats = {r["user_id"]: (r["sessions"], r["pages_visited"], r["distinct_first_pages"])
              for r in sessions.session_page_stats_of(spark.createDataFrame(rows, WEB_SESSIONS)).collect()}
     assert stats == {Decimal(7): (5, 6, 2), None: (1, 1, 1)}
+
+
+def test_order_job_is_the_same_for_any_batches(spark, tiny, scratch_dir):
+    versions = spark.read.schema(ORDER_VERSIONS).parquet(f"{tiny}/order_versions.parquet")
+    whole = multiset(orders.run_order_job(spark, [versions], f"{scratch_dir}/whole"))
+    part = F.pmod(F.xxhash64(*versions.columns), F.lit(3))
+    batches = [versions.where(part == k) for k in (2, 0, 1, 0)]
+    assert multiset(orders.run_order_job(spark, batches, f"{scratch_dir}/parts")) == whole
+
+
+def test_orders_go_to_the_last_live_click(spark):
+    day = datetime(2025, 8, 1)
+    clicks = [(day, 1, 5, None, None), (day, 1, 7, None, None), (day.replace(day=20), 1, 6, None, None), (day, 2, 8, None, None)]
+    bought = [("at once", 1, day), ("before", 1, datetime(2025, 7, 31, 23, 59, 59)), ("between", 1, day.replace(day=19)),
+              ("after", 1, datetime(2025, 9, 18, 23, 59, 59)), ("expired", 1, datetime(2025, 9, 19)), ("other", 3, day)]
+    frame = spark.createDataFrame(bought, "order_id string, user_id long, order_date timestamp")
+    got = attribution.credit_orders(frame, spark.createDataFrame(clicks, AD_EVENTS))
+    assert {r["order_id"]: r["ad_id"] for r in got.collect()} == \
+        {"at once": 7, "before": None, "between": 7, "after": 6, "expired": None, "other": None}
+
+
+def test_page_moves(spark):
+    rows = [("a", ["/x?q=1", None, "/x", "/y"]), ("a", ["/x?q=1", None, "/x", "/y"]), ("b", ["?", "/x", "/x", "/x"]),
+            ("c", []), ("d", None), ("e", [None])]
+    frame = spark.createDataFrame([(i, None, T, None, p) for i, p in rows], WEB_SESSIONS)
+    got = {tuple(r) for r in sessions.page_transitions_of(frame).collect()}
+    assert got == {(None, "/x", 1, 1), ("/x", "/x", 3, 2), ("/x", "/y", 1, 1), ("/y", None, 1, 1),
+                   (None, "", 1, 1), ("", "/x", 1, 1), ("/x", None, 1, 1)}
+
+
+def test_category_branches_follow_long_chains_and_circles(spark):
+    chain = [(i, f"c{i}", i - 1) for i in range(1, 21)]
+    circle = [(31, "x", 33), (32, "y", 31), (33, "z", 32), (34, "below", 33), (40, "twice", 1), (40, "again", 2), (41, "lost", 40)]
+    categories = spark.createDataFrame(chain + circle, GOODS_CATEGORIES)
+    blank = dict.fromkeys(PRODUCTS.names)
+    products = [blank | {"product_id": str(n), "category_id": c, "price": p} for n, (c, p) in
+                enumerate([(20, 1.0), (20, None), (1, 4.0), (34, 2.0), (40, 9.0), (None, 9.0), (0, 9.0)])]
+    got = {r["category_id"]: tuple(r)[2:] for r in catalog.branch_totals(spark.createDataFrame(products, PRODUCTS), categories).collect()}
+    assert got[1] == (19, 1, 3, 2.5) and got[2] == (18, 0, 2, 1.0) and got[20] == (0, 2, 2, 1.0)
+    assert got[31] == got[32] == got[33] == (3, 0, 1, 2.0) and got[34] == (0, 1, 1, 2.0)
+    assert got[41] == (0, 0, 0, None) and 40 not in got and len(got) == 25

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from eventide.plans import (
-    accounts, ads, archive, catalog, event_rollup, feed, orders, retention, sessions, tables,
+    accounts, ads, archive, attribution, catalog, event_rollup, feed, orders, retention, sessions, tables,
 )
 from oracle import assert_same_rows
 
@@ -34,12 +34,15 @@ CASES = [
     (sessions.conform_web_sessions_report, sessions.CONFORM_WEB_SESSIONS_SQL),
     (sessions.session_duration_stats, sessions.SESSION_DURATION_STATS_SQL),
     (sessions.session_page_stats, sessions.SESSION_PAGE_STATS_SQL),
+    (sessions.page_transitions, sessions.PAGE_TRANSITIONS_SQL),
+    (attribution.ad_order_attribution, attribution.AD_ORDER_ATTRIBUTION_SQL),
     (sessions.session_stats_compaction, sessions.SESSION_DURATION_STATS_SQL),
     (sessions.cluster_web_sessions, sessions.CLUSTER_WEB_SESSIONS_SQL),
     (orders.conform_order_versions_report, orders.CONFORM_ORDER_VERSIONS_SQL),
     (orders.latest_order_versions_report, orders.LATEST_ORDER_VERSIONS_SQL),
     (orders.order_status_summary, orders.ORDER_STATUS_SUMMARY_SQL),
     (orders.order_status_history, orders.ORDER_STATUS_HISTORY_SQL),
+    (orders.order_outcome_job, orders.ORDER_OUTCOME_JOB_SQL),
     (archive.archive_dormant_users, archive.ARCHIVE_DORMANT_USERS_SQL),
     (archive.archive_report, archive.ARCHIVE_REPORT_SQL),
     (archive.ledger_key_violations, archive.LEDGER_KEY_VIOLATIONS_SQL),
@@ -67,6 +70,7 @@ CASES = [
     (catalog.category_lookup, catalog.CATEGORY_LOOKUP_SQL),
     (catalog.category_key_violations, catalog.CATEGORY_KEY_VIOLATIONS_SQL),
     (catalog.catalog_price_by_category, catalog.CATALOG_PRICE_BY_CATEGORY_SQL),
+    (catalog.category_branch_totals, catalog.CATEGORY_BRANCH_TOTALS_SQL),
     (feed.apply_feed_defaults, feed.APPLY_FEED_DEFAULTS_SQL),
     (feed.number_feed_documents, feed.NUMBER_FEED_DOCUMENTS_SQL),
 ]

@@ -31,16 +31,21 @@ def _ids(df):
 def test_append_replaces_only_the_batch_it_rewrites(spark, scratch_dir):
     table = VersionedTable(spark, f"{scratch_dir}/t", SCHEMA, partition_by=["event_month", "batch_id"])
     t0 = datetime(2025, 11, 20)
-    table.append(_rows(spark, [(1, t0, 0), (2, t0 + timedelta(days=15), 0)]), replace_partitions=True)
-    table.append(_rows(spark, [(3, t0, 1)]), replace_partitions=True)
+    table.append(_rows(spark, [(1, t0, 0), (2, t0 + timedelta(days=15), 0)]), [0])
+    table.append(_rows(spark, [(3, t0, 1)]), [1])
     first_batch_one = [loc for loc in table.locations() if loc.endswith("batch_id=1")]
     # a rerun of batch 1 with different rows replaces it; batch 0 is untouched
-    table.append(_rows(spark, [(4, t0, 1)]), replace_partitions=True)
+    table.append(_rows(spark, [(4, t0, 1)]), [1])
     assert _ids(table.read()) == [1, 2, 4]
     assert [loc for loc in table.locations() if loc.endswith("batch_id=1")] != first_batch_one
     # older versions stay readable
     assert _ids(table.read(1)) == [1, 2]
     assert _ids(table.read(2)) == [1, 2, 3]
+    # a rerun without rows for a month, or without any, leaves none of the batch's old rows
+    table.append(_rows(spark, [(1, t0, 0)]), [0])
+    assert _ids(table.read()) == [1, 4]
+    table.append(_rows(spark, []), [1])
+    assert _ids(table.read()) == [1]
 
 
 def test_month_expiry_rewrites_only_the_cutoff_month(spark, scratch_dir):
