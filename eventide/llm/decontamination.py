@@ -17,9 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from eventide.llm.texts import _MULTIPLIER, LOWER, chunks, mix
+from eventide.llm.texts import LOWER, MULTIPLIER, chunks, mix
 
 MASKS = ("101010101", "1001001001001")
 _FILTER_BITS = 22
@@ -31,7 +31,7 @@ def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     h = np.full(size, len(mask), np.uint64)
     for i, picked in enumerate(mask):
         if picked == "1":
-            h = h * _MULTIPLIER + hashes[i:i + size]
+            h = h * MULTIPLIER + hashes[i:i + size]
     return mix(h)
 
 
@@ -107,6 +107,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, mi
     blocks = 1 + int(usable.agg(F.sum(words)).first()[0] or 0) // block_words
     source = docs.select("doc_id", "text")
     kinds = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
+    item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, start long, length long, equal long"
     result = spark.createDataFrame([], schema)
     for block in range(blocks):
@@ -122,11 +123,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, mi
                         doc, item, *numbers = zip(*found)
                         yield pa.RecordBatch.from_arrays([
                             batch.column(0).take(pa.array(np.array(doc) + chunk.low)),
-                            pa.array([items.ids[i] for i in item], batch_type),
+                            pa.array([items.ids[i] for i in item], item_type),
                             *(pa.array(np.array(n, np.int64)) for n in numbers)],
                             ["doc_id", "item_id", "start", "length", "equal"])
 
-        from pyspark.sql.pandas.types import to_arrow_type
-        batch_type = to_arrow_type(benchmark.schema["item_id"].dataType)
         result = result.union(source.mapInArrow(search, schema)) if block else source.mapInArrow(search, schema)
     return result

@@ -22,7 +22,7 @@ AS_IS = np.arange(256, dtype=np.uint8)
 LOWER = AS_IS.copy()
 LOWER[65:91] += 32
 _MASK = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -36,11 +36,11 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     """Hash data[start:end] for each span; ``data`` ends in eight bytes of padding."""
     blocks = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     length = end - start
-    h = length.astype(np.uint64) * _MULTIPLIER
+    h = length.astype(np.uint64) * MULTIPLIER
     left, at, done = np.arange(len(start)), start, 0
     while left.size:
         size = length[left] - done
-        h[left] = mix(h[left] * _MULTIPLIER ^ (blocks[at] & _MASK[np.clip(size, 0, 8)]))
+        h[left] = mix(h[left] * MULTIPLIER ^ (blocks[at] & _MASK[np.clip(size, 0, 8)]))
         left, done = left[size > 8], done + 8
         at = start[left] + done
     return h
@@ -104,7 +104,7 @@ def grams(hashes: np.ndarray, n: int) -> np.ndarray:
     size = max(0, len(hashes) - n + 1)
     h = np.zeros(size, np.uint64)
     for i in range(n):
-        h = h * _MULTIPLIER + hashes[i:i + size]
+        h = h * MULTIPLIER + hashes[i:i + size]
     return mix(h)
 
 
