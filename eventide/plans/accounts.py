@@ -98,14 +98,13 @@ def append_audit(spark: SparkSession, changes: DataFrame, audit_path: str) -> Da
 
 
 def replayed_accounts(accounts: DataFrame, changes: DataFrame) -> DataFrame:
-    """The account table after applying every distinct change once, in change-id order."""
-    return replay_changes(accounts, distinct_changes(changes))
+    """The account table after applying every change in change-id order; copies change nothing."""
+    return replay_changes(accounts, changes)
 
 
 def accounts_as_held(accounts: DataFrame, changes: DataFrame, instant: str | datetime) -> DataFrame:
     """Each account's row after its last change committed at or before ``instant``, under the id it
     has after all changes."""
-    changes = distinct_changes(changes)
     early = F.col("committed_at") <= naive_instant(instant)
     held = replay_changes(accounts, changes.where(early))
     later = moved_keys(changes.where(~early))
