@@ -2,8 +2,8 @@
 
 Navigation, cookie notices and footers repeat across the pages of a host. Each line is normalised
 (ASCII lower case, digits as 0, runs of white space as one space) and hashed; the distinct documents
-of each host that hold it are counted; lines above the limit are removed, and a document is rejected
-when too few of its words remain. Rules on single documents come first: a document is rejected when
+of each host that hold it are counted; lines in too large a share of them are removed, and a document
+is rejected when too few of its words remain. Rules on single documents come first: a document is rejected when
 it has few words or consists mostly of repeated 8-word windows.
 """
 
@@ -91,14 +91,15 @@ def _describe(column: pa.Array) -> list[pa.Array]:
         lists(np.concatenate(numbers).astype(np.int32), at)]
 
 
-def judge_documents(docs: DataFrame, host: str = "source", max_documents: int = 100,
-                    min_words: int = 20, max_repeat_percent: int = 30,
-                    min_left_percent: int = 50) -> DataFrame:
+def judge_documents(docs: DataFrame, host: str = "source", max_documents: int = 4,
+                    max_share_percent: int = 5, min_words: int = 20,
+                    max_repeat_percent: int = 30, min_left_percent: int = 50) -> DataFrame:
     """One row per row of ``docs``: doc_id, the counts, ``base_failed``, ``removed_words``,
     ``removed_lines`` (numbers of the lines to remove, from 0) and ``kept``.
 
-    A line is removed when more than ``max_documents`` documents of its host hold it; a document
-    is dropped when under ``min_left_percent`` of its words remain. Every row counts as a document
+    A line is removed when more than ``max_share_percent`` of the documents of its host hold it, and
+    more than ``max_documents``, so that a few pages alone prove nothing; a document is dropped when
+    under ``min_left_percent`` of its words remain. Every row counts as a document
     of its own, also with a repeated or null doc_id; null hosts count as one host. Null and empty
     texts have no words and fail the base rules. Other columns of ``docs`` are not returned.
     """
@@ -106,9 +107,11 @@ def judge_documents(docs: DataFrame, host: str = "source", max_documents: int =
     path = new_work_dir(docs.sparkSession, "line-frequency")
     measured.drop("text").withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)
-    frequent = (rows.select(F.explode(F.array_distinct("line_hashes")).alias("line"), "host")
-                .groupBy(F.xxhash64("host", "line").alias("key")).count()
-                .where(F.col("count") > max_documents).select("key"))
+    sizes = rows.groupBy("host").agg(F.count("*").alias("documents"))
+    frequent = (rows.select("host", F.explode(F.array_distinct("line_hashes")).alias("line"))
+                .groupBy("host", "line").count().where(F.col("count") > max_documents).join(sizes, "host")
+                .where(100 * F.col("count") > max_share_percent * F.col("documents"))
+                .select(F.xxhash64("host", "line").alias("key")))
     lines = (rows.select("row", "host", F.explode(F.arrays_zip("line_hashes", "line_words", "line_numbers")).alias("l"))
              .select("row", F.xxhash64("host", "l.line_hashes").alias("key"),
                      F.col("l.line_words").alias("words"), F.col("l.line_numbers").alias("number")))

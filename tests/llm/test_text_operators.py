@@ -69,6 +69,17 @@ def test_lines_of_many_documents_are_removed(spark):
     assert joined.select(line_frequency.without_lines(joined["text"], joined["removed_lines"])).first()[0] == rows[0][1].split("\n")[0]
 
 
+def test_the_line_limit_follows_the_size_of_the_host(spark):
+    # made-up pages: a footer on every page of a small host, and on one page in fifty of a large one
+    rng = random.Random(4)
+    footer = "all rights reserved"
+    rows = [(i, sentence(rng, 30) + "\n" + (footer if i < 20 or i % 50 == 0 else "no footer " + sentence(rng, 3)), "small" if i < 20 else "large")
+            for i in range(1020)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = line_frequency.judge_documents(docs).where("removed_words > 0").collect()
+    assert sorted(r["doc_id"] for r in judged) == list(range(20))
+
+
 def test_empty_tables(no_docs, spark):
     assert line_frequency.judge_documents(no_docs).count() == 0
     assert shingle_join.similar_documents(no_docs).count() == 0
