@@ -99,16 +99,18 @@ def judge_documents(docs: DataFrame, host: str = "source", max_documents: int =
 
     A line is removed when more than ``max_share_percent`` of the documents of its host hold it, and
     more than ``max_documents``, so that a few pages alone prove nothing; a document is dropped when
-    under ``min_left_percent`` of its words remain. Every row counts as a document
-    of its own, also with a repeated or null doc_id; null hosts count as one host. Null and empty
+    under ``min_left_percent`` of its words remain. Exact copies within a host count as one document,
+    or a text copied often would lose all its lines; ids don't matter. Null hosts count as one host. Null and empty
     texts have no words and fail the base rules. Other columns of ``docs`` are not returned.
     """
-    measured = annotate(docs.select("doc_id", F.xxhash64(host).alias("host"), "text"), "text", _describe, _FIELDS)
+    measured = annotate(docs.select("doc_id", F.xxhash64(host).alias("host"),
+                                    F.xxhash64(host, "text").alias("text_key"), "text"), "text", _describe, _FIELDS)
     path = new_work_dir(docs.sparkSession, "line-frequency")
     measured.drop("text").withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)
-    sizes = rows.groupBy("host").agg(F.count("*").alias("documents"))
-    frequent = (rows.select("host", F.explode(F.array_distinct("line_hashes")).alias("line"))
+    sizes = rows.select("host", "text_key").distinct().groupBy("host").agg(F.count("*").alias("documents"))
+    texts = rows.select("host", "text_key", "line_hashes").dropDuplicates(["text_key"])
+    frequent = (texts.select("host", F.explode(F.array_distinct("line_hashes")).alias("line"))
                 .groupBy("host", "line").count().where(F.col("count") > max_documents).join(sizes, "host")
                 .where(100 * F.col("count") > max_share_percent * F.col("documents"))
                 .select(F.xxhash64("host", "line").alias("key")))

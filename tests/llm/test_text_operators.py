@@ -80,6 +80,15 @@ def test_the_line_limit_follows_the_size_of_the_host(spark):
     assert sorted(r["doc_id"] for r in judged) == list(range(20))
 
 
+def test_copies_of_a_text_keep_their_lines(spark):
+    # made-up pages: one text stored 30 times beside ten others
+    rng = random.Random(6)
+    copied = "\n".join(sentence(rng, 10) for _ in range(4))
+    rows = [(i, copied if i < 30 else sentence(rng, 30), "a") for i in range(40)]
+    judged = line_frequency.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {(r["removed_words"], r["kept"]) for r in judged.collect()} == {(0, True)}
+
+
 def test_empty_tables(no_docs, spark):
     assert line_frequency.judge_documents(no_docs).count() == 0
     assert shingle_join.similar_documents(no_docs).count() == 0
