@@ -1,7 +1,8 @@
 """Substring deduplication: passages that occurred earlier in the corpus are cut from the texts.
 
 A window is a run of consecutive words. Every word inside a window whose words also start earlier (in
-a document with a smaller id, or earlier in the same one) is removed.
+a document with a smaller id, or earlier in the same one) is removed. All else stays as it was, with
+its line breaks and indentation.
 
 Hashing every window of a corpus would move several times its size. Each window therefore names an
 anchor, the run of eight words in it with the least hash, and equal windows name equal anchors. Only
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,21 +75,24 @@ def _windows(chunk: Chunk, bitmap: np.ndarray, words: int) -> tuple[np.ndarray,
 
 
 def _cut(chunk: Chunk, removed: np.ndarray) -> list[bytes]:
-    """The words that stay, joined by single spaces."""
-    stay = np.flatnonzero(~removed)
-    doc = chunk.doc[stay]
-    follows = np.append(doc[1:] == doc[:-1], np.zeros(min(1, len(doc)), bool))
+    """The texts without the bytes from the first to the last word of each removed passage."""
+    gone, doc = np.flatnonzero(removed), chunk.doc
+    head = np.ones(len(gone), bool)
+    head[1:] = (np.diff(gone) > 1) | (doc[gone[1:]] != doc[gone[:-1]])
     change = np.zeros(len(chunk.data) + 1, np.int8)
-    np.add.at(change, chunk.start[stay], 1)
-    np.add.at(change, chunk.end[stay] + follows, -1)
-    kept = np.cumsum(change[:-1], dtype=np.int8) > 0
-    data = chunk.data.copy()
-    data[chunk.end[stay][follows]] = 32
+    np.add.at(change, chunk.start[gone[head]], 1)
+    np.add.at(change, chunk.end[gone[np.roll(head, -1)]], -1)
+    kept = np.cumsum(change[:-1], dtype=np.int8) == 0
     size = np.concatenate([[0], np.cumsum(kept)])[chunk.offsets]
-    body = data[kept].tobytes()
+    body = chunk.data[kept].tobytes()
     return [body[a:b] for a, b in zip(size[:-1], size[1:])]
 
 
+def joined_words(text: Column) -> Column:
+    """The words of a text with single spaces between them."""
+    return F.trim(F.regexp_replace(text, r"[ \t-\r]+", " "))
+
+
 def remove_repeated_passages(docs: DataFrame, words: int = 20) -> DataFrame:
     """``docs`` with the cut ``text``, and with n_words and n_removed in place of same-named columns.
 

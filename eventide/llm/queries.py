@@ -77,7 +77,7 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut passages of 20 words or more that occur earlier in the documents; fingerprint what stays."""
     return passages.remove_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
-        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+        "doc_id", "n_words", "n_removed", F.sha2(passages.joined_words(F.col("text")), 256).alias("kept_sha256"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 20 words or more that occur earlier; drop documents of which nothing is left."""
-    return passages.remove_repeated_passages(docs).where("text != ''").select(docs.columns)
+    return passages.remove_repeated_passages(docs).where("n_removed < n_words").select(docs.columns)
 
 
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 import random
 from collections import Counter
 
-from eventide.llm import decontamination, line_frequency, passages, shingle_join
+from pyspark.sql import functions as F
+
+from eventide.llm import decontamination, line_frequency, passages, shingle_join, stages
 
 WORDS = [a + b for a in "ka lo mi nu re so ta ve".split() for b in "ba de fi go hu ja ke li mo".split()]
 
@@ -151,18 +153,30 @@ def test_repeated_passages_match_a_plain_version(make_docs, words_of):
             seen.add(window)
         want[doc_id] = (b" ".join(w for i, w in enumerate(words) if i not in removed).decode(), len(words), len(removed))
     rng.shuffle(rows)
-    got = passages.remove_repeated_passages(make_docs(rows)).collect()
+    got = passages.remove_repeated_passages(make_docs(rows)).withColumn("text", passages.joined_words(F.col("text"))).collect()
     assert {r["doc_id"]: (r["text"], r["n_words"], r["n_removed"]) for r in got} == want
 
 
 def test_repeated_passages_of_odd_rows(odd_docs):
-    found = nested(passages.remove_repeated_passages(odd_docs.withColumnRenamed("n_chars", "N_words")).collect())
+    cut = passages.remove_repeated_passages(odd_docs.withColumnRenamed("n_chars", "N_words"))
+    found = nested(cut.withColumn("text", passages.joined_words(F.col("text"))).collect())
     assert [(found[i][0]["text"], found[i][0]["n_words"]) for i in (1, 2, 3)] == [("", 0)] * 3
     assert found[5][0]["text"] == "tab and vertical line end"
     # the first window stays, all later ones repeat it
     assert (found[7][0]["n_words"], found[7][0]["n_removed"]) == (30_000, 29_999)
 
 
+def test_text_around_a_repeated_passage_stays_as_it_was(spark, make_docs):
+    rng = random.Random(8)
+    passage = sentence(rng, 12) + "\n  " + sentence(rng, 12)
+    clean = "Title\n\n\tindented  line\r\n" + sentence(rng, 5) + "\n"
+    docs = make_docs([(1, passage), (2, clean), (3, f" a\n\n{passage}\n\tb\n"), (4, f"\n{passage} "), (5, passage)])
+    found = {r["doc_id"]: r["text"] for r in passages.remove_repeated_passages(docs).collect()}
+    assert found == {1: passage, 2: clean, 3: " a\n\n\n\tb\n", 4: "\n ", 5: ""}
+    left = {r["doc_id"]: r["text"] for r in stages.cut_repeated_passages(spark, docs, "").collect()}
+    assert left == {i: found[i] for i in (1, 2, 3)}
+
+
 def test_overlaps_survive_replaced_words(spark, make_docs):
     rng = random.Random(9)
     items = [sentence(rng, 30) for _ in range(5)] + [sentence(rng, 10), None, ""]
