@@ -5,8 +5,10 @@ span of words and ignores the others, so that a hash over the picked ones still
 ignored word was replaced. Where a document and an item share such a hash, the words around the hit
 are compared one by one, and the overlap is reported if enough of them agree.
 
-``1001001001001`` slides over every third position: any 15 aligned words with at most two
-replacements hold a hit of it, and any 10 aligned words with at most one hold a hit of ``101010101``.
+Together the masks miss no overlap of the default length and share: wherever two of 10 to 13 aligned
+words are replaced, or one of 9, at least one mask fits on words that agree. The two wide masks alone
+would miss a passage with every fifth word replaced. All pick five words, since hits on fewer are
+frequent in unrelated texts.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from eventide.llm.texts import LOWER, MULTIPLIER, chunks, mix
 
-MASKS = ("101010101", "1001001001001")
+MASKS = ("101010101", "1001001001001", "111011", "1100111")
+#: Shorter items say too little to be told from common phrases.
+LEAST_WORDS = 9
 _FILTER_BITS = 22
 
 
@@ -47,7 +51,8 @@ class _Items:
         self.seeds = []
         for mask in MASKS:
             keys = _seeds(self.words, mask)
-            place = np.flatnonzero(self.item[:len(keys)] == self.item[len(mask) - 1:])
+            item = self.item[:len(keys)]
+            place = np.flatnonzero((item == self.item[len(mask) - 1:]) & (np.diff(self.first)[item] >= LEAST_WORDS))
             order = np.argsort(keys[place], kind="stable")
             keys, place = keys[place][order], place[order]
             seen = np.zeros(1 << _FILTER_BITS, bool)
@@ -95,7 +100,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, mi
     and equal (words that agree), one row for each alignment of a document with an item.
 
     An overlap is a run of at least ``min_words`` aligned words (the whole item if it is shorter, but
-    9 at least, the shortest mask) of which ``min_percent`` agree in every such window at its ends.
+    9 at least) of which ``min_percent`` agree in every such window at its ends.
     Null and empty texts on either side overlap with nothing. Repeated rows are each reported.
 
     The items are broadcast in blocks of about ``block_words`` words, and every block meets all

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -177,6 +178,18 @@ def test_text_around_a_repeated_passage_stays_as_it_was(spark, make_docs):
     assert left == {i: found[i] for i in (1, 2, 3)}
 
 
+def test_no_overlap_of_the_least_length_is_missed(spark, make_docs):
+    # every way to replace a fifth of the words of short items, and every fifth word of a long one
+    rng = random.Random(12)
+    items = {n: sentence(rng, n).split() for n in (8, 9, 10, 11, 12, 13, 100)}
+    edits = [(n, gone) for n in range(9, 14) for gone in combinations(range(n), n // 5)] + [(100, range(i, 100, 5)) for i in range(5)]
+    texts = [" ".join("replaced" if i in gone else w for i, w in enumerate(items[n])) for n, gone in edits]
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    docs = make_docs([*enumerate(texts), (-1, " ".join(items[8]))])
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_overlaps(docs, benchmark).collect()}
+    assert found == {(i, n) for i, (n, _) in enumerate(edits)}
+
+
 def test_overlaps_survive_replaced_words(spark, make_docs):
     rng = random.Random(9)
     items = [sentence(rng, 30) for _ in range(5)] + [sentence(rng, 10), None, ""]
