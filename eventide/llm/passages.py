@@ -25,7 +25,6 @@ from eventide.llm.texts import Chunk, chunks, grams, inside
 
 ANCHOR = 8
 BITMAP_BITS = 27
-_LAST = (1 << 63) - 1
 
 
 def _anchors(chunk: Chunk, hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,27 +96,33 @@ def remove_repeated_passages(docs: DataFrame, words: int = 20) -> DataFrame:
     """``docs`` with the cut ``text``, and with n_words and n_removed in place of same-named columns.
 
     ``words`` (more than eight) is the length of a window. Windows are judged on the texts as given,
-    not on what is left. Null and empty texts have no words and become empty. Rows that
-    share a doc_id are one place in the order: their windows don't remove each other's words. Null
-    ids come last.
+    not on what is left. Null and empty texts have no words and become empty. Rows that share a doc_id
+    follow each other by a hash of their texts, and null ids come last. Rows equal in both are one
+    place in the order: their windows don't remove each other's words.
     """
     counts = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
     others = [f for f in docs.schema.fields if f.name.lower() not in ("text", "n_words", "n_removed")]
     names = [f.name for f in others]
-    texts = docs.select(*(docs[f"`{c}`"] for c in names), F.coalesce("doc_id", F.lit(_LAST)).alias("__place"), "text")
+    place = F.col("doc_id").cast("long")
+    if not docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        # wider, so only where the ids alone don't tell the rows apart
+        place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce(place, F.lit(0)).alias("id"),
+                         F.xxhash64("text").alias("text_key"))
+    texts = docs.select(*(docs[f"`{c}`"] for c in names), place.alias("__place"), "text")
+    kind = dict(texts.dtypes)["__place"]
     shared = docs.sparkSession.sparkContext.broadcast(_repeated(docs, words))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = batch.column(0).to_numpy()
+            places = batch.column(0)
             for chunk in chunks(batch.column(1)):
                 starts, found = _windows(chunk, shared.value, words)
                 if len(starts):
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(found.view(np.int64)), pa.array(places[chunk.low:chunk.high][chunk.doc[starts]])],
+                        pa.array(found.view(np.int64)), places.take(pa.array(chunk.doc[starts] + chunk.low))],
                         ["passage", "place"])
 
-    first = (texts.select("__place", "text").mapInArrow(search, "passage long, place long")
+    first = (texts.select("__place", "text").mapInArrow(search, f"passage long, place {kind}")
              .groupBy("passage").agg(F.min("place").alias("place"))
              .groupBy(F.col("place").alias("__place")).agg(F.collect_list("passage").alias("__own")))
 

@@ -35,8 +35,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    found = decontamination.find_overlaps(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))  # ids may be null or repeated
+    found = decontamination.find_overlaps(keyed.select(F.col("__key").alias("doc_id"), "text"), benchmark)
+    return keyed.join(found.select(F.col("doc_id").alias("__key")).distinct(), "__key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -167,6 +167,23 @@ def test_repeated_passages_of_odd_rows(odd_docs):
     assert (found[7][0]["n_words"], found[7][0]["n_removed"]) == (30_000, 29_999)
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_told_apart(spark, make_docs, tmp_path):
+    rng = random.Random(10)
+    passage, item = sentence(rng, 25), sentence(rng, 20)
+    rows = [(i, f"{sentence(rng, 5)} {passage}") for i in (None, None, None, 7, 7)]
+    found = passages.remove_repeated_passages(make_docs(rows)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in found) == [(0, 25)] * 3 + [(7, 0), (7, 25)]
+    found = passages.remove_repeated_passages(make_docs(rows[:3])).collect()
+    assert sorted(r["n_removed"] for r in found) == [0, 25, 25]
+
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [(i, sentence(rng, 30)) for i in (None, None, 7, 8)]
+    docs = make_docs([*clean, (None, item), (7, f"{item} and more")])
+    left = stages.drop_benchmark_overlaps(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    assert Counter((r["doc_id"], r["text"]) for r in left.collect()) == Counter(clean)
+
+
 def test_text_around_a_repeated_passage_stays_as_it_was(spark, make_docs):
     rng = random.Random(8)
     passage = sentence(rng, 12) + "\n  " + sentence(rng, 12)
