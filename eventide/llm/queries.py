@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm import (
     decontamination, histogram_sort, language_id, line_frequency, packing, passages, quality_classifier,
-    shingle_join, training_order,
+    ranked_search, shingle_join, training_order,
 )
 from eventide.session import new_work_dir
 
@@ -86,3 +86,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.fit(docs.where(_fold(4) != 2))
     return language_id.predict(docs.drop("lang"), model).select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best documents for each benchmark item."""
+    return ranked_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

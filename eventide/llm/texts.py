@@ -21,6 +21,9 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 AS_IS = np.arange(256, dtype=np.uint8)
 LOWER = AS_IS.copy()
 LOWER[65:91] += 32
+#: Makes words of runs of letters and digits: ASCII punctuation and control characters become spaces.
+TERMS = LOWER.copy()
+TERMS[[b for b in range(128) if not chr(b).isalnum()]] = 32
 _MASK = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -55,7 +58,7 @@ class Chunk:
         self.data = np.zeros(size + 8, np.uint8)
         self.data[:size] = table[data]
         solid = np.zeros(size + 2, bool)
-        np.logical_not(_SPACE[data], out=solid[1:-1])
+        np.logical_not(_SPACE[self.data[:size]], out=solid[1:-1])
         edge = np.zeros(size + 1, bool)
         edge[offsets] = True
         here = solid[1:-1]
@@ -81,7 +84,8 @@ class Chunk:
 
 
 def chunks(column: pa.Array, table: np.ndarray = AS_IS, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Cut a string column into chunks of whole texts; ``table`` replaces each byte. Null is empty."""
+    """Cut a string column into chunks of whole texts; ``table`` replaces each byte before words are
+    told apart. Null is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.null_count:
