@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm import (
     decontamination, histogram_sort, language_id, line_frequency, packing, passages, quality_classifier,
-    ranked_search, shingle_join, training_order,
+    ranked_search, shingle_join, token_alignment, training_order,
 )
 from eventide.session import new_work_dir
 
@@ -30,6 +30,10 @@ def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def line_frequency_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text counts of every document, and whether it passes the quality rules."""
     return line_frequency.judge_documents(_table(spark, tables_dir, "documents")).drop("removed_lines")
@@ -91,3 +95,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best documents for each benchmark item."""
     return ranked_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies correspond in every document."""
+    aligned = token_alignment.align_documents(_table(spark, tables_dir, "documents"), vocabulary(), piece_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return aligned.select("doc_id", *token_alignment.COUNTS, digest)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
 
 #: How the vocabulary splits a text before merging: contractions, then letters, digits or other signs
@@ -23,6 +24,10 @@ class Encoder:
         """The ids of a text as little-endian unsigned 32-bit numbers; null and empty texts have none."""
         return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() if text else b""
 
+    def encode_plain(self, text: str) -> np.ndarray:
+        """The ids of a text in which strings of special tokens are ordinary text."""
+        return self.encoding.encode_to_numpy(text, disallowed_special=())
+
 
 @lru_cache(maxsize=1)
 def encoder(ranks: bytes) -> Encoder:
