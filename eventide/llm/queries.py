@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (
-    decontamination, histogram_sort, language_id, line_frequency, packing, passages, quality_classifier,
+    decontamination, histogram_sort, language_id, line_frequency, log_bilinear, packing, passages, quality_classifier,
     ranked_search, shingle_join, token_alignment, training_order,
 )
 from eventide.session import new_work_dir
@@ -102,3 +102,12 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     aligned = token_alignment.align_documents(_table(spark, tables_dir, "documents"), vocabulary(), piece_model())
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     return aligned.select("doc_id", *token_alignment.COUNTS, digest)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learnt from the texts of four folds in five."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = log_bilinear.fit(docs.where(_fold(5) != 1))
+    return log_bilinear.score(docs, model).select(
+        "doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", F.lit(model.words.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.perfect_hash import PerfectHash
 from eventide.llm.tokens import encoder, read_ranks
-from eventide.llm.vectors import SCHEMA, segments, tree_sum
+from eventide.llm.vectors import SCHEMA, count_keys, segments, tree_sum
 from eventide.session import new_work_dir
 
 BATCH = 500
@@ -145,19 +145,9 @@ def align_documents(docs: DataFrame, ranks_path: str, model_path: str, block_pai
     tokens = spark.read.parquet(f"{path}/tokens")
 
     def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, waiting = [], 0
-        for part in _parts(batches):
-            found.append(np.unique(Aligned(vocabularies.value, *part.columns).pairs, return_counts=True))
-            waiting += len(found[-1][0])
-            if waiting > 4_000_000:
-                found = [_merged(found)]
-                if len(found[0][0]) > 2_000_000:
-                    yield _counted(found.pop())
-                waiting = sum(len(keys) for keys, _ in found)
-        if found:
-            yield _counted(_merged(found))
-
-    tokens.select("a", "b").mapInArrow(pairs_of, "pair long, n long").write.parquet(f"{path}/pairs")
+        return count_keys(Aligned(vocabularies.value, *part.columns).pairs for part in _parts(batches))
+
+    tokens.select("a", "b").mapInArrow(pairs_of, "key long, n long").withColumnRenamed("key", "pair").write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
     distinct = pairs.select("pair").distinct()
     blocks = 1 + distinct.count() // block_pairs
@@ -205,16 +195,6 @@ def align_documents(docs: DataFrame, ranks_path: str, model_path: str, block_pai
         describe, f"doc_id {kind}, {', '.join(f'{c} long' for c in COUNTS)}, groups string")
 
 
-def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Add up counts of the same keys."""
-    keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-    return keys, np.bincount(at, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
-
-
-def _counted(found: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(column) for column in found], ["pair", "n"])
-
-
 def _counts(pairs: DataFrame, keys: PerfectHash, tasks: int) -> np.ndarray:
     """The corpus-wide count of each hashed pair, by slot."""
     size = len(keys.keys)

@@ -1,4 +1,4 @@
-"""Dense vectors summed over tasks in a tree."""
+"""Counts of 64-bit keys within a task, and dense vectors summed over tasks in a tree."""
 
 from __future__ import annotations
 
@@ -13,6 +13,28 @@ SEGMENT = 1 << 16
 SCHEMA = "segment long, task long, numbers binary"
 
 
+def count_keys(arrays: Iterator[np.ndarray], most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Count a task's keys: rows of key and n. A key comes back again only where more than ``most``
+    distinct ones would have to be kept at a time."""
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    waiting = 0
+
+    def merge() -> tuple[np.ndarray, np.ndarray]:
+        keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+        return keys, np.bincount(at, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
+
+    for array in arrays:
+        found.append(np.unique(array, return_counts=True))
+        waiting += len(found[-1][0])
+        if waiting > most:
+            found = [merge()]
+            if len(found[0][0]) > most // 2:
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in found.pop()], ["key", "n"])
+            waiting = sum(len(keys) for keys, _ in found)
+    if found:
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in merge()], ["key", "n"])
+
+
 def segments(vector: np.ndarray, task: int) -> pa.RecordBatch:
     """A task's vector as rows of ``SCHEMA``; segments of zeros are left out."""
     parts = [vector[i:i + SEGMENT] for i in range(0, len(vector), SEGMENT)]
