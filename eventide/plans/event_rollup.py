@@ -141,7 +141,16 @@ def daily_report(states: DataFrame) -> DataFrame:
 def state_alive(as_of_day: date, days: int = STATE_TTL_DAYS) -> Column:
     """State rows still inside their lifetime: ``event_date + days > as_of``, written as a
     comparison with a constant date so that it is pushed to the scan of the state table."""
-    return F.col("event_date") > F.lit(as_of_day - timedelta(days=days))
+    return F.col("event_date") > F.lit(last_expired_day(as_of_day, days))
+
+
+def last_expired_day(as_of_day: date, days: int = STATE_TTL_DAYS) -> date:
+    return as_of_day - timedelta(days=days)
+
+
+def event_state_table(spark: SparkSession, root: str) -> StateTable:
+    """Daily states of point events, which expire by their date."""
+    return StateTable(spark, root, EVENT_KEYS, EVENT_MEASURES, DAILY_EVENT_STATES, date_key="event_date")
 
 
 def ingest_day_batch(events: DataFrame, time_col: str = "ingest_time", batch_days: int = 1) -> DataFrame:
@@ -160,8 +169,7 @@ class EventStore:
                                   partition_by=["event_month", "batch_id"])
         self.quarantine = VersionedTable(spark, f"{self.root}/quarantine", QUARANTINE_SCHEMA,
                                          partition_by=["batch_id"])
-        self.states = StateTable(spark, f"{self.root}/states", EVENT_KEYS, EVENT_MEASURES,
-                                 DAILY_EVENT_STATES)
+        self.states = event_state_table(spark, f"{self.root}/states")
 
     def _store_conformed(self, conformed: DataFrame) -> DataFrame:
         valid, rejected = split_conformed(conformed)
@@ -187,7 +195,7 @@ class EventStore:
 
     def compact_states(self, as_of: str | datetime, days: int = STATE_TTL_DAYS) -> int:
         """Fold all partial states into one row per key, dropping days past their lifetime."""
-        return self.states.compact(keep=state_alive(date_of(as_of), days))
+        return self.states.compact(last_expired_day(date_of(as_of), days))
 
     def expire_raw(self, as_of: str | datetime, days: int = RAW_TTL_DAYS) -> int:
         """Drop raw rows past their lifetime, as a new version of the raw table.
@@ -233,8 +241,7 @@ def event_rollup_job(spark: SparkSession, tables_dir: str,
 def rollup_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partial states written one batch per arrival day, compacted, then reported."""
     events = ingest_day_batch(read_table(spark, tables_dir, "point_events"))
-    table = StateTable(spark, new_work_dir(spark, "rollup-compaction"), EVENT_KEYS,
-                       EVENT_MEASURES, DAILY_EVENT_STATES)
+    table = event_state_table(spark, new_work_dir(spark, "rollup-compaction"))
     table.write_batches(daily_event_states(events, ["batch_id"]))
     table.compact()
     return daily_report(table.read_states())
@@ -243,10 +250,9 @@ def rollup_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expire_daily_rollup(spark: SparkSession, tables_dir: str,
                         as_of: str | date = "2026-01-01", days: int = STATE_TTL_DAYS) -> DataFrame:
     """Daily rollup of the feed after the state table's expiry at ``as_of``."""
-    table = StateTable(spark, new_work_dir(spark, "expire-rollup"), EVENT_KEYS,
-                       EVENT_MEASURES, DAILY_EVENT_STATES)
+    table = event_state_table(spark, new_work_dir(spark, "expire-rollup"))
     table.write_batch(daily_event_states(read_table(spark, tables_dir, "point_events")), 0)
-    table.compact(keep=state_alive(date_of(as_of), days))
+    table.compact(last_expired_day(date_of(as_of), days))
     return daily_report(table.read_states())
 
 

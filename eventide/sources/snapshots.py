@@ -1,162 +1,150 @@
-"""State tables kept as per-batch partials plus compacted snapshots.
-
-Layout under ``root``::
-
-    partials/batch_id=N[/<partition>=V]/...   states of one input batch (rewritten on rerun)
-    compacted/                                 a versioned table of folded states, one row per
-                                               key, whose versions share untouched partitions
-    manifest/                                  the batches each snapshot folded, with a digest of
-                                               their files
-
-* Writing batch ``N`` replaces exactly the partitions of ``batch_id=N``; a rerun or a
-  replayed micro-batch with the same id cannot double count.
-* Compaction folds every partial that the newest snapshot lacks, whatever its batch id, into a
-  new version of the compacted table, then appends manifest rows (the commit point). On a
-  partitioned table, only the partitions those batches touched are rewritten.
-* A folded batch that is written again, with other rows or the same, has new files. Readers and the
-  next compaction notice this and start from the partials, so late rows count and none twice.
-* Old snapshots and folded partials stay in place; removing them is a retention decision
-  left to the table owner.
+"""State tables: mergeable states kept as per-batch partials and compacted snapshots.
+
+Plain Parquet folders under ``root``::
+
+    partials/batch_id=N/...   states of one input batch, replaced when the batch is run again
+    snapshots/K/...           one row per key: an earlier snapshot and the partials folded into it
+    folded/                   which batches each snapshot added, and the last expired day
+
+A table's rows are its newest snapshot and the partials that are not folded yet. The partials that a
+snapshot holds are no longer needed and may be removed. They serve only to run a folded batch again:
+then the newest snapshot without that batch is the base, and the other batches folded since come from
+their partials once more. If one of these is gone, the rerun is refused before anything is written.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
-from urllib.parse import unquote
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventide.operators.states import Measure, rollup_compact
-from eventide.sources.tables import overwrite_partitions, table_exists
-from eventide.sources.versioned import VersionedTable
+from eventide.sources.tables import overwrite_partitions, rebalanced, table_exists
 
-# a partial's file path: its batch id, then its partition folders (if any)
-_PARTIAL_FILE = re.compile(r"/batch_id=(-?\d+)/(?:(.*)/)?[^/]+$")
+_BATCH = re.compile(r"/batch_id=(-?\d+)/")
+_FOLDED = "version INT, folder INT, base INT, batches ARRAY<LONG>, expired DATE"
 
 
-def _digest(files: list[str]) -> str:
-    """A short name for a set of files."""
-    names = "\n".join(sorted(f.rsplit("/", 1)[1] for f in files))
-    return hashlib.sha256(names.encode()).hexdigest()
+@dataclass(frozen=True)
+class _Snapshot:
+    """``folder`` holds the states of ``batches``; days up to ``expired`` no longer count."""
+    version: int = -1
+    folder: int | None = None
+    batches: frozenset[int] = frozenset()
+    expired: date | None = None
 
 
 class StateTable:
-    """A table of mergeable states keyed by ``keys`` and maintained batch by batch."""
+    """A table of mergeable states keyed by ``keys`` and maintained batch by batch.
+
+    ``date_key`` names the key that states expire by.
+    """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], measures: list[Measure],
-                 schema: StructType, partition_by: list[str] | None = None):
+                 schema: StructType, partition_by: list[str] | None = None, date_key: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.keys = list(keys)
-        self.measures = list(measures)
-        self.schema = schema
-        self.partition_by = list(partition_by or [])
-        self.partials_path = f"{self.root}/partials"
-        self.compacted = VersionedTable(spark, f"{self.root}/compacted", schema, self.partition_by)
-        self.manifest_path = f"{self.root}/manifest"
+        self.keys, self.measures, self.schema = list(keys), list(measures), schema
+        self.partition_by, self.date_key = list(partition_by or []), date_key
+        self.partials_path, self.folded_path = f"{self.root}/partials", f"{self.root}/folded"
 
     # -- writing -------------------------------------------------------------------------
     def write_batch(self, states: DataFrame, batch_id: int) -> None:
         """Store the states of batch ``batch_id``, replacing any earlier write of it."""
-        self.write_batches(states.withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
+        self._reopen({int(batch_id)})
+        writer = rebalanced(states.select(*self.schema.names), self.partition_by).write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.partials_path}/batch_id={int(batch_id)}")
 
     def write_batches(self, states: DataFrame) -> None:
         """Store states of several batches at once; ``states`` carries a ``batch_id`` column.
 
-        Each batch replaces only its own partitions, so rerunning any batch is idempotent.
+        Each batch with a row replaces its earlier write.
         """
-        cols = [c.name for c in self.schema.fields]
-        parts = ["batch_id", *self.partition_by]
-        tagged = states.select(*cols, F.col("batch_id").cast("long"))
-        overwrite_partitions(tagged, self.partials_path, parts)
+        tagged = states.select(*self.schema.names, F.col("batch_id").cast("long"))
+        if self._snapshots():
+            self._reopen({r[0] for r in tagged.select("batch_id").distinct().collect()})
+        overwrite_partitions(tagged, self.partials_path, ["batch_id", *self.partition_by])
+
+    def _reopen(self, batches: set[int]) -> None:
+        """Go back to the newest snapshot without ``batches`` if the current one holds any of them."""
+        history = self._snapshots()
+        current = history[-1] if history else _Snapshot()
+        if not batches & current.batches:
+            return
+        base = next((s for s in reversed(history) if not batches & s.batches), _Snapshot())
+        missing = current.batches - base.batches - batches - self._stored_batches()
+        if missing:
+            raise ValueError(f"cannot run folded batches {sorted(batches & current.batches)[:5]} again: "
+                             f"the partial states of {sorted(missing)[:5]} are gone")
+        self._commit(current.version + 1, base.folder, base.version, [], current.expired)
 
     # -- reading -------------------------------------------------------------------------
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
-
-    def _folded(self) -> tuple[int, dict[int, str]]:
-        """The newest snapshot (-1 if none) and, for each batch in it, a digest of its files."""
-        if not table_exists(self.spark, self.manifest_path):
-            return -1, {}
-        rows = sorted(tuple(r) for r in self.spark.read.parquet(self.manifest_path)
-                      .select("snapshot", "batch_id", "files").collect())
-        return max((r[0] for r in rows), default=-1), {b: files for _, b, files in rows if b is not None}
-
-    def _batches(self) -> dict[int, list[str]]:
-        """The files of each batch, from the file listing; no data is read."""
-        found: dict[int, list[str]] = {}
-        if table_exists(self.spark, self.partials_path):
-            for f in self.spark.read.parquet(self.partials_path).inputFiles():
-                if m := _PARTIAL_FILE.search(f):
-                    found.setdefault(int(m.group(1)), []).append(f)
-        return found
-
-    def _state(self) -> tuple[int, dict[int, str], dict[int, list[str]]]:
-        """The snapshot to build on, the digests of all batches, and the batches to add to it.
-
-        Every write gives a batch new files. If a folded batch has been written again since,
-        the snapshot is out of date and everything is read from the partials instead.
-        """
-        snapshot, folded = self._folded()
-        batches = self._batches()
-        digests = {b: _digest(files) for b, files in batches.items()}
-        if any(digests.get(b) != digest for b, digest in folded.items()):
-            return -1, digests, batches
-        return snapshot, digests, {b: files for b, files in batches.items() if b not in folded}
-
-    def _snapshot(self, snapshot: int) -> DataFrame:
-        if snapshot < 0:
-            return self._empty()
-        return self.compacted.read(snapshot)
-
-    def _partials(self, batches: dict[int, list[str]]) -> DataFrame:
-        if not batches:
-            return self._empty()
-        parts = (self.spark.read.option("basePath", self.partials_path)
-                 .parquet(*(f"{self.partials_path}/batch_id={b}" for b in sorted(batches))))
-        return parts.select(*[F.col(c.name).cast(c.dataType) for c in self.schema.fields])
+    def _snapshots(self) -> list[_Snapshot]:
+        """All snapshots, oldest first."""
+        if not table_exists(self.spark, self.folded_path):
+            return []
+        found = {-1: _Snapshot()}
+        for version, folder, base, batches, expired in sorted(
+                self.spark.read.schema(_FOLDED).parquet(self.folded_path).collect(), key=lambda r: r[0]):
+            found[version] = _Snapshot(version, folder, found[base].batches | set(batches), expired)
+        return list(found.values())[1:]
+
+    def _commit(self, version: int, folder: int | None, base: int, batches: list[int], expired: date | None) -> None:
+        (self.spark.createDataFrame([(version, folder, base, batches, expired)], _FOLDED).coalesce(1)
+         .write.mode("append").parquet(self.folded_path))
+
+    def _stored_batches(self) -> set[int]:
+        """Batches with partials, from the file listing; no data is read."""
+        if not table_exists(self.spark, self.partials_path):
+            return set()
+        files = self.spark.read.parquet(self.partials_path).inputFiles()
+        return {int(m.group(1)) for f in files if (m := _BATCH.search(f))}
+
+    def _rows(self, snapshot: _Snapshot, batches: set[int]) -> DataFrame:
+        """The live rows of a snapshot and of the partials of ``batches``."""
+        rows = self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self.schema)
+        if snapshot.folder is not None:
+            rows = reader.parquet(f"{self.root}/snapshots/{snapshot.folder}").select(*self.schema.names)
+        if batches:
+            paths = [f"{self.partials_path}/batch_id={b}" for b in sorted(batches)]
+            partials = reader.option("basePath", self.partials_path).parquet(*paths).select(*self.schema.names)
+            rows = partials if snapshot.folder is None else rows.unionByName(partials)
+        return rows if snapshot.expired is None else rows.where(F.col(self.date_key) > F.lit(snapshot.expired))
 
     def read_states(self) -> DataFrame:
         """Every live state row: the newest snapshot plus the partials it has not folded."""
-        snapshot, _, batches = self._state()
-        return self._snapshot(snapshot).unionByName(self._partials(batches))
+        current = (self._snapshots() or [_Snapshot()])[-1]
+        return self._rows(current, self._stored_batches() - current.batches)
 
     # -- upkeep --------------------------------------------------------------------------
-    def compact(self, keep: Column | None = None) -> int:
-        """Fold the newest snapshot and all unfolded partials into a new snapshot.
+    def compact(self, expired: date | None = None) -> int:
+        """Fold the newest snapshot and all other partials into a new snapshot; return its number.
 
-        ``keep`` optionally filters state rows (expiry); with it, every partition is
-        rewritten. Without it, a partitioned table rewrites only the partitions that the
-        unfolded batches touched. Returns the new snapshot number.
+        States of days up to ``expired`` are dropped, and so are those that a later batch or a rerun
+        brings for such days.
         """
-        snapshot, digests, batches = self._state()
-        if keep is None and snapshot >= 0 and not batches:
-            return snapshot
-        base = self.compacted.locations(snapshot) if snapshot >= 0 else []
-        if keep is None and self.partition_by and snapshot >= 0:
-            # partition folders (event_month=202507) that hold states of the new batches
-            touched = {unquote(_PARTIAL_FILE.search(f).group(2) or "") for files in batches.values() for f in files}
-            refold = [loc for loc in base if VersionedTable.leaf_key(loc) in touched]
-        else:
-            touched, refold = None, base
-        merged = rollup_compact(
-            self.compacted.read_leaves(refold).unionByName(self._partials(batches)),
-            self.keys, self.measures)
-        if keep is not None:
-            merged = merged.where(keep)
-        sort_keys = [k for k in self.keys if k not in self.partition_by]
-        carried = (lambda loc: VersionedTable.leaf_key(loc) not in touched) if touched is not None \
-            else (lambda loc: False)
-        new_snapshot = self.compacted.rewrite(merged, carried, sort_by=sort_keys,
-                                              base=max(snapshot, -1))
-        rows = [(new_snapshot, b, digests[b]) for b in batches] or [(new_snapshot, None, None)]
-        (self.spark.createDataFrame(rows, "snapshot INT, batch_id LONG, files STRING").coalesce(1)
-         .write.mode("append").parquet(self.manifest_path))
-        return new_snapshot
-
-    def folded_upto(self) -> int:
-        """Highest batch id already folded into a snapshot (-1 if none)."""
-        return max(self._folded()[1], default=-1)
+        current = (self._snapshots() or [_Snapshot()])[-1]
+        batches = self._stored_batches() - current.batches
+        last = max(filter(None, (expired, current.expired)), default=None)
+        if current.version >= 0 and not batches and last == current.expired:
+            return current.version
+        version = current.version + 1
+        rows = self._rows(_Snapshot(version, current.folder, current.batches, last), batches)
+        writer = rebalanced(rollup_compact(rows, self.keys, self.measures).select(*self.schema.names),
+                            self.partition_by).write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.root}/snapshots/{version}")
+        self._commit(version, version, current.version, sorted(batches), last)
+        return version
+
+    def folded_batches(self) -> frozenset[int]:
+        """The batches that the newest snapshot holds."""
+        return (self._snapshots() or [_Snapshot()])[-1].batches

@@ -64,23 +64,18 @@ def start_state_stream(stream: DataFrame, table: StateTable, states_of: Callable
 
 # -- event rollup ----------------------------------------------------------------------------
 
-def event_state_table(spark: SparkSession, root: str) -> StateTable:
-    return StateTable(spark, root, event_rollup.EVENT_KEYS, event_rollup.EVENT_MEASURES,
-                      event_rollup.DAILY_EVENT_STATES)
-
-
 def start_event_rollup_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
                               max_files_per_trigger: int | None = 1,
                               available_now: bool = True) -> StreamingQuery:
     """Daily per-type partial states of raw point events, one state partition per batch."""
     stream = read_landing(spark, landing, POINT_EVENTS, max_files_per_trigger)
-    return start_state_stream(stream, event_state_table(spark, root), event_rollup.daily_event_states,
+    return start_state_stream(stream, event_rollup.event_state_table(spark, root), event_rollup.daily_event_states,
                               checkpoint, available_now, "event_rollup")
 
 
 def event_rollup_report(spark: SparkSession, root: str) -> DataFrame:
     """The daily report from the streamed states (readable while the stream runs)."""
-    return event_rollup.daily_report(event_state_table(spark, root).read_states())
+    return event_rollup.daily_report(event_rollup.event_state_table(spark, root).read_states())
 
 
 # -- ad statistics ---------------------------------------------------------------------------

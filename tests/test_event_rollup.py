@@ -1,12 +1,12 @@
 from __future__ import annotations
 
+import shutil
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import event_rollup as ev
-from eventide.sources.snapshots import StateTable
-from eventide.sources.schemas import DAILY_EVENT_STATES
 from fixtures import AS_OF, T0, point_events, seed_events
 from oracle import multiset
 
@@ -21,7 +21,7 @@ def test_daily_figures_of_made_up_events(spark):
 
 
 def _table(spark, scratch_dir):
-    return StateTable(spark, f"{scratch_dir}/states", ev.EVENT_KEYS, ev.EVENT_MEASURES, DAILY_EVENT_STATES)
+    return ev.event_state_table(spark, f"{scratch_dir}/states")
 
 
 def test_any_batch_split_and_rerun_gives_the_same_rollup(spark, tiny, scratch_dir):
@@ -45,7 +45,7 @@ def test_compaction_is_idempotent_and_merges_with_later_batches(spark, tiny, scr
     table.write_batches(ev.daily_event_states(events.where("batch_id >= 2"), ["batch_id"]))
     assert multiset(ev.daily_report(table.read_states())) == direct
     table.compact()
-    assert table.folded_upto() == 3
+    assert table.folded_batches() == {0, 1, 2, 3}
     assert multiset(ev.daily_report(table.read_states())) == direct
 
 
@@ -93,3 +93,43 @@ def test_rows_of_folded_and_earlier_batches_still_count(spark, tiny, scratch_dir
 def test_expiry_with_an_offset_equals_the_same_utc_instant(spark, tiny):
     a, b = (ev.expire_raw_events(spark, tiny, as_of).count() for as_of in ("2025-12-30T22:00:00-05:00", "2025-12-31 03:00:00"))
     assert a == b
+
+
+def _states(spark, rows):
+    return ev.daily_event_states(point_events(spark, rows))
+
+
+def _actions(table):
+    return sorted((r["event_type"], r["total_actions"]) for r in ev.daily_report(table.read_states()).collect())
+
+
+def test_folded_partials_may_be_removed(spark, scratch_dir):
+    table = _table(spark, scratch_dir)
+    for batch, name in enumerate("abc"):
+        table.write_batch(_states(spark, [(1, name, 1, T0)]), batch)
+        if batch:
+            table.compact()
+    shutil.move(f"{scratch_dir}/states/partials/batch_id=0", f"{scratch_dir}/removed")
+    assert _actions(table) == [("a", 1), ("b", 1), ("c", 1)]
+    # batch 2 was folded after the others, so it can run again without them
+    table.write_batch(_states(spark, [(1, "c", 1, T0), (2, "c", 1, T0)]), 2)
+    table.compact()
+    assert _actions(table) == [("a", 1), ("b", 1), ("c", 2)]
+    # batch 1 was folded together with batch 0, whose partials are gone
+    with pytest.raises(ValueError, match="gone"):
+        table.write_batch(_states(spark, []), 1)
+    assert _actions(table) == [("a", 1), ("b", 1), ("c", 2)]
+
+
+def test_rerun_after_expiry_brings_no_expired_rows_back(spark, scratch_dir):
+    table, old = _table(spark, scratch_dir), T0 - timedelta(days=200)
+    batch = [(1, "old", 1, old), (1, "new", 1, T0)]
+    table.write_batch(_states(spark, batch), 0)
+    table.write_batch(_states(spark, [(2, "other", 1, T0)]), 1)
+    table.compact(ev.last_expired_day(T0.date()))
+    table.write_batch(_states(spark, batch), 0)
+    assert _actions(table) == [("new", 1), ("other", 1)]
+    table.compact()
+    assert _actions(table) == [("new", 1), ("other", 1)]
+    table.write_batch(_states(spark, []), 0)  # a rerun may also have no rows any more
+    assert _actions(table) == [("other", 1)]

@@ -69,30 +69,3 @@ def test_month_expiry_rewrites_only_the_cutoff_month(spark, scratch_dir):
     assert not {loc for loc in before if "event_month=202512" in loc} & set(after)
     assert not any("event_month=202510" in loc for loc in after)
     assert not any("event_month=202511" in loc for loc in after)
-
-
-def test_compaction_rewrites_only_the_months_new_batches_touch(spark, scratch_dir):
-    from eventide.plans import ads
-    from eventide.sources.schemas import AD_EVENTS
-
-    def clicks(rows):
-        return spark.createDataFrame([(t, u, a, "web", 1.0) for t, u, a in rows], AD_EVENTS)
-
-    july, august = datetime(2025, 7, 10, 12), datetime(2025, 8, 10, 12)
-    first = [(july, 1, 10), (july, 2, 10), (august, 1, 10)]
-    second = [(august, 3, 10), (august, 1, 11)]
-    table = ads.ad_state_table(spark, f"{scratch_dir}/states")
-    table.write_batch(ads.ad_daily_states(clicks(first)), 0)
-    table.compact()
-    before = table.compacted.locations()
-    table.write_batch(ads.ad_daily_states(clicks(second)), 1)
-    table.compact()
-    after = table.compacted.locations()
-
-    july_leaves = [loc for loc in before if "event_month=202507" in loc]
-    assert july_leaves and set(july_leaves) <= set(after)             # carried, not rewritten
-    assert not {loc for loc in before if "event_month=202508" in loc} & set(after)
-    assert table.folded_upto() == 1
-    got = sorted(tuple(r) for r in ads.ad_report(table.read_states()).collect())
-    want = sorted(tuple(r) for r in ads.ad_report(ads.ad_daily_states(clicks(first + second))).collect())
-    assert got == want
