@@ -18,6 +18,7 @@ from eventide.operators.conform import (
 from eventide.functions.time import utc_day
 from eventide.operators.states import Latest
 from eventide.session import new_work_dir
+from eventide.sources.keyed import KeyedTable
 from eventide.sources.schemas import ORDER_VERSIONS
 from eventide.sources.tables import read_table
 from eventide.sources.versioned import VersionedTable
@@ -197,12 +198,12 @@ def run_order_job(spark: SparkSession, batches: list[DataFrame], root: str) -> D
     Valid versions update ``<root>/orders``, which holds one row per order. Rejected ones join
     ``<root>/quarantine`` with their reason, each distinct row once, so a rerun adds none.
     """
-    table = VersionedTable(spark, f"{root}/orders", CURRENT_ORDERS)
-    quarantine = VersionedTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+    table = KeyedTable(spark, f"{root}/orders", CURRENT_ORDERS, "lower(order_id)")
+    quarantine = KeyedTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, "order_id")
     for batch in batches:
         valid, rejected = split_conformed(conform_order_versions(batch))
-        quarantine.write(quarantine.read().union(rejected.select(*QUARANTINE_SCHEMA.names)).distinct())
-        table.write(merge_orders(table.read(), valid))
+        quarantine.merge(rejected.select(*QUARANTINE_SCHEMA.names), lambda stored, rows: stored.union(rows).distinct())
+        table.merge(valid, merge_orders)
     return order_outcomes(table.read())
 
 

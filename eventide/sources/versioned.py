@@ -153,10 +153,10 @@ class VersionedTable:
         return self._commit(version, self._write_own(df, version, sort_by))
 
     def rewrite(self, df: DataFrame, keep: Callable[[str], bool], sort_by: list[str] | None = None,
-                base: int | None = None) -> int:
-        """Next version: the leaves of version ``base`` (default: the current one) for which
-        ``keep(location)`` holds, plus the rows of ``df`` (which must not overlap them)."""
-        version = self.current_version() + 1
+                base: int | None = None, version: int | None = None) -> int:
+        """Version ``version`` (default: the next one): the leaves of version ``base`` (default: the one
+        before) for which ``keep(location)`` holds, plus the rows of ``df`` (which must not overlap them)."""
+        version = self.current_version() + 1 if version is None else version
         base = version - 1 if base is None else base
         carried = [loc for loc in self.locations(base) if keep(loc)]
         return self._commit(version, carried + self._write_own(df, version, sort_by))

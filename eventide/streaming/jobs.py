@@ -3,9 +3,11 @@
 Every job is checkpointed and can be stopped and started again with the same checkpoint;
 it resumes after the last committed micro-batch. Sinks are idempotent per batch id:
 
-* state jobs (event rollup, ad and session statistics, newest order versions) write each
-  micro-batch's partial states under its batch id with ``foreachBatch``, replacing an
-  earlier write of that id, so a replayed batch is never counted twice; readers merge;
+* state jobs (event rollup, ad and session statistics) write each micro-batch's partial states
+  under its batch id with ``foreachBatch``, replacing an earlier write of that id, so a replayed
+  batch is never counted twice; readers merge;
+* the tables of current orders and of sessions merge each batch by key; a replayed batch starts
+  from the table as it was before that batch;
 * the raw-event ingest writes valid rows and quarantined rows into partitions keyed by
   batch id the same way;
 * the audit stream drops redelivered change ids with streaming state and appends to the
@@ -24,9 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from eventide.operators.audit import audit_changes
-from eventide.plans import ads, event_rollup, orders, sessions
+from eventide.plans import ads, event_rollup, event_sessions, orders, sessions
+from eventide.sources.keyed import KeyedTable
 from eventide.sources.schemas import (
-    as_nullable, AD_EVENTS, ORDER_VERSIONS, POINT_EVENTS, USER_UPDATES, WEB_SESSIONS,
+    AD_EVENTS, ORDER_VERSIONS, POINT_EVENTS, USER_UPDATES, WEB_SESSIONS,
 )
 from eventide.sources.snapshots import StateTable
 
@@ -51,14 +54,10 @@ def _start(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, in
 
 
 def start_state_stream(stream: DataFrame, table: StateTable, states_of: Callable[[DataFrame], DataFrame],
-                       checkpoint: str, available_now: bool = True, name: str = "states",
-                       compact_every: int | None = None) -> StreamingQuery:
-    """Maintain ``table`` from a stream: each micro-batch's states are written under its id, and
-    folded into one row per key after every ``compact_every`` batches."""
+                       checkpoint: str, available_now: bool = True, name: str = "states") -> StreamingQuery:
+    """Maintain ``table`` from a stream: each micro-batch's states are written under its id."""
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(states_of(batch), batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            table.compact()
     return _start(stream, checkpoint, write, available_now, name)
 
 
@@ -108,37 +107,43 @@ def session_stats_report(spark: SparkSession, root: str) -> DataFrame:
 
 # -- newest order versions -------------------------------------------------------------------
 
-def order_state_table(spark: SparkSession, root: str) -> StateTable:
-    """Per order key, the greatest version seen so far (a mergeable ``max``)."""
-    schema = as_nullable(orders_state_of(spark.createDataFrame([], ORDER_VERSIONS)).schema)
-    return StateTable(spark, root, ["order_key"], [orders.newest_version()], schema)
-
-
-def orders_state_of(versions: DataFrame) -> DataFrame:
-    measure = orders.newest_version()
-    return versions.groupBy(orders.order_key().alias("order_key")).agg(measure.state())
+def current_order_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, root, ORDER_VERSIONS, "lower(order_id)")
 
 
 def start_latest_orders_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                               max_files_per_trigger: int | None = 1, available_now: bool = True,
-                               compact_every: int = 10) -> StreamingQuery:
-    """Upsert streamed order versions into the newest-version table by order key.
+                               max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+    """Merge each micro-batch of order versions into the table of current orders.
 
-    A version replaces the stored one only if it ranks higher, so a late, older version
-    never overwrites a newer one, and replaying a batch changes nothing. Rewriting the table for
-    every batch would cost its whole size each time, so batches are merged ``compact_every`` at once.
+    A version replaces the stored one only if it ranks higher, so a late, older version never
+    overwrites a newer one, and replaying a batch changes nothing.
     """
-    stream = read_landing(spark, landing, ORDER_VERSIONS, max_files_per_trigger)
-    return start_state_stream(stream, order_state_table(spark, root), orders_state_of,
-                              checkpoint, available_now, "latest_orders", compact_every)
+    table = current_order_table(spark, root)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, lambda stored, versions: orders.latest_order_versions(stored.union(versions)), batch_id)
+
+    return _start(read_landing(spark, landing, ORDER_VERSIONS, max_files_per_trigger), checkpoint, merge,
+                  available_now, "latest_orders")
 
 
 def latest_orders_report(spark: SparkSession, root: str) -> DataFrame:
-    """The target table, with the last batches merged into it: one row per order key."""
-    table = order_state_table(spark, root)
-    table.compact()
-    return table.read_states().select(F.col("order_key").alias("order_id"),
-                         *[F.col(f"latest.row.{c}").alias(c) for c in orders.ORDER_COLUMNS[1:]])
+    """The table of current orders: one row per order key after every micro-batch."""
+    return current_order_table(spark, root).read()
+
+
+# -- sessions built from events --------------------------------------------------------------
+
+def start_event_sessions_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
+                                max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+    """Merge each micro-batch of point events into the stored sessions, however late it comes."""
+    sessions_of_events = event_sessions.EventSessions(spark, root)
+    return _start(read_landing(spark, landing, POINT_EVENTS, max_files_per_trigger), checkpoint,
+                  sessions_of_events.merge, available_now, "event_sessions")
+
+
+def event_sessions_report(spark: SparkSession, root: str) -> DataFrame:
+    return event_sessions.EventSessions(spark, root).report()
 
 
 # -- raw event ingest ------------------------------------------------------------------------

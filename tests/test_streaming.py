@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from eventide.plans import accounts, ads, event_rollup, orders
+from eventide.plans import accounts, ads, event_rollup, event_sessions, orders
 from eventide.sources.schemas import AD_EVENTS, ORDER_VERSIONS, POINT_EVENTS, USER_UPDATES
 from eventide.streaming import jobs
-from oracle import multiset
+from fixtures import T0, point_events
+from oracle import assert_same_rows, multiset
 
 
 def land(df, landing, chunks, order_col):
@@ -78,3 +80,22 @@ def test_audit_stream_audits_each_change_once(spark, tiny, scratch_dir):
     run_twice(jobs.start_audit_stream, changes, "change_id", scratch_dir, sink)
     batch = accounts.audit_changes(accounts.distinct_changes(changes)).select(*jobs.AUDIT_SINK_COLUMNS[:6])
     assert multiset(jobs.audit_sink_rows(spark, sink)) == multiset(batch)
+
+
+def test_event_sessions_stream_joins_late_events(spark, tiny, scratch_dir):
+    events = spark.read.schema(POINT_EVENTS).parquet(f"{tiny}/point_events.parquet")
+    root = f"{scratch_dir}/sessions"
+    run_twice(jobs.start_event_sessions_stream, events, "ingest_time", scratch_dir, root)
+    assert_same_rows(jobs.event_sessions_report(spark, root), tiny, event_sessions.EVENT_SESSIONS_SQL)
+
+
+def test_sessions_end_after_the_gap_and_are_joined_by_late_events(spark, scratch_dir):
+    store = event_sessions.EventSessions(spark, f"{scratch_dir}/sessions")
+
+    def merge(batch_id, *minutes):
+        store.merge(point_events(spark, [(1, None, None, T0 + timedelta(minutes=m)) for m in minutes]), batch_id)
+        return sorted((r["duration_sec"], r["events"]) for r in store.report().collect())
+    assert merge(0, 0, 30, 61, 61) == [(0, 2), (1800, 2)]
+    assert merge(1, 45) == [(61 * 60, 5)]
+    assert merge(1, 45) == [(61 * 60, 5)]  # the same batch once more
+    assert merge(2, -31) == [(0, 1), (61 * 60, 5)]
