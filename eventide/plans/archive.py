@@ -27,6 +27,7 @@ from eventide.session import new_work_dir
 from eventide.sources.documents import encode_documents
 from eventide.sources.schemas import ARCHIVE_REPORT, ARCHIVED_USERS
 from eventide.sources.tables import append_rows, read_table, write_json_report
+from eventide.sources.versioned import VersionedTable
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
 # The ledger's partition columns: the archive date, then the run that added the rows.
@@ -63,6 +64,14 @@ FROM archived_users GROUP BY user_id HAVING count(*) > 1
 """
 
 
+# Reference SQL (DuckDB) for archived users with events after their archiving date.
+REINSTATE_ARCHIVED_SQL = """
+SELECT user_id, archived_on, min(event_time) AS returned_at, count(*)::BIGINT AS events_since
+FROM (SELECT user_id, max(archived_on) AS archived_on FROM archived_users GROUP BY user_id) JOIN profile_events USING (user_id)
+WHERE event_time >= archived_on + INTERVAL 1 DAY GROUP BY user_id, archived_on
+"""
+
+
 def dormant_users(events: DataFrame, ledger: DataFrame, as_of: str | datetime = DEFAULT_AS_OF,
                   min_age_days: int = MIN_AGE_DAYS, idle_days: int = IDLE_DAYS) -> DataFrame:
     """Users to archive at ``as_of``: ``user_id`` and ``archived_on`` (the date of ``as_of``).
@@ -126,6 +135,26 @@ def run_archive(spark: SparkSession, events: DataFrame, ledger_path: str, report
     return spark.read.schema(ARCHIVE_REPORT).json(target)
 
 
+def returned_users(ledger: DataFrame, events: DataFrame) -> DataFrame:
+    """Archived users with an event after the day they were archived on: user_id, archived_on,
+    returned_at (the first such event) and events_since.
+
+    The last date of a user counts; one without any date stays archived. Events are reduced to users and
+    days before the join.
+    """
+    archived = ledger.groupBy("user_id").agg(F.max("archived_on").alias("archived_on")).where("archived_on is not null")
+    days = events.groupBy("user_id", F.to_date("event_time").alias("_day")).agg(F.min("event_time").alias("_first"), F.count("*").alias("_n"))
+    return (days.join(archived, "user_id").where(F.col("_day") > F.col("archived_on")).groupBy("user_id", "archived_on")
+            .agg(F.min("_first").alias("returned_at"), F.sum("_n").alias("events_since")))
+
+
+def reinstate_returned(spark: SparkSession, ledger: VersionedTable, events: DataFrame) -> DataFrame:
+    """Take returned users off the ledger, as its next version; return one row for each of them."""
+    before = ledger.current_version()
+    ledger.write(exclude_known(ledger.read(before), returned_users(ledger.read(before), events), "user_id"))
+    return returned_users(ledger.read(before), events)
+
+
 def seed_ledger(spark: SparkSession, tables_dir: str, ledger_path: str) -> None:
     """Start a ledger from the archived-users table of earlier runs."""
     start_ledger(read_table(spark, tables_dir, "archived_users"), ledger_path)
@@ -172,3 +201,10 @@ def profile_events_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each profile event as a JSON document that decodes back to the same typed values."""
     events = read_table(spark, tables_dir, "profile_events")
     return events.select("user_id", encode_documents(events).alias("doc"))
+
+
+def reinstate_archived_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take users who came back off a copy of the ledger; return them."""
+    ledger = VersionedTable(spark, f"{new_work_dir(spark, 'reinstate')}/archived_users", ARCHIVED_USERS)
+    ledger.write(read_table(spark, tables_dir, "archived_users"))
+    return reinstate_returned(spark, ledger, read_table(spark, tables_dir, "profile_events"))

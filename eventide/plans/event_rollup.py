@@ -112,6 +112,16 @@ SELECT *, (year(event_time AT TIME ZONE 'UTC') * 100 + month(event_time AT TIME
 FROM point_events
 """
 
+# Reference SQL (DuckDB) for the figures of each day when published and in the end.
+LATE_EVENT_RESTATEMENT_SQL = f"""
+WITH valid AS (SELECT *, (event_time AT TIME ZONE 'UTC')::DATE AS event_date FROM ({CONFORM_POINT_EVENTS_SQL}) WHERE reject_reason IS NULL),
+marked AS (SELECT *, (ingest_time AT TIME ZONE 'UTC') < event_date + INTERVAL 48 HOUR AS early FROM valid)
+SELECT event_date, event_type, count(*) FILTER (WHERE early)::BIGINT AS published_actions, count(*)::BIGINT AS final_actions,
+       coalesce(sum(points_spent) FILTER (WHERE early), 0)::BIGINT AS published_spent, sum(points_spent)::BIGINT AS final_spent,
+       max(ingest_time) AS last_arrival
+FROM marked GROUP BY 1, 2
+"""
+
 RAW_TABLE_SCHEMA = StructType([*POINT_EVENTS_MONTHLY.fields, StructField("batch_id", LongType(), True)])
 QUARANTINE_SCHEMA = StructType([*POINT_EVENTS.fields, StructField("reject_reason", StringType(), True),
                                 StructField("batch_id", LongType(), True)])
@@ -159,6 +169,20 @@ def ingest_day_batch(events: DataFrame, time_col: str = "ingest_time", batch_day
     return events.withColumn("batch_id", F.floor(day_number / batch_days).cast("long"))
 
 
+def restatement(events: DataFrame, hours: int = 24) -> DataFrame:
+    """Per day and event type: actions and points when published, ``hours`` after the day's end, and now.
+
+    Only rows that pass the type checks count.
+    """
+    valid = with_event_date(split_conformed(conform_point_events(events))[0])
+    published = F.timestamp_seconds((F.unix_date("event_date") + 1).cast("long") * 86_400 + hours * 3600)
+    early = F.col("ingest_time") < published
+    return valid.groupBy("event_date", "event_type").agg(
+        F.count_if(early).alias("published_actions"), F.count("*").alias("final_actions"),
+        F.coalesce(F.sum(F.when(early, F.col("points_spent"))), F.lit(0)).alias("published_spent"),
+        F.sum("points_spent").alias("final_spent"), F.max("ingest_time").alias("last_arrival"))
+
+
 class EventStore:
     """The raw event table, its quarantine and the daily state table under one folder."""
 
@@ -307,3 +331,8 @@ def cluster_point_events(spark: SparkSession, tables_dir: str) -> DataFrame:
                     range_by=["event_month", "event_time"])
     cols = [c.name for c in POINT_EVENTS_MONTHLY.fields]
     return spark.read.schema(POINT_EVENTS_MONTHLY).parquet(path).select(*cols)
+
+
+def late_event_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far late events changed each day's figures after they were published."""
+    return restatement(read_table(spark, tables_dir, "point_events"))

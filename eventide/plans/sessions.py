@@ -6,11 +6,13 @@ so the average is always a sum over a count, never an average of averages.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from eventide.functions.time import utc_month
+from eventide.functions.time import utc_day, utc_month
 from eventide.operators.conform import (
     Check, conform_types, not_null, split_conformed, uint32, uint64, uuid_text,
 )
@@ -36,6 +38,9 @@ SELECT user_id, avg(duration_sec)::DOUBLE AS avg_duration, max(duration_sec) AS
 FROM web_sessions GROUP BY user_id
 """
 
+#: Sketches of this size know a value's rank to well within 0.01.
+QUANTILE_SKETCH = 800
+
 # Reference SQL (DuckDB) for per-user sessions, pages visited and distinct first pages.
 SESSION_PAGE_STATS_SQL = """
 SELECT user_id, count(*)::BIGINT AS sessions, coalesce(sum(len(pages)), 0)::BIGINT AS pages_visited,
@@ -151,6 +156,55 @@ def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_transitions_of(read_table(spark, tables_dir, "web_sessions"))
 
 
+def duration_states(sessions: DataFrame) -> DataFrame:
+    """Mergeable states per UTC day of start: the number of durations and a quantile sketch of them."""
+    known = sessions.where("duration_sec is not null")
+    return known.groupBy(utc_day("start_time").alias("session_day")).agg(
+        F.count("*").alias("sessions"), F.kll_sketch_agg_bigint("duration_sec", QUANTILE_SKETCH).alias("durations"))
+
+
+def duration_quantiles(states: DataFrame) -> DataFrame:
+    """Median and 95th percentile per day from any states of it, each a duration that occurs."""
+    merged = states.groupBy("session_day").agg(
+        F.sum("sessions").alias("sessions"), F.kll_merge_agg_bigint("durations", QUANTILE_SKETCH).alias("durations"))
+    return merged.select("session_day", "sessions", *[F.kll_sketch_get_quantile_bigint("durations", F.lit(q)).alias(name)
+                                                      for q, name in ((0.5, "median_duration"), (0.95, "p95_duration"))])
+
+
+def session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 95th percentile of session duration per day, from mergeable states."""
+    sessions = read_table(spark, tables_dir, "web_sessions")
+    return duration_quantiles(duration_states(sessions))
+
+
+def page_states(sessions: DataFrame, share: float) -> DataFrame:
+    """One mergeable state of page visits: their number and a summary of the most frequent pages.
+
+    The summary keeps enough pages to know each count to within a tenth of ``share`` of all visits.
+    """
+    tracked = 2 ** math.ceil(math.log2(40 / share))
+    visits = sessions.select(F.explode("pages").alias("page")).where("page is not null").select(F.substring_index("page", "?", 1).alias("page"))
+    return visits.agg(F.count("*").alias("total"), F.call_function("approx_top_k_accumulate", "page", F.lit(tracked)).alias("pages"))
+
+
+def frequent_pages_of(states: DataFrame, share: float) -> DataFrame:
+    """Pages with at least ``share`` of all visits, from any page states: page, visits.
+
+    A count is exact or too high by at most a tenth of ``share`` of all visits, so no such page is
+    missed, and none with less than nine tenths of it is listed.
+    """
+    tracked = 2 ** math.ceil(math.log2(40 / share))
+    merged = states.agg(F.sum("total").alias("total"), F.call_function("approx_top_k_combine", "pages", F.lit(tracked)).alias("pages"))
+    most = F.call_function("approx_top_k_estimate", "pages", F.lit(math.ceil(2 / share)))
+    return (merged.where("total > 0").select("total", F.inline(most)).where(F.col("count") >= share * F.col("total"))
+            .select(F.col("item").alias("page"), F.col("count").alias("visits")))
+
+
+def frequent_pages(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
+    """The pages with at least a thousandth of all visits."""
+    return frequent_pages_of(page_states(read_table(spark, tables_dir, "web_sessions"), share), share)
+
+
 def session_stats_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duration states written one batch per start month, compacted, then reported."""
     sessions = read_table(spark, tables_dir, "web_sessions")

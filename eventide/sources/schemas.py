@@ -114,6 +114,18 @@ AD_DAILY_STATES = _struct(
     ("unique_users", BinaryType()),
 )
 
+# One row per version of an account; ``change_id`` is that of the change that started it.
+ACCOUNT_HISTORY = _struct(
+    ("account_id", LongType()), ("version", LongType()), ("id", LongType()), ("name", StringType()), ("email", StringType()),
+    ("role", StringType()), ("valid_from", TimestampNTZType()), ("valid_to", TimestampNTZType()), ("changed_by", StringType()),
+    ("change_id", LongType()),
+)
+
+# The newest row seen of each account, and the change that brought it (null for a starting row).
+LAST_ACCOUNT_ROWS = _struct(
+    ("id", LongType()), ("change_id", LongType()), ("name", StringType()), ("email", StringType()), ("role", StringType()),
+)
+
 SESSION_STATES = _struct(
     ("user_id", UINT64),
     ("avg_duration", _struct(("sum", LongType()), ("count", LongType()))),

@@ -134,8 +134,7 @@ class VersionedTable:
 
     def _write_own(self, df: DataFrame, version: int, sort_by: list[str] | None = None,
                    rebalance: bool = True) -> list[str]:
-        cols = [c.name for c in self.schema.fields]
-        out = df.select(*cols)
+        out = df.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in self.schema.fields])
         if sort_by:
             keys = [*self.partition_by, *sort_by]
             out = out.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)

@@ -20,16 +20,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from eventide.operators.audit import audit_changes
+from eventide.operators.audit import TRACKED_FIELDS, audit_changes
 from eventide.plans import ads, event_rollup, event_sessions, orders, sessions
 from eventide.sources.keyed import KeyedTable
 from eventide.sources.schemas import (
-    AD_EVENTS, ORDER_VERSIONS, POINT_EVENTS, USER_UPDATES, WEB_SESSIONS,
+    AD_EVENTS, LAST_ACCOUNT_ROWS, ORDER_VERSIONS, POINT_EVENTS, USER_UPDATES, WEB_SESSIONS,
 )
 from eventide.sources.snapshots import StateTable
 
@@ -196,3 +196,48 @@ def start_audit_stream(spark: SparkSession, landing: str, sink: str, checkpoint:
 def audit_sink_rows(spark: SparkSession, sink: str) -> DataFrame:
     """The audit sink's committed rows, without bookkeeping columns."""
     return spark.read.parquet(sink).select(*AUDIT_SINK_COLUMNS[:6])
+
+
+# -- account audit from new rows alone -------------------------------------------------------
+
+def audit_new_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Audit rows of changes known only by their new rows; each former row is the one seen before.
+
+    ``stored`` holds the last row of each account (``LAST_ACCOUNT_ROWS``). Changes up to its change id
+    were audited before. The first row of an unknown account gives nothing.
+    """
+    image = F.struct("id", *TRACKED_FIELDS)
+    seen = stored.select("id", "change_id", image.alias("image"), F.lit(True).alias("old"),
+                         F.lit(None).cast("timestamp_ntz").alias("committed_at"), F.lit(None).cast("string").alias("changed_by"))
+    new = changes.dropDuplicates(["change_id"]).select(
+        "after_image.id", "change_id", F.struct(*[f"after_image.{c}" for c in ("id", *TRACKED_FIELDS)]).alias("image"),
+        F.lit(False).alias("old"), "committed_at", "changed_by")
+    account = Window.partitionBy("id")
+    along = account.orderBy(F.asc_nulls_first("change_id"), "old")
+    rows = seen.union(new).withColumns({"former": F.lag("image").over(along), "done": F.max(F.when(F.col("old"), F.col("change_id"))).over(account)})
+    fresh = rows.where("not old and former is not null and (done is null or change_id > done)")
+    return audit_changes(fresh, before="former", after="image").drop("field_pos")
+
+
+def start_row_audit_stream(spark: SparkSession, landing: str, accounts: DataFrame, root: str, checkpoint: str,
+                           max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+    """Audit account changes that come without their former rows, in the order of their change ids.
+
+    The last row of each account is kept in ``<root>/accounts``, which starts from ``accounts``. Audit
+    rows go to ``<root>/audit``, in a folder for each micro-batch that a replay replaces.
+    """
+    last = KeyedTable(spark, f"{root}/accounts", LAST_ACCOUNT_ROWS, "id")
+    last.start(accounts.select("id", F.lit(None).cast("long").alias("change_id"), *TRACKED_FIELDS))
+
+    def audit(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("after_image.*", "change_id").select(*LAST_ACCOUNT_ROWS.names)
+        audit_new_rows(last.stored(rows, batch_id), batch).write.mode("overwrite").parquet(f"{root}/audit/batch_id={batch_id}")
+        newest = F.max(F.struct("change_id", *TRACKED_FIELDS)).alias("row")
+        last.merge(rows, lambda stored, new: stored.union(new).groupBy("id").agg(newest).select("id", "row.*"), batch_id)
+
+    return _start(read_landing(spark, landing, USER_UPDATES, max_files_per_trigger), checkpoint, audit, available_now, "row_audit")
+
+
+def row_audit_rows(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/audit").select(
+        "change_id", "user_id", "changed_at", "changed_by", "field_changed", "old_value", "new_value")

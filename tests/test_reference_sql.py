@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from eventide.plans import (
-    accounts, ads, archive, attribution, catalog, event_rollup, feed, orders, retention, sessions, tables,
+    accounts, ads, archive, attribution, catalog, engagement, event_rollup, feed, orders, retention, sessions, tables,
 )
 from oracle import assert_same_rows
 
@@ -26,6 +26,11 @@ CASES = [
     (event_rollup.event_unique_users_range, event_rollup.EVENT_UNIQUE_USERS_RANGE_SQL),
     (event_rollup.conform_point_events_report, event_rollup.CONFORM_POINT_EVENTS_SQL),
     (event_rollup.cluster_point_events, event_rollup.CLUSTER_POINT_EVENTS_SQL),
+    (event_rollup.late_event_restatement, event_rollup.LATE_EVENT_RESTATEMENT_SQL),
+    (engagement.event_funnel, engagement.EVENT_FUNNEL_SQL),
+    (engagement.retention_curve, engagement.RETENTION_CURVE_SQL),
+    (engagement.user_activity_job, engagement.USER_ACTIVITY_SQL),
+    (archive.reinstate_archived_job, archive.REINSTATE_ARCHIVED_SQL),
     (ads.ad_events_monthly_store, ads.AD_EVENTS_MONTHLY_STORE_SQL),
     (ads.ad_daily_stats, ads.AD_DAILY_STATS_SQL),
     (ads.ad_monthly_unique_users, ads.AD_MONTHLY_UNIQUE_USERS_SQL),

@@ -99,3 +99,24 @@ def test_sessions_end_after_the_gap_and_are_joined_by_late_events(spark, scratch
     assert merge(1, 45) == [(61 * 60, 5)]
     assert merge(1, 45) == [(61 * 60, 5)]  # the same batch once more
     assert merge(2, -31) == [(0, 1), (61 * 60, 5)]
+
+
+def test_row_audit_stream_remembers_former_rows(spark, tiny, scratch_dir):
+    changes = spark.read.schema(USER_UPDATES).parquet(f"{tiny}/user_updates.parquet")
+    starting = spark.read.parquet(f"{tiny}/user_accounts.parquet")
+    root, landing, checkpoint = (f"{scratch_dir}/{name}" for name in ("audit", "landing", "checkpoint"))
+    bounds = [r[0] for r in changes.select("change_id").orderBy("change_id").collect()][::len(changes.collect()) // 4 + 1] + [1 << 62]
+    for n, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        # each part brings the last changes of the one before once more
+        changes.where((F.col("change_id") >= low - 3) & (F.col("change_id") < high)).coalesce(1).write.mode("append").parquet(landing)
+        jobs.start_row_audit_stream(spark, landing, starting, root, checkpoint).awaitTermination()
+        if n == 1:
+            uncommit_last(checkpoint)
+    former, want = {r["id"]: r for r in starting.collect()}, []
+    for r in sorted({r["change_id"]: r for r in changes.collect()}.values(), key=lambda r: r["change_id"]):
+        new = r["after_image"]
+        old = former.get(new["id"])
+        want += [(r["change_id"], new["id"], r["committed_at"], r["changed_by"], f, old[f], new[f])
+                 for f in ("name", "email", "role") if old and old[f] != new[f]]
+        former[new["id"]] = new
+    assert sorted(map(tuple, jobs.row_audit_rows(spark, root).collect()), key=str) == sorted(want, key=str)
