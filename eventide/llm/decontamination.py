@@ -9,11 +9,17 @@ Together the masks miss no overlap of the default length and share: wherever two
 words are replaced, or one of 9, at least one mask fits on words that agree. The two wide masks alone
 would miss a passage with every fifth word replaced. All pick five words, since hits on fewer are
 frequent in unrelated texts.
+
+Many items may share a phrase, such as an opening. Its seeds would lead every document with that phrase
+to all of these items. Where several seeds find an overlap whichever words are replaced, only the rarest
+among the items is kept. The masks leave such a choice wherever up to ten words in a row are shared, so
+only a phrase that is nearly a whole overlap itself leads to many items.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +29,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from eventide.llm.texts import LOWER, MULTIPLIER, chunks, mix
 
-MASKS = ("101010101", "1001001001001", "111011", "1100111")
+MASKS = ("101010101", "1001001001001", "111011", "1100111", "111100001")
 #: Shorter items say too little to be told from common phrases.
 LEAST_WORDS = 9
 _FILTER_BITS = 22
+#: Seeds that fewer positions of the items share are kept in any case.
+COMMON = 8
 
 
 def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
@@ -42,23 +50,55 @@ def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
 class _Items:
     """A block of benchmark items: their words end to end, and sorted seed hashes with positions."""
 
-    def __init__(self, ids: list, texts: list[str]):
+    def __init__(self, ids: list, texts: list[str], min_words: int, percent: int):
         whole = list(chunks(pa.array(texts, pa.large_string()), LOWER, 1 << 62))
         self.ids = ids
         self.words = whole[0].hashes() if whole else np.zeros(0, np.uint64)
         self.first = whole[0].first if whole else np.zeros(1, np.int64)
         self.item = np.repeat(np.arange(len(ids)), np.diff(self.first))
-        self.seeds = []
-        for mask in MASKS:
-            keys = _seeds(self.words, mask)
+        found = [_seeds(self.words, mask) for mask in MASKS]
+        usable = []
+        for mask, keys in zip(MASKS, found):
             item = self.item[:len(keys)]
-            place = np.flatnonzero((item == self.item[len(mask) - 1:]) & (np.diff(self.first)[item] >= LEAST_WORDS))
+            usable.append((item == self.item[len(mask) - 1:]) & (np.diff(self.first)[item] >= LEAST_WORDS))
+        kept = self._rarest(found, usable, min_words, percent)
+        self.seeds = []
+        for mask, keys, some in zip(MASKS, found, kept):
+            place = np.flatnonzero(some)
             order = np.argsort(keys[place], kind="stable")
             keys, place = keys[place][order], place[order]
             seen = np.zeros(1 << _FILTER_BITS, bool)
             seen[keys >> np.uint64(64 - _FILTER_BITS)] = True
             self.seeds.append((mask, keys, place, seen))
 
+    def _rarest(self, found: list[np.ndarray], usable: list[np.ndarray], words: int, percent: int) -> list[np.ndarray]:
+        """Which usable seeds to keep: for every window of an overlap's length, and every choice of
+        replaced words in it, the rarest seed that fits on the other words."""
+        common = []
+        for keys, some in zip(found, usable):
+            _, which, times = np.unique(keys[some], return_inverse=True, return_counts=True)
+            common.append(np.zeros(len(keys), np.int32))
+            common[-1][some] = times[which]
+        windows = np.flatnonzero(self.item[:max(0, len(self.item) - words + 1)] == self.item[words - 1:])
+        inside = [(m, at) for m, mask in enumerate(MASKS) for at in range(words - len(mask) + 1)]
+        if not len(windows) or not inside:
+            return usable
+        times = np.stack([common[m][windows + at] for m, at in inside], axis=1)
+        crowded = times.max(axis=1) > COMMON
+        kept = [some & (np.diff(self.first)[self.item[:len(some)]] < words) for some in usable]  # short items keep all
+        for m, at in inside:
+            kept[m][windows[~crowded] + at] = True
+        windows, times = windows[crowded], times[crowded]
+        picked = np.array([[0 <= i - at < len(MASKS[m]) and MASKS[m][i - at] == "1" for i in range(words)] for m, at in inside])
+        for replaced in combinations(range(words), words - -(-percent * words // 100)):
+            fitting = np.flatnonzero(~picked[:, list(replaced)].any(axis=1))
+            if len(fitting):
+                best = fitting[np.argmin(times[:, fitting], axis=1)]
+                for i in np.unique(best):
+                    m, at = inside[i]
+                    kept[m][windows[best == i] + at] = True
+        return kept
+
     def hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of a position in ``words`` and one in the items where a seed agrees."""
         for mask, keys, place, seen in self.seeds:
@@ -117,7 +157,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, mi
     result = spark.createDataFrame([], schema)
     for block in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        shared = spark.sparkContext.broadcast(_Items([r[0] for r in rows], [r[1] for r in rows]))
+        shared = spark.sparkContext.broadcast(_Items([r[0] for r in rows], [r[1] for r in rows], min_words, min_percent))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             items = shared.value

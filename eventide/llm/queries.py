@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from eventide.llm import (
     decontamination, histogram_sort, language_id, line_frequency, log_bilinear, packing, passages, quality_classifier,
-    ranked_search, shingle_join, token_alignment, training_order,
+    ranked_search, shingle_join, token_alignment, training_order, url_filters,
 )
 from eventide.session import new_work_dir
 
 
+#: Host, start of the path, and what to do with the URLs below it.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -64,6 +68,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to block each page's URL; aliases that no rule fits share a decision."""
+    pages = _table(spark, tables_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
+    return url_filters.judge_urls(pages, url_filters.alias_links(pages).union(url_filters.page_links(pages)), rules)
+
+
 def training_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token sequences in training order; return the slot of each sequence."""
     return training_order.write_training_order(

@@ -12,9 +12,18 @@ from eventide.llm import decontamination, language_id, packing, passages, shingl
 from eventide.llm.queries import vocabulary
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and the other columns as one, out of the way of an operator's own names."""
+    return docs.select("doc_id", "text", F.struct(*(docs[f"`{c}`"] for c in docs.columns if c != "text")).alias("__row"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    return packed.select(*("text" if c == "text" else F.col(f"__row.`{c}`") for c in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose text has no letter or resembles no language of the corpus."""
-    return language_id.predict(docs, language_id.fit(docs)).where("accepted").select(docs.columns)
+    return _unpacked(language_id.predict(_packed(docs), language_id.fit(docs)).where("accepted"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -22,14 +31,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
     Documents without words are in no group and stay; of equal rows one stays.
     """
-    firsts = shingle_join.similar_documents(docs).where("is_first").select("text_key")
-    return (docs.withColumn("__key", F.xxhash64("doc_id", "text")).join(firsts, F.col("__key") == F.col("text_key"), "left_semi")
+    firsts = shingle_join.similar_documents(docs).where("is_first").select(F.col("text_key").alias("__key"))
+    return (docs.withColumn("__key", F.xxhash64("doc_id", "text")).join(firsts, "__key", "left_semi")
             .dropDuplicates(["__key"]).select(docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 20 words or more that occur earlier; drop documents of which nothing is left."""
-    return passages.remove_repeated_passages(docs).where("n_removed < n_words").select(docs.columns)
+    return _unpacked(passages.remove_repeated_passages(_packed(docs)).where("n_removed < n_words"), docs)
 
 
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

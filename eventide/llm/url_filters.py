@@ -25,6 +25,20 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL, 2), F.lit(""))
 
 
+def canonical_url(url: Column) -> Column:
+    """The form that aliases of a page share: https, without fragment, ending and tracking parameters."""
+    path = F.regexp_replace(path_of(url), r"(/index\.html?|\.html?|/)$", "")
+    query = F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]+)", 1), "&")
+    told = F.array_sort(F.filter(query, lambda p: (p != "") & ~p.rlike(r"^(utm_\w+|ref|gclid|fbclid)(=|$)")))
+    return F.concat(F.lit("https://"), host_of(url), path, F.when(F.size(told) > 0, F.concat(F.lit("?"), F.array_join(told, "&"))).otherwise(""))
+
+
+def alias_links(pages: DataFrame) -> DataFrame:
+    """Each URL that isn't in its canonical form, linked to it: source, target."""
+    links = pages.where("url like '%://%'").select(F.col("url").alias("source"), canonical_url(F.col("url")).alias("target"))
+    return links.where("source != target").distinct()
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Canonical links and immediate redirects that the ``html`` of pages states: source, target.
 

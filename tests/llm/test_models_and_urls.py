@@ -111,3 +111,43 @@ def test_one_document_of_each_group_stays(spark, make_docs, odd_docs):
     assert sorted(r["doc_id"] for r in stages.keep_one_of_each_group(spark, docs, "").collect()) == [1, 2, 3]
     kept = stages.keep_one_of_each_group(spark, odd_docs, "")
     assert kept.count() == odd_docs.count() - 1  # one of the two equal rows goes
+
+
+def test_stages_leave_columns_with_the_operators_names_alone(spark, make_docs, tmp_path):
+    spark.createDataFrame([(1, "words that no document has at all in this place here")], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = make_docs([(i, f"plain words of document {i} tell about number {i * i} and the things around it") for i in range(40)])
+    taken = ["score", "accepted", "lang_pred", "n_words", "n_removed", "text_key", "start", "item_id", "component_id"]
+    docs = docs.select("*", *[F.lit(-7 - n).alias(c) for n, c in enumerate(taken)])
+    for stage in (stages.keep_known_languages, stages.keep_one_of_each_group, stages.cut_repeated_passages, stages.drop_benchmark_overlaps):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert len(rows) > 30 and all([r[c] for c in taken] == list(range(-7, -7 - len(taken), -1)) for r in rows)
+
+
+def test_aliases_share_a_verdict_and_others_do_not(spark):
+    """Equals a plain union of URLs that have one canonical form."""
+    variants = ["http://{}", "https://{}/", "https://{}?utm_source=feed", "https://{}.html#top", "https://{}?page=2&ref=x", "http://{}?page=2"]
+    urls = [v.format(f"{host}/{lang}/{n}") for host in ("a.example.com", "Example.org") for lang in ("de", "es") for n in range(3) for v in variants]
+    urls += [None, "no scheme", "", "https://example.net", "https://big.example.com/x/"] + [f"https://big.example.com/x?utm_source={i}" for i in range(500)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = spark.createDataFrame([("example.com", "/de/1", "block"), ("org", "/es/2/", "block"), ("big.example.com", "/x/", "block")],
+                                  "host string, path string, action string")
+    found = url_filters.judge_urls(pages, url_filters.alias_links(pages), rules).collect()
+
+    def form(url):
+        rest, _, query = url.split("://", 1)[1].split("#")[0].partition("?")
+        told = [q for q in query.split("&") if q and not q.startswith(("utm_", "ref="))]
+        host, slash, path = rest.partition("/")
+        return host.lower() + slash + path.removesuffix(".html").removesuffix("/") + "?" + "&".join(told)
+
+    groups = {}
+    for r in found:
+        if "://" in (urls[r["page_id"]] or ""):
+            groups.setdefault(form(urls[r["page_id"]]), []).append(r)
+    assert len(found) == len(urls) and max(map(len, groups.values())) == 501
+    for rows in groups.values():
+        decided = [r["verdict"] for r in rows if r["rule"]]
+        for r in rows:
+            assert r["verdict"] == (r["verdict"] if r["rule"] else "block" if "block" in decided and "allow" not in decided else "allow")
+    assert any(r["verdict"] == "block" and r["rule"] is None for r in found)

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from eventide.llm import decontamination, line_frequency, passages, shingle_join, stages
@@ -223,3 +224,32 @@ def test_overlaps_survive_replaced_words(spark, make_docs):
     assert (found[2, 2]["length"], found[2, 2]["equal"]) == (30, 26)
     blocks = decontamination.find_overlaps(docs, benchmark, block_words=20)
     assert {(r["doc_id"], r["item_id"]) for r in blocks.collect()} == set(found)
+
+
+def test_a_shared_opening_costs_no_comparisons(spark, make_docs):
+    """Hundreds of items and documents begin alike; only overlaps that go on are found, and all of them."""
+    rng = random.Random(11)
+    opening = "which of the following statements best describes the main".split()
+    items = [opening + [f"i{n}w{j}" for j in range(8)] for n in range(400)]
+    texts = [opening + [f"d{n}w{j}" for j in range(30)] for n in range(400)]
+    for n in range(0, 400, 4):  # a copy with up to two replaced words
+        copy = list(items[n])
+        for at in rng.sample(range(len(copy)), n // 4 % 3):
+            copy[at] = f"other{n}x{at}"
+        texts[n] = ["intro"] * 3 + copy + texts[n][10:]
+    benchmark = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(items)], "item_id int, text string")
+    found = decontamination.find_overlaps(make_docs([(n, " ".join(t)) for n, t in enumerate(texts)]), benchmark)
+
+    def overlaps(text, item, need=13):
+        for shift in range(need - len(item), len(text) - need + 1):
+            low, high = max(0, -shift), min(len(item), len(text) - shift)
+            equal = [text[i + shift] == item[i] for i in range(low, high)]
+            if any(100 * sum(equal[i:i + need]) >= 80 * need for i in range(len(equal) - need + 1)):
+                return True
+        return False
+
+    want = {(n, m) for n, text in enumerate(texts) for m in {n, (n + 1) % 400} if overlaps(text, items[m])}
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == want and len(want) >= 90
+    whole = decontamination._Items(list(range(400)), [" ".join(t) for t in items], 13, 80)
+    words = np.tile(whole.words[:9], 400)
+    assert sum(len(here) for here, _ in whole.hits(words)) == 0
