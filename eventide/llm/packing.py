@@ -4,7 +4,9 @@ Documents become pieces of at most one sequence length. Pieces are dealt to cell
 and each cell is packed by several islands. A solution is a list of bins. Crossover injects
 well-filled bins of one parent whole into the other, removes the bins there that hold the same pieces,
 and puts the displaced pieces back by best fit, longest first. Between two epochs the best solution of
-each island migrates to the other islands of its cell.
+each island migrates to the other islands of its cell. Every cell ends with some bins that are not
+full. The emptiest bins of all cells then migrate, with their pieces, to new cells and evolve there, which
+joins the room that single cells could not use.
 """
 
 from __future__ import annotations
@@ -13,13 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.tokens import encoder, read_ranks
 from eventide.session import new_work_dir
 
 CELL = 4096
+#: How many of its emptiest bins a cell gives away in the end.
+MIGRATING_BINS = 64
 Bins = list[list[int]]
 
 
@@ -112,7 +116,7 @@ class Packer:
 
     def evolve(self, elites: list[Bins], population: int = 4, generations: int = 5) -> Bins:
         n = len(self.sizes)
-        solutions = list(elites) or [self.best_fit([], self.longest_first(list(range(n))))]
+        solutions = [*elites, self.best_fit([], self.longest_first(list(range(n))))]
         while len(solutions) < population:
             noise = np.array(self.sizes) * self.rng.uniform(0.8, 1.0, n)
             solutions.append(self.best_fit([], np.argsort(-noise).tolist()))
@@ -135,10 +139,10 @@ def _epoch(cells: DataFrame, room: int, turn: int) -> DataFrame:
                 packer = Packer(np.array(row["sizes"]), room, hash((row["cell"], row["island"], turn)) & 0xFFFFFFFF)
                 elites = []
                 for numbers in row["elites"]:
-                    bins: Bins = [[] for _ in range(max(numbers) + 1)]
+                    bins: dict[int, list[int]] = {}
                     for item, number in enumerate(numbers):
-                        bins[number].append(item)
-                    elites.append(bins)
+                        bins.setdefault(number, []).append(item)
+                    elites.append(list(bins.values()))
                 best = packer.evolve(elites)
                 numbers, offsets = np.zeros(len(row["sizes"]), np.int32), np.zeros(len(row["sizes"]), np.int64)
                 for number, items in enumerate(best):
@@ -152,6 +156,28 @@ def _epoch(cells: DataFrame, room: int, turn: int) -> DataFrame:
         run, "cell long, bins int, numbers array<int>, offsets array<long>")
 
 
+def _evolve(pieces: DataFrame, room: int, islands: int, path: str, first_id: int) -> tuple[DataFrame, int]:
+    """Pack ``pieces`` (__row, length, bin) in cells: __row, length, cell, sequence_id, offset; and the
+    number of cells. Pieces with a ``bin`` keep together at first."""
+    n_cells = max(1, -(-pieces.count() // CELL))
+    # a bin's pieces go to one cell
+    cell = F.pmod(F.xxhash64(F.coalesce("bin", "__row")), F.lit(n_cells))
+    (pieces.groupBy(cell.alias("cell")).agg(F.collect_list(F.struct("__row", "length", "bin")).alias("items"))
+     .select("cell", F.col("items.__row").alias("rows"), F.col("items.length").alias("sizes"),
+             F.when(F.col("items.bin")[0].isNotNull(), F.array("items.bin")).otherwise(F.array().cast("array<array<long>>")).alias("elites"))
+     .write.parquet(path))
+    cells = pieces.sparkSession.read.parquet(path).repartition(n_cells, "cell")
+    island = F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island")
+    first = _epoch(cells.select("cell", "sizes", "elites", island), room, 0)
+    elites = first.groupBy("cell").agg(F.collect_list("numbers").alias("elites"))
+    second = _epoch(cells.drop("elites").join(elites, "cell").select("cell", "sizes", "elites", island), room, 1)
+    best = second.groupBy("cell").agg(F.min(F.struct("bins", "numbers", "offsets")).alias("best"))
+    zipped = F.arrays_zip("rows", "sizes", F.col("best.numbers").alias("numbers"), F.col("best.offsets").alias("offsets"))
+    placed = cells.select("cell", "rows", "sizes").join(best, "cell").select("cell", F.explode(zipped).alias("i"))
+    return placed.select(F.col("i.rows").alias("__row"), F.col("i.sizes").alias("length"), "cell",
+                         (first_id + F.col("cell") * CELL * 4 + F.col("i.numbers")).alias("sequence_id"), F.col("i.offsets").alias("offset")), n_cells
+
+
 def pack(pieces: DataFrame, length: int = 2048, islands: int = 2) -> DataFrame:
     """``pieces`` (length and any other columns) with ``sequence_id`` and ``offset``.
 
@@ -161,21 +187,18 @@ def pack(pieces: DataFrame, length: int = 2048, islands: int = 2) -> DataFrame:
     spark, path = pieces.sparkSession, new_work_dir(pieces.sparkSession, "packing")
     pieces.drop("sequence_id", "offset").withColumn("__row", F.monotonically_increasing_id()).write.parquet(f"{path}/pieces")
     stored = spark.read.parquet(f"{path}/pieces")
-    short = stored.where(F.col("length") < length)
-    n_cells = -(-short.count() // CELL)
-    cell = F.pmod(F.xxhash64("__row"), F.lit(max(1, n_cells)))
-    (short.groupBy(cell.alias("cell")).agg(F.collect_list(F.struct("__row", "length")).alias("items"))
-     .select("cell", F.col("items.__row").alias("rows"), F.col("items.length").alias("sizes")).write.parquet(f"{path}/cells"))
-    cells = spark.read.parquet(f"{path}/cells").repartition(max(1, n_cells), "cell")
-    island = F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island")
-    first = _epoch(cells.select("cell", "sizes", island, F.array().cast("array<array<int>>").alias("elites")), length, 0)
-    elites = first.groupBy("cell").agg(F.collect_list("numbers").alias("elites"))
-    second = _epoch(cells.join(elites, "cell").select("cell", "sizes", "elites", island), length, 1)
-    best = second.groupBy("cell").agg(F.min(F.struct("bins", "numbers", "offsets")).alias("best"))
-    placed = (cells.select("cell", "rows").join(best, "cell")
-              .select("cell", F.explode(F.arrays_zip("rows", F.col("best.numbers").alias("numbers"), F.col("best.offsets").alias("offsets"))).alias("i"))
-              .select(F.col("i.rows").alias("__row"), (F.col("cell") * CELL * 4 + F.col("i.numbers")).alias("sequence_id"),
-                      F.col("i.offsets").alias("offset")))
+    short = stored.where(F.col("length") < length).select("__row", "length", F.lit(None).cast("long").alias("bin"))
+    placed, n_cells = _evolve(short, length, islands, f"{path}/cells", 0)
+    if n_cells > 1:
+        placed.write.parquet(f"{path}/placed")
+        placed = spark.read.parquet(f"{path}/placed")
+        fill = placed.groupBy("cell", "sequence_id").agg(F.sum("length").alias("fill"))
+        emptiest = F.row_number().over(Window.partitionBy("cell").orderBy("fill", "sequence_id"))
+        loose = fill.withColumn("n", emptiest).where(F.col("n") <= MIGRATING_BINS).select("sequence_id")
+        moving = placed.join(loose, "sequence_id").select("__row", "length", F.col("sequence_id").alias("bin"))
+        moved, _ = _evolve(moving, length, islands, f"{path}/migrated", n_cells * CELL * 4)
+        placed = placed.join(loose, "sequence_id", "left_anti").unionByName(moved)
+    placed = placed.select("__row", "sequence_id", "offset")
     return (stored.join(placed, "__row", "left")
             .withColumns({"sequence_id": F.coalesce("sequence_id", -1 - F.col("__row")), "offset": F.coalesce("offset", F.lit(0).cast("long"))})
             .drop("__row"))

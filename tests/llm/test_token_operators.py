@@ -48,6 +48,18 @@ def test_packing_comes_near_the_least_number_of_sequences(spark):
     assert packing.pack(pieces.limit(0)).count() == 0
 
 
+def test_migrating_bins_save_sequences(spark, monkeypatch):
+    rng = random.Random(5)
+    monkeypatch.setattr(packing, "CELL", 100)
+    pieces = spark.createDataFrame([(i, rng.randrange(1, 900)) for i in range(3000)], "doc_id long, length long")
+
+    def sequences():
+        return packing.pack(pieces).select("sequence_id").distinct().count()
+    joined = sequences()
+    monkeypatch.setattr(packing, "MIGRATING_BINS", 0)
+    assert joined < sequences()
+
+
 def test_crossover_keeps_every_item_once():
     packer = packing.Packer(np.random.default_rng(1).integers(1, 60, 300), 100, 0)
     a, b = packer.best_fit([], list(range(300))), packer.best_fit([], list(range(299, -1, -1)))
