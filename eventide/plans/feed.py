@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from eventide.operators.ids import assign_ids
 from eventide.session import new_work_dir
 from eventide.sources.documents import (
-    accept_repeated_keys, is_json_text, json_type_of, key_presence, load_json_arrays, load_json_documents,
-    typed_fields,
+    accept_repeated_keys, is_json_text, json_type_of, key_presence, load_json_documents, typed_fields,
 )
+from eventide.sources.json_arrays import read_json_arrays
 from eventide.sources.schemas import CATALOGUE_FIELDS
 from eventide.sources.tables import read_table
 from eventide.sources.versioned import VersionedTable
@@ -89,8 +89,7 @@ def load_catalogue_files(spark: SparkSession, path: str, root: str) -> DataFrame
     objects, and files that are not a single array, become the contents of the table
     ``<root>/quarantine``. Both get a new version, so a rerun gives the same catalogue.
     """
-    files = spark.read.schema("value string, feed_file string").text(path, wholetext=True)
-    documents, quarantine = load_json_arrays(files, keep=["feed_file"])
+    documents, quarantine = read_json_arrays(spark, path, ["feed_file"])
     return _replace_contents(spark, documents, quarantine, f"{root}/products", f"{root}/quarantine")
 
 

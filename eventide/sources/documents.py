@@ -26,14 +26,16 @@ def _is_kind(v: Column, kind: str) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith(f"{kind}<"), F.lit(False))
 
 
-def is_json_text(text: Column, kind: str = "OBJECT") -> Column:
-    """Whether JSON text is exactly one object or array (surrounding white space allowed).
+def is_json_text(text: Column, kind: str | None = "OBJECT") -> Column:
+    """Whether JSON text is exactly one object or array, or one value of any ``kind`` if that is None
+    (surrounding white space allowed).
 
     The parser stops after the first value. The text must therefore also parse as the one element
     of an array and as the value of a field, which more text would break.
     """
     alone = [F.try_parse_json(F.concat(F.lit(low), text, F.lit(high))) for low, high in (("[", "]"), ('{"d":', "}"))]
-    return _is_kind(F.try_parse_json(text), kind) & alone[0].isNotNull() & alone[1].isNotNull()
+    is_one = alone[0].isNotNull() & alone[1].isNotNull()
+    return _is_kind(F.try_parse_json(text), kind) & is_one if kind else is_one
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
@@ -80,32 +82,6 @@ def load_json_documents(feed: DataFrame, doc_col: str = "doc", keep: list[str] |
     return documents, quarantine
 
 
-def load_json_arrays(files: DataFrame, text_col: str = "value", keep: list[str] | None = None,
-                     schema: StructType = CATALOGUE_FIELDS) -> tuple[DataFrame, DataFrame]:
-    """Split files (one row each, with the whole text) that hold a JSON array into typed documents
-    and a quarantine.
-
-    Documents carry ``keep``, ``position`` (the element's place in its array, from 1) and the
-    schema's fields. The quarantine has ``keep``, ``position`` and ``text`` of each element that
-    is not an object; a file that isn't a single array is there as a whole, without a position.
-    One task parses a file, so a file must fit its memory; more files use more tasks.
-    """
-    keep = keep or []
-    accept_repeated_keys(files.sparkSession)
-    text = F.col(text_col)
-    checked = files.withColumn("_is_array", is_json_text(text, "ARRAY"))
-    # the parsed elements tell an object from a string that holds an object's text
-    parsed = F.try_parse_json(text).cast("array<variant>")
-    elements = F.arrays_zip(parsed.alias("parsed"), F.from_json(text, "array<string>").alias("text"))
-    exploded = (checked.where("_is_array").select(*keep, F.posexplode(elements).alias("_at", "_element"))
-                .select(*keep, (F.col("_at") + 1).cast("long").alias("position"), F.col("_element.text").alias("text"),
-                        _is_kind(F.col("_element.parsed"), "OBJECT").alias("_is_object")))
-    documents = exploded.where("_is_object").select(*keep, "position", *typed_fields(F.col("text"), schema))
-    quarantine = exploded.where("not _is_object").select(*keep, "position", "text").unionByName(
-        checked.where("not _is_array").select(*keep, F.lit(None).cast("long").alias("position"), text.alias("text")))
-    return documents, quarantine
-
-
 def key_presence(doc: Column, key: str) -> Column:
     """Whether a JSON object's text carries ``key`` at all (null-valued keys count)."""
     return F.variant_get(F.try_parse_json(doc), f"$.{key}", "variant").isNotNull()

@@ -4,7 +4,7 @@ import json
 import os
 
 from eventide.plans import feed
-from eventide.sources.documents import load_json_arrays
+from eventide.sources.json_arrays import read_json_arrays
 from eventide.sources.schemas import CATALOGUE_FIELDS, PRODUCT_FEED, PRODUCTS
 from oracle import multiset
 
@@ -131,10 +131,39 @@ def test_array_files_load_like_lines(spark, scratch_dir):
     lines = spark.createDataFrame([(i + 1, "a", t) for i, t in enumerate(objects)], PRODUCT_FEED)
     same = loaded.where(f"feed_file = 'a' and position <= {len(objects)}")
     assert multiset(same.select(*CATALOGUE_FIELDS.names)) == multiset(feed.load_feed(lines)[0].select(*CATALOGUE_FIELDS.names))
-    rejected = load_json_arrays(spark.createDataFrame(list(files.items()), "feed_file string, value string"), keep=["feed_file"])[1]
+    rejected = read_json_arrays(spark, f"{scratch_dir}/in", ["feed_file"])[1]
     n = len(objects)
-    assert {(r["feed_file"], r["position"]) for r in rejected.collect()} == \
-        {("a", n + 1), ("a", n + 2), ("a", n + 3), ("c", None), ("d", None), ("e", None)}
+    assert {(r["feed_file"], r["position"], r["text"]) for r in rejected.collect()} == {
+        ("a", n + 1, '{"name": "quoted"}'), ("a", n + 2, None), ("a", n + 3, "[{}]"), ("c", None, files["c"]),
+        ("d", None, files["d"])}  # the empty file has nothing to keep
+
+
+def test_one_array_file_is_read_by_many_tasks(spark, scratch_dir):
+    # documents made up for the test, with brackets, commas, quotes and backslashes in their texts
+    traps = ['plain', '}, {', '"],[', 'a\\', '\\"}', '[[', 'é}]', '']
+    docs = [{"name": f"{i} {traps[i % len(traps)]}", "tags": traps[:i % 9], "rating": {"users": [i]}} for i in range(3000)]
+    elements = [json.dumps(d, ensure_ascii=False) for d in docs]
+    files = {"whole": "[" + ",".join(elements) + "]", "open": "[" + ",".join(elements), "more": "[" + ",".join(elements) + "]}",
+             "numbers": json.dumps([1, [2, {"name": "inner"}], {"name": "outer"}, "x, y"])}
+    for name, text in files.items():
+        os.makedirs(f"{scratch_dir}/in/feed_file={name}")
+        with open(f"{scratch_dir}/in/feed_file={name}/part.json", "w") as file:
+            file.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        assert spark.read.text(f"{scratch_dir}/in/feed_file=whole", lineSep="}").rdd.getNumPartitions() > 10
+        documents, rejected = read_json_arrays(spark, f"{scratch_dir}/in", ["feed_file"])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    rows = sorted((r["feed_file"], r["position"], r["name"], r["tags"]) for r in documents.where("feed_file != 'numbers'").collect())
+    assert rows == [("whole", i + 1, d["name"], d["tags"]) for i, d in enumerate(docs)]
+    assert [(r["position"], r["name"]) for r in documents.where("feed_file = 'numbers'").collect()] == [(3, "outer")]
+    found = {}
+    for r in sorted(rejected.collect(), key=lambda r: (r["feed_file"], r["position"] or 0, r["chunk"] or 0)):
+        found.setdefault(r["feed_file"], []).append(r["text"])
+    assert "".join(found["open"]) == files["open"] and "".join(found["more"]) == files["more"]
+    assert found["numbers"] == ["1", '[2,{"name":"inner"}]', "x, y"]
 
 
 def test_merge_replaces_the_first_product_of_a_name(spark):
