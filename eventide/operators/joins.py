@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.expressions import row_hash
+from eventide.session import new_work_dir
 
 DEFAULT_HOT_KEYS = 1000
 DEFAULT_SALT_BUCKETS = 64
@@ -52,9 +53,16 @@ def attach_per_key(big: DataFrame, per_key: DataFrame, key: str, weight: str,
 def attach_first_event(events: DataFrame, key: str = "user_id", time_col: str = "event_time",
                        first_col: str = "first_event_time",
                        hot_keys: int = DEFAULT_HOT_KEYS) -> DataFrame:
-    """Each event with its key's earliest ``time_col`` (inner equi-join ``USING (key)``)."""
+    """Each event with its key's earliest ``time_col`` (inner equi-join ``USING (key)``).
+
+    The aggregate per key is written below the shared folder first. The list of hot keys and the join
+    both read it from there, so the events are scanned twice in all.
+    """
+    path = new_work_dir(events.sparkSession, "first-events")
     firsts = events.groupBy(key).agg(F.min(time_col).alias(first_col),
                                      F.count(F.lit(1)).alias("_rows"))
+    firsts.write.parquet(path)
+    firsts = events.sparkSession.read.schema(firsts.schema).parquet(path)
     return attach_per_key(events, firsts, key, "_rows", hot_keys, spread_by=[time_col]).drop("_rows")
 
 

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from eventide.functions.expressions import percent_of
-from eventide.plans.retention import retention, retention_7d, user_retention_flags
+from eventide.plans.retention import retention, retention_7d, user_retention_flags, user_retention_flags_report
 from fixtures import T0, point_events, seed_events
 
 
@@ -71,6 +71,13 @@ def test_retention_reads_two_columns_once(spark, tiny, capsys):
     assert "Join" not in plan
 
 
+def test_flags_scan_the_events_once_more_after_the_first_events_are_stored(spark, tiny, capsys):
+    user_retention_flags_report(spark, tiny).explain("formatted")
+    places = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Location: ")]
+    assert sum("point_events" in line for line in places) == 1
+    assert all("first-events" in line for line in places if "point_events" not in line)
+
+
 def test_null_times_and_users(spark):
     events = spark.createDataFrame([(1, None), (2, T0), (2, None), (None, T0)], "user_id long, event_time timestamp")
     assert summary(events) == (2, 0, 0.0)
