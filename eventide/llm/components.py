@@ -33,5 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         links = (links.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .union(least))
+    else:
+        raise RuntimeError("the components of the links were not complete after 100 rounds")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct())
