@@ -22,7 +22,7 @@ from eventide.operators.states import (
 from eventide.session import new_work_dir
 from eventide.sources.schemas import SESSION_STATES, WEB_SESSIONS
 from eventide.sources.snapshots import StateTable
-from eventide.sources.tables import layout_stats, read_table, write_clustered
+from eventide.sources.tables import layout_stats, read_table, write_clustered, write_interleaved
 from eventide.sources.versioned import VersionedTable
 
 SESSION_KEYS = ["user_id"]
@@ -249,3 +249,10 @@ def session_layout_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layout_stats(spark, path, ["user_id", "start_time"]).select(
         "file_name", "row_count", "min_user_id", "max_user_id", "min_start_time", "max_start_time")
 
+
+def session_two_key_layout(spark: SparkSession, tables_dir: str, files: int | None = None) -> DataFrame:
+    """The session table rewritten for lookups by user as well as by start time: rows and ranges per file."""
+    path = f"{new_work_dir(spark, 'sessions-two-keys')}/web_sessions"
+    write_interleaved(read_table(spark, tables_dir, "web_sessions"), path, ["user_id", "start_time"], files)
+    return layout_stats(spark, path, ["user_id", "start_time"]).select(
+        "file_name", "row_count", "min_user_id", "max_user_id", "min_start_time", "max_start_time")

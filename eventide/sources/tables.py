@@ -105,6 +105,29 @@ def write_clustered(df: DataFrame, path: str, keys: list[str], mode: str = "over
     writer.parquet(path)
 
 
+def write_interleaved(df: DataFrame, path: str, keys: list[str], files: int | None = None, bits: int = 6) -> None:
+    """Lay a new table out so that a lookup by any one of ``keys`` (numbers or times) skips most files.
+
+    Each key's values fall into ``2 ** bits`` ranges of about equal row counts. The bits of the range
+    numbers are interleaved to one number, a Z-order curve, which orders the rows. A file then holds a
+    narrow range of every key. Rows of a value that fills several ranges spread over the other keys.
+    Nulls come first. Without ``files``, adaptive execution chooses their number by size.
+    """
+    number = {k: F.unix_micros(k) if kind == "timestamp" else F.col(k) for k, kind in df.select(*keys).dtypes}
+    shares = [i / 2 ** bits for i in range(1, 2 ** bits)]
+    borders = df.agg(*(F.percentile_approx(number[k], shares).alias(k) for k in keys)).first()
+    curve = F.lit(0).cast("long")
+    for j, key in enumerate(keys):
+        below = F.size(F.filter(F.lit(borders[key] or []), lambda border: border < number[key]))
+        place = F.when(F.col(key).isNull(), 0).otherwise(below)
+        for i in range(bits):
+            curve = curve.bitwiseOR(F.shiftleft(F.shiftright(place, i).bitwiseAND(F.lit(1)).cast("long"), i * len(keys) + j))
+    order = ["_curve", *keys]
+    placed = df.withColumn("_curve", curve)
+    laid_out = placed.repartitionByRange(files, *order) if files else placed.repartitionByRange(*order)
+    laid_out.sortWithinPartitions(*order).drop("_curve").write.mode("errorifexists").parquet(path)
+
+
 def layout_stats(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Rows and key ranges per data file of a table (how well it serves key lookups)."""
     df = spark.read.parquet(path)
