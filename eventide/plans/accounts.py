@@ -116,14 +116,16 @@ def restore_fields(spark: SparkSession, current: DataFrame, held: DataFrame, roo
                    run_time: str | datetime | None = None, actor: str | None = None) -> DataFrame:
     """Give accounts back the name, email and role they have in ``held``, and audit each change.
 
+    Accounts that ``held`` lacks stay as they are.
     The restored table is the next version of ``<root>/user_accounts``; the audit rows are appended
     to ``<root>/users_audit``, numbered on from its highest id, and returned. They carry ``run_time``
     (UTC, default: now) and ``actor`` (default: the session's user).
     """
     old = held.select("id", F.struct(*TRACKED_FIELDS).alias("old"))
-    images = current.select("id", F.struct(*ROW_FIELDS).alias("before_image")).join(old, "id").select(
+    images = current.select("id", F.struct(*ROW_FIELDS).alias("before_image")).join(old, "id", "left").select(
         F.lit(None).cast("long").alias("change_id"), "before_image",
-        F.struct(*[F.col(f"old.{c}" if c in TRACKED_FIELDS else f"before_image.{c}").alias(c) for c in ROW_FIELDS]).alias("after_image"))
+        F.when(F.col("old").isNull(), F.col("before_image")).otherwise(F.struct(*[
+            F.col(f"old.{c}" if c in TRACKED_FIELDS else f"before_image.{c}").alias(c) for c in ROW_FIELDS])).alias("after_image"))
     VersionedTable(spark, f"{root}/user_accounts", USER_ACCOUNTS).write(images.select("after_image.*"))
     path, start = f"{root}/users_audit", 1
     if table_exists(spark, path):

@@ -147,6 +147,15 @@ def test_restore_stamps_the_present_run(spark, scratch_dir):
     assert row["changed_by"] == spark.sql("SELECT current_user()").first()[0]
 
 
+def test_restore_keeps_accounts_without_an_earlier_state(spark, scratch_dir):
+    table = spark.createDataFrame([account(1), account(2)], USER_ACCOUNTS)
+    held = spark.createDataFrame([account(1, role="admin")], USER_ACCOUNTS)
+    audit = accounts.restore_fields(spark, table, held, scratch_dir).collect()
+    assert [(r["user_id"], r["new_value"]) for r in audit] == [(1, "admin")]
+    restored = VersionedTable(spark, f"{scratch_dir}/user_accounts", USER_ACCOUNTS).read()
+    assert sorted(map(tuple, restored.collect())) == [account(1, role="admin"), account(2)]
+
+
 def test_snapshot_diff_matches_a_pairwise_comparison(spark, small):
     before = {r["id"]: r for r in spark.read.parquet(f"{small}/user_accounts.parquet").collect()}
     after = {r["id"]: r for r in accounts.audit_replay_state(spark, small).collect()}
