@@ -7,8 +7,11 @@ its line breaks and indentation.
 Hashing every window of a corpus would move several times its size. Each window therefore names an
 anchor, the run of eight words in it with the least hash, and equal windows name equal anchors. Only
 windows whose anchor occurs more than once take part in the search for the first document of each
-window. Which anchors repeat is told to the tasks as a bitmap of fixed size: where it is crowded, more
-windows take part, but none is missed.
+window. Windows in a row that share an anchor form a stretch. Where an anchor has the same stretch
+everywhere, as inside a long repeated passage, the stretch is looked up as a whole, which takes about
+an eighth of the rows; elsewhere its windows are looked up one by one. Which anchors repeat, and which
+of them have unlike stretches, is told to the tasks as a bitmap of fixed size: where it is crowded,
+more windows take part or go one by one, but none is missed.
 """
 
 from __future__ import annotations
@@ -17,19 +20,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.llm.texts import Chunk, chunks, grams, inside
+from eventide.llm.texts import MULTIPLIER, Chunk, chunks, grams, inside, mix
 
 ANCHOR = 8
 BITMAP_BITS = 27
 
 
-def _anchors(chunk: Chunk, hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where windows start, the place of each one's anchor, and the hashes of all runs of anchor size."""
-    runs = grams(hashes, ANCHOR)
+def _stretches(chunk: Chunk, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where the first and the last window of each stretch start, its anchor, and the hashes of all runs
+    of anchor size."""
+    runs = grams(chunk.hashes(), ANCHOR)
     starts = np.flatnonzero(inside(chunk, words))
     place, span = np.arange(len(runs)), 1
     wanted = words - ANCHOR + 1
@@ -38,39 +43,57 @@ def _anchors(chunk: Chunk, hashes: np.ndarray, words: int) -> tuple[np.ndarray,
         ahead = place[step:]
         place = np.where(runs[ahead] < runs[place[:len(ahead)]], ahead, place[:len(ahead)])
         span += step
-    return starts, place[starts], runs
+    place = place[starts]
+    head = np.ones(len(starts), bool)
+    head[1:] = place[1:] != place[:-1]
+    return starts[head], starts[np.roll(head, -1)], runs[place[head]], runs
 
 
-def _bits(runs: np.ndarray) -> np.ndarray:
-    return (runs >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+def _keys(runs: np.ndarray, first: np.ndarray, last: np.ndarray, words: int) -> np.ndarray:
+    """Hash the words from the start of each first window to the end of the last one, which overlap."""
+    key = (last - first).astype(np.uint64)
+    for start in (first, last):
+        for ahead in (*range(0, words - ANCHOR, ANCHOR), words - ANCHOR):
+            key = key * MULTIPLIER + runs[start + ahead]
+    return mix(key)
 
 
 def _repeated(docs: DataFrame, words: int) -> np.ndarray:
-    """The bitmap of anchors that occur at two places or more."""
+    """The bitmap of anchors that occur at two places or more; its second half has those with unlike stretches."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column(0)):
-                _, place, runs = _anchors(chunk, chunk.hashes(), words)
-                chosen = place[np.append(True, place[1:] != place[:-1])] if len(place) else place
-                yield pa.RecordBatch.from_arrays([pa.array(runs[chosen].view(np.int64))], ["anchor"])
-
-    again = docs.select("text").mapInArrow(find, "anchor long").groupBy("anchor").count().where("count > 1")
-    bit = F.shiftrightunsigned("anchor", 64 - BITMAP_BITS) + 1
+                first, last, anchors, runs = _stretches(chunk, words)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(anchors.view(np.int64)), pa.array(_keys(runs, first, last, words).view(np.int64))],
+                    ["anchor", "stretch"])
+
+    again = (docs.select("text").mapInArrow(find, "anchor long, stretch long").groupBy("anchor")
+             .agg(F.count("*").alias("count"), F.min("stretch").alias("least"), F.max("stretch").alias("most"))
+             .where("count > 1"))
+    half = F.when(F.col("least") == F.col("most"), 0).otherwise(1 << BITMAP_BITS)
+    bit = F.shiftrightunsigned("anchor", 64 - BITMAP_BITS) + half + 1
     parts = (again.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("bit"))
              .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    bitmap = np.zeros(1 << BITMAP_BITS - 3, np.uint8)
+    bitmap = np.zeros(2 << BITMAP_BITS - 3, np.uint8)
     for bucket, bits in parts.toLocalIterator():
         bitmap[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
     return bitmap
 
 
-def _windows(chunk: Chunk, bitmap: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the windows whose anchor may repeat."""
-    hashes = chunk.hashes()
-    starts, place, runs = _anchors(chunk, hashes, words)
-    bit = _bits(runs[place])
-    starts = starts[(bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1]
-    return starts, grams(hashes, words)[starts] if len(starts) else hashes[:0]
+def _windows(chunk: Chunk, bitmap: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows whose anchor may repeat, by stretches, or one by one where the stretches may be unlike.
+
+    In text order: where the first and the last window of each start, and the hash.
+    """
+    first, last, anchors, runs = _stretches(chunk, words)
+    bit = (anchors >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+    alike, unlike = ((bitmap[b >> 3] >> (b & 7).astype(np.uint8)) & 1 == 1 for b in (bit, bit + (1 << BITMAP_BITS)))
+    parts = np.where(unlike, last - first + 1, alike)
+    of = np.repeat(np.arange(len(parts)), parts)
+    start = first[of] + np.arange(len(of)) - (np.cumsum(parts) - parts)[of]
+    end = np.where(unlike[of], start, last[of])
+    return start, end, _keys(runs, start, end, words)
 
 
 def _cut(chunk: Chunk, removed: np.ndarray) -> list[bytes]:
@@ -116,10 +139,10 @@ def remove_repeated_passages(docs: DataFrame, words: int = 20) -> DataFrame:
         for batch in batches:
             places = batch.column(0)
             for chunk in chunks(batch.column(1)):
-                starts, found = _windows(chunk, shared.value, words)
-                if len(starts):
+                start, _, found = _windows(chunk, shared.value, words)
+                if len(start):
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(found.view(np.int64)), places.take(pa.array(chunk.doc[starts] + chunk.low))],
+                        pa.array(found.view(np.int64)), places.take(pa.array(chunk.doc[start] + chunk.low))],
                         ["passage", "place"])
 
     first = (texts.select("__place", "text").mapInArrow(search, f"passage long, place {kind}")
@@ -130,21 +153,17 @@ def remove_repeated_passages(docs: DataFrame, words: int = 20) -> DataFrame:
         for batch in batches:
             *kept, text, own = batch.columns
             for chunk in chunks(text):
-                starts, found = _windows(chunk, shared.value, words)
-                bounds = np.searchsorted(starts, chunk.first)
+                start, end, found = _windows(chunk, shared.value, words)
+                listed = own.slice(chunk.low, chunk.high - chunk.low)
+                owner = np.repeat(np.arange(len(listed)), pc.list_value_length(listed).fill_null(0))
+                # a text's number in the hash tells equal passages of different texts apart
+                found = found ^ mix(chunk.doc[start].astype(np.uint64))
+                new = np.zeros(len(found), bool)
+                new[np.unique(found, return_index=True)[1]] = True
+                new &= np.isin(found, np.asarray(listed.flatten()).view(np.uint64) ^ mix(owner.astype(np.uint64)))
                 cover = np.zeros(len(chunk.start) + 1, np.int64)
-                for i in np.flatnonzero(np.diff(bounds)):
-                    mine = found[bounds[i]:bounds[i + 1]]
-                    listed = own[chunk.low + int(i)].values
-                    new = np.zeros(len(mine), bool)
-                    new[np.unique(mine, return_index=True)[1]] = True
-                    if listed is None:
-                        new[:] = False
-                    else:
-                        new &= np.isin(mine, np.asarray(listed).view(np.uint64))
-                    again = starts[bounds[i]:bounds[i + 1]][~new]
-                    cover[again] += 1
-                    cover[again + words] -= 1
+                cover[start[~new]] += 1
+                cover[end[~new] + words] -= 1
                 removed = np.cumsum(cover[:-1]) > 0
                 yield pa.RecordBatch.from_arrays([
                     *(c.slice(chunk.low, chunk.high - chunk.low) for c in kept),

@@ -5,9 +5,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, line_frequency, passages, shingle_join, stages
+from eventide.llm import decontamination, line_frequency, passages, shingle_join, stages, texts
 
 WORDS = [a + b for a in "ka lo mi nu re so ta ve".split() for b in "ba de fi go hu ja ke li mo".split()]
 
@@ -159,6 +160,17 @@ def test_repeated_passages_match_a_plain_version(make_docs, words_of):
     assert {r["doc_id"]: (r["text"], r["n_words"], r["n_removed"]) for r in got} == want
 
 
+def test_long_repeated_passages_take_few_rows(make_docs):
+    rng = random.Random(12)
+    shared = sentence(rng, 3_000)
+    docs = make_docs([(i, f"{sentence(rng, 30)} {shared} {sentence(rng, 30)}") for i in range(4)])
+    bitmap = passages._repeated(docs, 20)
+    starts = passages._windows(next(texts.chunks(pa.array([shared]))), bitmap, 20)[0]
+    assert 0 < len(starts) < 3_000 / 5
+    found = {r["doc_id"]: r["n_removed"] for r in passages.remove_repeated_passages(docs).collect()}
+    assert found == {0: 0, 1: 3_000, 2: 3_000, 3: 3_000}
+
+
 def test_repeated_passages_of_odd_rows(odd_docs):
     cut = passages.remove_repeated_passages(odd_docs.withColumnRenamed("n_chars", "N_words"))
     found = nested(cut.withColumn("text", passages.joined_words(F.col("text"))).collect())
